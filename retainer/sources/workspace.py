@@ -78,9 +78,14 @@ def release_stages(spark: SparkSession, root: str | None = None) -> None:
             spark.catalog.dropTempView(t.name)
 
 
+def output_path(spark: SparkSession, kind: str, name: str, root: str) -> str:
+    """``<workspace>/<kind>/<root key>/<name>``: where a job keeps one output table."""
+    return f"{workspace_dir(spark)}/{kind}/{input_key(root)}/{name}"
+
+
 def write_table(spark: SparkSession, df: DataFrame, kind: str, name: str, root: str) -> str:
-    """Write ``df`` to ``<workspace>/<kind>/<root key>/<name>``, replacing an earlier run."""
-    path = f"{workspace_dir(spark)}/{kind}/{input_key(root)}/{name}"
+    """Write ``df`` to its output path, replacing an earlier run; return the path."""
+    path = output_path(spark, kind, name, root)
     df.write.mode("overwrite").parquet(path)
     return path
 
