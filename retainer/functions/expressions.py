@@ -34,10 +34,11 @@ def ratio_half_up(numerator: Column | str, denominator: Column | str, scale: int
 
     Exact for ``n >= 0`` and ``d > 0`` (integral columns); null when ``d`` is 0
     or null. Computes ``floor((200*scale*n + d) / (2*d))`` hundredths with
-    integer division, so no intermediate value is ever rounded.
+    integer division over 38-digit decimals, so no intermediate value is
+    rounded and large sums (microseconds) cannot overflow.
     """
-    n = _col(numerator).cast("long")
-    d = _col(denominator).cast("long")
+    n = _col(numerator).cast("decimal(38,0)")
+    d = _col(denominator).cast("decimal(38,0)")
     hundredths = F.call_function("div", n * (200 * scale) + d, d * 2)
     value = (hundredths.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(REPORT_DECIMAL)
     return F.when(d > 0, value)
