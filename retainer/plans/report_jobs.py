@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainer.operators import accounts, activity, approximate, engagement, models, problems, referrals, sessions
+from retainer.operators import accounts, activity, approximate, co_attempts, engagement, models, problems, referrals, sessions
 from retainer.operators.activity import COHORT_SOURCES
 from retainer.plans import stages
 from retainer.sources.schemas import LOGS
@@ -157,3 +157,12 @@ def churn_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def user_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
     return models.behaviour_clusters(user_activity_profile(spark, root))
+
+
+def problem_co_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Problem pairs attempted by the same audience users, with overlap and Jaccard similarity."""
+    t = Tables(spark, root)
+    attempts = (
+        t["coderun"].select("user_id", "problem_id").unionByName(t["codesubmit"].select("user_id", "problem_id")).distinct()
+    )
+    return co_attempts.co_attempts(activity.restrict_to_audience(attempts, stages.audience(spark, root, t)))

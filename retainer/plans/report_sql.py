@@ -266,6 +266,21 @@ SELECT c.cohort, CAST(days.day AS INTEGER) AS day,
 FROM (SELECT DISTINCT cohort FROM uc) c CROSS JOIN days
 """
 
+PROBLEM_CO_ATTEMPTS_SQL = _with(_AUDIENCE) + """
+, att AS (
+  SELECT DISTINCT user_id, problem_id FROM (
+    SELECT user_id, problem_id FROM coderun UNION ALL SELECT user_id, problem_id FROM codesubmit)
+  WHERE user_id IN (SELECT user_id FROM audience)
+), n AS (SELECT problem_id, count(*) AS n FROM att GROUP BY problem_id),
+pairs AS (
+  SELECT x.problem_id AS problem_a, y.problem_id AS problem_b, count(*) AS both_users
+  FROM att x JOIN att y ON x.user_id = y.user_id AND x.problem_id < y.problem_id GROUP BY 1, 2
+)
+SELECT problem_a, problem_b, CAST(both_users AS BIGINT) AS both_users,
+       CAST(both_users AS DOUBLE) / (na.n + nb.n - both_users) AS jaccard
+FROM pairs JOIN n na ON na.problem_id = problem_a JOIN n nb ON nb.problem_id = problem_b
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -291,4 +306,5 @@ REFERENCE_SQL: dict[str, str] = {
     "referral_roots": REFERRAL_ROOTS_SQL,
     "referral_tree_sizes": REFERRAL_TREE_SIZES_SQL,
     "censored_survival_by_cohort": CENSORED_SURVIVAL_BY_COHORT_SQL,
+    "problem_co_attempts": PROBLEM_CO_ATTEMPTS_SQL,
 }
