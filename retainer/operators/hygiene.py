@@ -74,58 +74,66 @@ BLOCK_BITS = 16
 SUPER_BITS = 12
 
 
-def late_arrivals(log: DataFrame, ts_col: str, max_delay_hours: int = 24) -> DataFrame:
-    """Rows (distinct ids) stamped more than ``max_delay_hours`` before an earlier-id row.
-
-    Arrival order is id order. "Latest timestamp among smaller ids" is a
-    prefix maximum over ids; instead of one window over the whole log (one
-    task), ids are cut into blocks of ``2**BLOCK_BITS`` and super-blocks of
-    ``2**SUPER_BITS`` blocks. Block maxima give the prefix before each
-    block (a window per super-block, then one over super-blocks), and a
-    window per block finishes the rows. Every window holds a bounded number of rows.
-
-    Returns ``(id, ts, prior_max, delay_hours)`` for late ids.
+def late_arrivals(rows: DataFrame, max_delay_hours: int = 24) -> DataFrame:
+    """Rows (distinct ids per source) stamped over ``max_delay_hours`` before an earlier-id row.
+
+    ``rows`` holds ``source, id, ts``. Arrival order is id order within a
+    source. "Latest timestamp among smaller ids" is a prefix maximum over
+    ids; instead of one window over a whole log (one task), ids are cut into
+    blocks of ``2**BLOCK_BITS`` and super-blocks of ``2**SUPER_BITS`` blocks.
+    Block maxima give the prefix before each block (a window per super-block,
+    then one over each source's super-blocks), and a window per block
+    finishes the rows. Every window holds a bounded number of rows, and all
+    sources go through the same stages.
+
+    Returns ``(source, id, ts, prior_max, delay_hours)`` for late ids.
     """
-    rows = log.groupBy("id").agg(F.min(ts_col).alias("ts"))
-    rows = rows.withColumn("_blk", F.shiftright("id", BLOCK_BITS))
-    blocks = rows.groupBy("_blk").agg(F.max("ts").alias("_bmax"))
-    blocks = blocks.withColumn("_sup", F.shiftright("_blk", SUPER_BITS))
-    supers = blocks.groupBy("_sup").agg(F.max("_bmax").alias("_smax"))
     before = Window.unboundedPreceding
+    ids = rows.groupBy("source", "id").agg(F.min("ts").alias("ts"))
+    ids = ids.withColumn("_blk", F.shiftright("id", BLOCK_BITS))
+    blocks = ids.groupBy("source", "_blk").agg(F.max("ts").alias("_bmax"))
+    blocks = blocks.withColumn("_sup", F.shiftright("_blk", SUPER_BITS))
+    supers = blocks.groupBy("source", "_sup").agg(F.max("_bmax").alias("_smax"))
     supers = supers.withColumn(
-        "_before_sup", F.max("_smax").over(Window.orderBy("_sup").rowsBetween(before, -1))
+        "_before_sup", F.max("_smax").over(Window.partitionBy("source").orderBy("_sup").rowsBetween(before, -1))
     ).drop("_smax")
-    blocks = blocks.join(supers, "_sup", "inner").withColumn(
+    blocks = blocks.join(supers, ["source", "_sup"], "inner").withColumn(
         "_before_blk",
         F.greatest(
             F.col("_before_sup"),
-            F.max("_bmax").over(Window.partitionBy("_sup").orderBy("_blk").rowsBetween(before, -1)),
+            F.max("_bmax").over(Window.partitionBy("source", "_sup").orderBy("_blk").rowsBetween(before, -1)),
         ),
     )
-    rows = rows.join(blocks.select("_blk", "_before_blk"), "_blk", "inner")
+    ids = ids.join(blocks.select("source", "_blk", "_before_blk"), ["source", "_blk"], "inner")
     prior = F.greatest(
         F.col("_before_blk"),
-        F.max("ts").over(Window.partitionBy("_blk").orderBy("id").rowsBetween(before, -1)),
+        F.max("ts").over(Window.partitionBy("source", "_blk").orderBy("id").rowsBetween(before, -1)),
     )
-    rows = rows.withColumn("prior_max", prior)
+    ids = ids.withColumn("prior_max", prior)
     delay = elapsed_micros("ts", "prior_max")
-    return rows.where(delay > max_delay_hours * 3_600_000_000).select(
-        "id", "ts", "prior_max", F.floor(delay / F.lit(3_600_000_000)).cast("long").alias("delay_hours")
+    return ids.where(delay > max_delay_hours * 3_600_000_000).select(
+        "source", "id", "ts", "prior_max", F.floor(delay / F.lit(3_600_000_000)).cast("long").alias("delay_hours")
     )
 
 
 def late_arrival_summary(logs: Mapping[str, DataFrame], max_delay_hours: int = 24) -> DataFrame:
-    """One row per log: late ids and the largest delay in complete hours (0 when none)."""
-    parts = []
-    for source, df in logs.items():
-        late = late_arrivals(df, LOG_TIME_COLUMN[source], max_delay_hours)
-        parts.append(
-            late.agg(
-                F.count(F.lit(1)).alias("late_rows"),
-                F.coalesce(F.max("delay_hours"), F.lit(0)).cast("long").alias("max_delay_hours"),
-            ).select(F.lit(source).alias("source"), "late_rows", "max_delay_hours")
-        )
-    out = parts[0]
+    """One row per log: late ids and the largest delay in complete hours (0 when none).
+
+    The per-log rows come from one pass over all logs; the list of log names
+    is joined on at the end so a log without late rows, or without rows, still
+    gets its row.
+    """
+    parts = [df.select(F.lit(s).alias("source"), "id", F.col(LOG_TIME_COLUMN[s]).alias("ts")) for s, df in logs.items()]
+    rows = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows.unionByName(p)
+    per_source = late_arrivals(rows, max_delay_hours).groupBy("source").agg(
+        F.count(F.lit(1)).alias("late_rows"), F.max("delay_hours").alias("_max")
+    )
+    spark = rows.sparkSession
+    names = spark.createDataFrame([(s,) for s in logs], "source string")
+    return names.join(per_source, "source", "left").select(
+        "source",
+        F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
+        F.coalesce(F.col("_max"), F.lit(0)).cast("long").alias("max_delay_hours"),
+    )

@@ -90,6 +90,17 @@ def write_table(spark: SparkSession, df: DataFrame, kind: str, name: str, root:
     return path
 
 
+_REPORT_FORMAT_CONF = "spark.retainer.reportFormat"
+
+
 def write_report(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
-    """Write a report table, replacing any earlier run, and return it read back."""
-    return spark.read.parquet(write_table(spark, df, "reports", name, root))
+    """Write a report table, replacing any earlier run, and return it read back.
+
+    Reports are Parquet; with ``spark.retainer.reportFormat=csv`` a CSV copy
+    with a header row is written beside it for tools that want text.
+    """
+    path = write_table(spark, df, "reports", name, root)
+    report = spark.read.parquet(path)
+    if spark.conf.get(_REPORT_FORMAT_CONF, "parquet").lower() == "csv":
+        report.coalesce(1).write.mode("overwrite").option("header", True).csv(path + "_csv")
+    return report
