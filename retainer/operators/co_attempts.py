@@ -12,10 +12,12 @@ of distinct problems in the partition (the catalogue, in practice).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,8 +92,11 @@ def _partition_pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
 def co_attempts(attempts: DataFrame, partitions: int | None = None) -> DataFrame:
     """``problem_a < problem_b`` with ``both_users`` and ``jaccard`` from (user_id, problem_id) rows.
 
-    ``attempts`` may repeat rows; they are made distinct first.
+    ``attempts`` may repeat rows; they are made distinct first. The per-partition
+    counter is shipped to executors by value, so they need not have this
+    package installed.
     """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     pairs = attempts.select("user_id", "problem_id").where(F.col("problem_id").isNotNull()).distinct()
     by_user = pairs.repartition(partitions, "user_id") if partitions else pairs.repartition("user_id")
     partial = by_user.sortWithinPartitions("user_id").mapInPandas(_partition_pair_counts, PAIR_SCHEMA)
