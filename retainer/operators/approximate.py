@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainer.sources.schemas import LOG_TIME_COLUMN
@@ -57,8 +57,8 @@ def heavy_items(rows: DataFrame, key: str, share: float = 0.01, count_name: str
     """Keys holding at least ``share`` of all rows, with their counts, from one scan.
 
     Counts are combined map-side, so only one partial count per key and task
-    is shuffled; the total is a window over the already-aggregated keys.
+    is shuffled; the total is a scalar subquery over the same aggregate.
     """
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy())
-    return counts.withColumn("_total", total).where(F.col(count_name) >= F.col("_total") * share).drop("_total")
+    total = counts.agg(F.sum(count_name)).scalar()
+    return counts.where(F.col(count_name) >= total * share)
