@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainer.functions.expressions import month_label, pct
+from retainer.functions.expressions import REPORT_DECIMAL, elapsed_micros, month_label, pct
 from retainer.operators.activity import restrict_to_audience
 
 _BLANK = r"^\s*$"
@@ -182,3 +182,48 @@ def monthly_top_problems(coderun: DataFrame, audience: DataFrame, k: int = 5) ->
     )
     rank = F.dense_rank().over(Window.partitionBy("month").orderBy(F.desc("users")))
     return per_problem.withColumn("rank", rank.cast("long")).where(F.col("rank") <= k)
+
+
+def pass_rate_by_complexity(codesubmit: DataFrame, problem: DataFrame) -> DataFrame:
+    """Per complexity level of catalogue problems: problems submitted, submissions, passes, solvers.
+
+    Submissions are distinct ids; submissions on problems absent from the
+    catalogue have no level and are left out. The catalogue is small and
+    joins after submissions are reduced to (problem, user, id) rows.
+    """
+    subs = codesubmit.select(
+        "problem_id", "user_id", "id", F.coalesce(F.col("is_false") == 0, F.lit(False)).alias("_ok")
+    ).distinct()
+    per_user = subs.groupBy("problem_id", "user_id").agg(
+        F.count(F.lit(1)).alias("_subs"), F.count_if("_ok").alias("_passes")
+    )
+    levels = problem.select(F.col("id").alias("problem_id"), "complexity").dropDuplicates(["problem_id"])
+    per_level = per_user.join(levels, "problem_id", "inner").groupBy("complexity").agg(
+        F.count_distinct("problem_id").alias("problems"),
+        F.sum("_subs").cast("long").alias("submissions"),
+        F.sum("_passes").cast("long").alias("passed"),
+        F.count_if(F.col("_passes") > 0).alias("solver_pairs"),
+    )
+    return per_level.select(
+        "complexity", "problems", "submissions", "passed", pct("passed", "submissions").alias("pass_rate"), "solver_pairs"
+    )
+
+
+def time_to_first_submission(cohorts: DataFrame, codesubmit: DataFrame) -> DataFrame:
+    """Per cohort: users, users who ever submitted, their share, and the exact median of
+    complete minutes from first activity to first submission."""
+    firsts = codesubmit.groupBy("user_id").agg(F.min("created_at").alias("_first_sub"))
+    joined = cohorts.select("user_id", "cohort", "first_activity").join(firsts, "user_id", "left")
+    minutes = F.floor(elapsed_micros("first_activity", "_first_sub") / F.lit(60_000_000)).cast("long")
+    per_cohort = joined.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("cnt_users"),
+        F.count("_first_sub").alias("submitters"),
+        F.percentile(minutes, F.lit(0.5)).alias("_median"),
+    )
+    return per_cohort.select(
+        "cohort",
+        "cnt_users",
+        "submitters",
+        pct("submitters", "cnt_users").alias("share_submitters"),
+        F.col("_median").cast(REPORT_DECIMAL).alias("median_minutes_to_submit"),
+    )

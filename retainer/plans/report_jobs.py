@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainer.operators import accounts, activity, approximate, co_attempts, engagement, models, problems, referrals, sessions
+from retainer.operators import (
+    accounts,
+    activity,
+    approximate,
+    co_attempts,
+    engagement,
+    models,
+    problems,
+    referrals,
+    retention,
+    segments,
+    sessions,
+)
 from retainer.operators.activity import COHORT_SOURCES
 from retainer.plans import stages
 from retainer.sources.schemas import LOGS
@@ -166,3 +178,21 @@ def problem_co_attempts(spark: SparkSession, root: str) -> DataFrame:
         t["coderun"].select("user_id", "problem_id").unionByName(t["codesubmit"].select("user_id", "problem_id")).distinct()
     )
     return co_attempts.co_attempts(activity.restrict_to_audience(attempts, stages.audience(spark, root, t)))
+
+
+def cohort_segment_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling retention per (cohort, activity segment): how each segment holds up in each cohort."""
+    users = segments.activity_segments(stages.user_profile(spark, root))
+    return retention.rolling_retention(users, by=("cohort", "activity_type")).orderBy("cohort", "activity_type")
+
+
+def pass_rate_by_complexity(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions, passes and solvers per catalogue complexity level, to calibrate difficulty."""
+    t = Tables(spark, root)
+    return problems.pass_rate_by_complexity(t["codesubmit"], t["problem"])
+
+
+def time_to_first_submission(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: how many users ever submit, and the median minutes from first activity to first submission."""
+    t = Tables(spark, root)
+    return problems.time_to_first_submission(stages.cohorts(spark, root, t), t["codesubmit"])

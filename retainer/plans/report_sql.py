@@ -5,7 +5,7 @@ Used by tests as an independent statement of each job's result.
 
 from __future__ import annotations
 
-from retainer.plans.retention_sql import _AUDIENCE, _COHORT_ACTS, _UC, _ratio, _with
+from retainer.plans.retention_sql import _AUDIENCE, _COHORT_ACTS, _SEG, _UC, _ratio, _retention, _with
 
 _ALL_ROWS = """
 all_rows AS (
@@ -281,6 +281,30 @@ SELECT problem_a, problem_b, CAST(both_users AS BIGINT) AS both_users,
 FROM pairs JOIN n na ON na.problem_id = problem_a JOIN n nb ON nb.problem_id = problem_b
 """
 
+COHORT_SEGMENT_RETENTION_SQL = (
+    _with(_AUDIENCE, _COHORT_ACTS, _UC, _SEG) + _retention("cohort, activity_type", "seg") + " ORDER BY cohort, activity_type"
+)
+
+PASS_RATE_BY_COMPLEXITY_SQL = f"""
+WITH s AS (SELECT DISTINCT problem_id, user_id, id, coalesce(is_false = 0, false) AS ok FROM codesubmit),
+lv AS (SELECT id, min(complexity) AS complexity FROM problem GROUP BY id),
+pu AS (SELECT problem_id, user_id, count(*) AS subs, count(*) FILTER (WHERE ok) AS passes FROM s GROUP BY 1, 2)
+SELECT lv.complexity, CAST(count(DISTINCT pu.problem_id) AS BIGINT) AS problems,
+       CAST(sum(subs) AS BIGINT) AS submissions, CAST(sum(passes) AS BIGINT) AS passed,
+       {_ratio('sum(passes)', 'sum(subs)')} AS pass_rate,
+       CAST(count(*) FILTER (WHERE passes > 0) AS BIGINT) AS solver_pairs
+FROM pu JOIN lv ON lv.id = pu.problem_id GROUP BY lv.complexity
+"""
+
+TIME_TO_FIRST_SUBMISSION_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC) + f"""
+, fs AS (SELECT user_id, min(created_at) AS first_sub FROM codesubmit GROUP BY user_id)
+SELECT uc.cohort, CAST(count(*) AS BIGINT) AS cnt_users, CAST(count(fs.first_sub) AS BIGINT) AS submitters,
+       {_ratio('count(fs.first_sub)', 'count(*)')} AS share_submitters,
+       CAST(quantile_cont((epoch_us(fs.first_sub) - epoch_us(uc.first_activity)) // 60000000, 0.5) AS DECIMAL(10,2))
+         AS median_minutes_to_submit
+FROM uc LEFT JOIN fs USING (user_id) GROUP BY uc.cohort
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -307,4 +331,7 @@ REFERENCE_SQL: dict[str, str] = {
     "referral_tree_sizes": REFERRAL_TREE_SIZES_SQL,
     "censored_survival_by_cohort": CENSORED_SURVIVAL_BY_COHORT_SQL,
     "problem_co_attempts": PROBLEM_CO_ATTEMPTS_SQL,
+    "cohort_segment_retention": COHORT_SEGMENT_RETENTION_SQL,
+    "pass_rate_by_complexity": PASS_RATE_BY_COMPLEXITY_SQL,
+    "time_to_first_submission": TIME_TO_FIRST_SUBMISSION_SQL,
 }
