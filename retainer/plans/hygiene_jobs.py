@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retainer.operators import hygiene
 from retainer.sources.schemas import LOGS
 from retainer.sources.tables import Tables
-from retainer.sources.workspace import output_path, write_table
+from retainer.sources.workspace import output_path, run_concurrently, write_table
 
 
 def deduplicate_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -18,9 +18,11 @@ def deduplicate_logs(spark: SparkSession, root: str) -> DataFrame:
     so the only heavy step is the distinct itself, once per log.
     """
     t = Tables(spark, root)
+    paths = run_concurrently(
+        [lambda log=log: write_table(spark, hygiene.deduplicate(t[log]), "clean_logs", log, root) for log in LOGS]
+    )
     parts = []
-    for source in LOGS:
-        path = write_table(spark, hygiene.deduplicate(t[source]), "clean_logs", source, root)
+    for source, path in zip(LOGS, paths):
         inputs = t[source].agg(F.count(F.lit(1)).alias("input_rows"))
         kept = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("distinct_rows"))
         parts.append(
@@ -41,12 +43,17 @@ def quarantine_invalid_events(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     parents = {n: t[n] for n in ("users", "problem", "prog_language", "test")}
-    parts = []
-    for source in LOGS:
+
+    def check(source: str) -> str:
         flagged = hygiene.flag_invalid(t[source], hygiene.REFERENCE_CHECKS[source], parents)
         flagged = flagged.withColumn("quarantined", F.size("reasons") > 0)
         path = output_path(spark, "checked_logs", source, root)
         flagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+        return path
+
+    paths = run_concurrently([lambda log=log: check(log) for log in LOGS])
+    parts = []
+    for source, path in zip(LOGS, paths):
         held = spark.read.parquet(path).where(F.col("quarantined").cast("boolean"))
         parts.append(hygiene.quarantine_reasons(held, source))
     out = parts[0]

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,3 +105,15 @@ def write_report(spark: SparkSession, df: DataFrame, name: str, root: str) -> Da
     if spark.conf.get(_REPORT_FORMAT_CONF, "parquet").lower() == "csv":
         report.coalesce(1).write.mode("overwrite").option("header", True).csv(path + "_csv")
     return report
+
+
+def run_concurrently(actions: Iterable[Callable[[], object]], max_jobs: int = 8) -> list:
+    """Run independent Spark actions (such as writes of separate tables) as concurrent jobs.
+
+    Each action is submitted from its own thread, so the scheduler can run
+    narrow jobs side by side instead of leaving executors idle between them.
+    Results come back in the order given; the first failure is raised.
+    """
+    actions = list(actions)
+    with ThreadPoolExecutor(max_workers=max(1, min(max_jobs, len(actions)))) as pool:
+        return [f.result() for f in [pool.submit(a) for a in actions]]
