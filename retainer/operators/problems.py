@@ -61,7 +61,7 @@ def first_pass_latency(coderun: DataFrame, codesubmit: DataFrame) -> DataFrame:
     passes = codesubmit.where(F.col("is_false") == 0).groupBy(*keys).agg(F.min("created_at").alias("first_pass_at"))
     runs = coderun.groupBy(*keys).agg(F.min("created_at").alias("first_run_at"))
     failed = (
-        codesubmit.where(F.col("is_false").isNull() | (F.col("is_false") != 0))
+        codesubmit.where(F.col("is_false") != 0)
         .select(*keys, "created_at", "id")
         .distinct()
         .groupBy(*keys, "created_at")

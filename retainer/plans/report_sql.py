@@ -131,7 +131,7 @@ SELECT p.user_id, p.problem_id,
   (SELECT min(created_at) FROM coderun r WHERE r.user_id = p.user_id AND r.problem_id = p.problem_id) AS first_run_at,
   p.first_pass_at,
   (SELECT CAST(count(DISTINCT id) AS BIGINT) FROM codesubmit s WHERE s.user_id = p.user_id AND s.problem_id = p.problem_id
-     AND (s.is_false IS NULL OR s.is_false <> 0) AND s.created_at < p.first_pass_at) AS failed_before
+     AND s.is_false <> 0 AND s.created_at < p.first_pass_at) AS failed_before
 FROM p
 """
 
