@@ -44,19 +44,22 @@ REFERENCE_CHECKS: dict[str, tuple[tuple[str, str, str, str], ...]] = {
 def flag_invalid(log: DataFrame, checks, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``reasons``: the unresolved references of each row (empty when valid).
 
-    Each check joins the log with the distinct keys of the referenced table,
-    tagged present; a null reference is never invalid. Catalogues are small
-    and broadcast by size; the users side is joined by key, and a hot user's
-    partition is split by adaptive skew handling rather than landing in one task.
+    For each check, the log's distinct non-null references are anti-joined
+    with the referenced keys, giving the set of unknown values (aggregated,
+    so a hot user is one row); the raw rows are then probed against that set.
+    Unknown values are normally few, so the probe is a broadcast chosen by
+    size and the raw log is never shuffled; if they are many, it falls back
+    to a shuffled join that adaptive execution splits on skew.
     """
     out = log
     flags: list[Column] = []
     for i, (reason, column, parent, key) in enumerate(checks):
-        known = parents[parent].select(F.col(key).alias(column)).distinct().withColumn(f"_known{i}", F.lit(True))
-        out = out.join(known, column, "left")
-        flags.append(F.when(F.col(column).isNotNull() & F.col(f"_known{i}").isNull(), F.lit(reason)))
+        refs = log.where(F.col(column).isNotNull()).select(column).distinct()
+        unknown = refs.join(parents[parent].select(F.col(key).alias(column)), column, "left_anti")
+        out = out.join(unknown.withColumn(f"_unknown{i}", F.lit(True)), column, "left")
+        flags.append(F.when(F.col(f"_unknown{i}"), F.lit(reason)))
     reasons = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    return out.withColumn("reasons", reasons).drop(*[f"_known{i}" for i in range(len(checks))])
+    return out.withColumn("reasons", reasons).drop(*[f"_unknown{i}" for i in range(len(checks))])
 
 
 def quarantine_reasons(flagged: DataFrame, source: str) -> DataFrame:
