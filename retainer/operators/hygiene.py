@@ -92,9 +92,13 @@ def late_arrivals(rows: DataFrame, max_delay_hours: int = 24) -> DataFrame:
     Returns ``(source, id, ts, prior_max, delay_hours)`` for late ids.
     """
     before = Window.unboundedPreceding
-    ids = rows.groupBy("source", "id").agg(F.min("ts").alias("ts"))
-    ids = ids.withColumn("_blk", F.shiftright("id", BLOCK_BITS))
-    blocks = ids.groupBy("source", "_blk").agg(F.max("ts").alias("_bmax"))
+    # One full shuffle: rows go to their (source, block) partition, where the
+    # copy-removing aggregate, the block join and the per-block window all run.
+    rows = rows.withColumn("_blk", F.shiftright("id", BLOCK_BITS))
+    ids = rows.repartition("source", "_blk").groupBy("source", "_blk", "id").agg(F.min("ts").alias("ts"))
+    # Block maxima come straight from the scan with map-side partial
+    # aggregation (copies do not change a maximum), so they add no full shuffle.
+    blocks = rows.groupBy("source", "_blk").agg(F.max("ts").alias("_bmax"))
     blocks = blocks.withColumn("_sup", F.shiftright("_blk", SUPER_BITS))
     supers = blocks.groupBy("source", "_sup").agg(F.max("_bmax").alias("_smax"))
     supers = supers.withColumn(
