@@ -15,7 +15,7 @@ from retainer.operators.activity import COHORT_SOURCES, COVERAGE_SOURCES
 from retainer.plans import stages
 from retainer.sources.schemas import LOGS, PROBLEM_LOGS
 from retainer.sources.tables import Tables
-from retainer.sources.workspace import write_report
+from retainer.sources.workspace import stage, write_report
 
 
 def activity_log(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +75,6 @@ def _segments(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_segments(spark: SparkSession, root: str) -> DataFrame:
     """Segment of every cohort user, written for reuse by the segment reports."""
-    from retainer.sources.workspace import stage
-
     return stage(spark, "activity_segments", root, lambda: _segments(spark, root))
 
 
