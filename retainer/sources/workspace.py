@@ -42,6 +42,25 @@ def workspace_dir(spark: SparkSession) -> str:
     )
 
 
+_STATE_CONF = "spark.retainer.stateDir"
+
+
+def state_root(spark: SparkSession) -> str:
+    """Folder for state that must outlive a session: stream checkpoints, incremental stores.
+
+    ``spark.retainer.stateDir`` if set, else ``<spark.checkpoint.dir>/retainer-state``
+    (the configured base, not the per-application folder Spark creates inside
+    it), else the session's workspace.
+    """
+    configured = spark.conf.get(_STATE_CONF, None)
+    if configured:
+        return configured.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base.rstrip("/") + "/retainer-state"
+    return workspace_dir(spark) + "/state"
+
+
 def input_key(root: str) -> str:
     """Short stable name for an input root, used to keep outputs of different inputs apart."""
     return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]

@@ -11,10 +11,15 @@ Restart safety: a batch's changes are computed against the store without
 that batch's own folder and written by overwriting it, and the ledger row is
 written last. Re-applying a batch, or resuming after a stop between the two
 writes, rewrites the same changes; a batch already in the ledger is skipped.
+
+Catching up: ids grow in arrival order, so the ledger also records, per log,
+the highest id a batch covered. A run merges only rows above those marks,
+which is what arrived since the last run, late-stamped rows included.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +40,21 @@ class CohortStore:
         except AnalysisException:
             return None
 
+    @staticmethod
+    def _folder(batch_id: str) -> str:
+        return "b" + hashlib.sha1(batch_id.encode()).hexdigest()[:16]
+
     def applied(self, batch_id: str) -> bool:
         ledger = self._read("ledger")
-        return ledger is not None and not ledger.where(F.col("batch_id") == batch_id).isEmpty()
+        return ledger is not None and not ledger.where(F.col("batch_id") == self._folder(batch_id)).isEmpty()
+
+    def high_water_marks(self) -> dict[str, int]:
+        """Per log, the highest id covered by an applied batch (a handful of rows)."""
+        ledger = self._read("ledger")
+        if ledger is None:
+            return {}
+        marks = ledger.select(F.explode("upto").alias("log", "id")).groupBy("log").agg(F.max("id").alias("id"))
+        return {r.log: r.id for r in marks.collect()}
 
     def bounds(self, exclude: str | None = None) -> DataFrame | None:
         """Folded (user_id, first_activity, last_activity), optionally without one batch's changes."""
@@ -45,17 +62,26 @@ class CohortStore:
         if changes is None:
             return None
         if exclude is not None:
-            changes = changes.where(F.col("batch_id") != exclude)
+            changes = changes.where(F.col("batch_id") != self._folder(exclude))
         return changes.groupBy("user_id").agg(
             F.min("first_activity").alias("first_activity"), F.max("last_activity").alias("last_activity")
         )
 
     def apply(
-        self, batch_id: str, logs: Mapping[str, DataFrame], audience: DataFrame, sources=COHORT_SOURCES
+        self,
+        batch_id: str,
+        logs: Mapping[str, DataFrame],
+        audience: DataFrame,
+        sources=COHORT_SOURCES,
+        upto: Mapping[str, int] | None = None,
     ) -> bool:
-        """Merge one batch of log rows; return False when it was already applied."""
+        """Merge one batch of log rows; return False when it was already applied.
+
+        ``upto`` records, per log, the highest id the batch covers.
+        """
         if self.applied(batch_id):
             return False
+        sources = [src for src in sources if src in logs]
         incoming = restrict_to_audience(user_bounds(logs, sources), audience).where(
             F.col("first_activity").isNotNull()
         )
@@ -79,9 +105,15 @@ class CohortStore:
                     F.greatest("last_activity", "_l").alias("last_activity"),
                 )
             )
-        changed.write.mode("overwrite").parquet(f"{self.path}/changes/batch_id={batch_id}")
-        done = self.spark.range(1).select(F.current_timestamp().alias("applied_at"))
-        done.write.mode("overwrite").parquet(f"{self.path}/ledger/batch_id={batch_id}")
+        folder = self._folder(batch_id)
+        changed.write.mode("overwrite").parquet(f"{self.path}/changes/batch_id={folder}")
+        marks = F.create_map(*[x for k, v in (upto or {}).items() for x in (F.lit(k), F.lit(int(v)).cast("long"))])
+        done = self.spark.range(1).select(
+            F.lit(batch_id).alias("batch_key"),
+            (marks if upto else F.create_map().cast("map<string,bigint>")).alias("upto"),
+            F.current_timestamp().alias("applied_at"),
+        )
+        done.write.mode("overwrite").parquet(f"{self.path}/ledger/batch_id={folder}")
         return True
 
     def current(self) -> DataFrame:
@@ -93,21 +125,35 @@ class CohortStore:
         return with_cohort(bounds).select(*COHORT_COLUMNS)
 
 
-def id_range_batches(logs: Mapping[str, DataFrame], batches: int) -> list[dict[str, DataFrame]]:
+def id_range_batches(
+    logs: Mapping[str, DataFrame], batches: int
+) -> list[tuple[dict[str, DataFrame], dict[str, tuple[int, int]]]]:
     """Split logs into consecutive id ranges: arrival order, since ids grow as rows arrive.
 
-    Range bounds come from one aggregate over the ids of each log; every row
-    falls in exactly one batch.
+    Returns ``(rows per log, (first id, last id) per log)`` for each batch;
+    a log without rows in a batch is left out of it. Range bounds come from
+    one aggregate over the ids of each log; every row falls in exactly one batch.
     """
-    out: list[dict[str, DataFrame]] = [{} for _ in range(batches)]
+    out: list[tuple[dict[str, DataFrame], dict[str, tuple[int, int]]]] = [({}, {}) for _ in range(batches)]
     for name, df in logs.items():
         lo, hi = df.agg(F.min("id"), F.max("id")).first()
         if lo is None:
-            for b in out:
-                b[name] = df
             continue
         step = (hi - lo) // batches + 1
         for i in range(batches):
-            start, stop = lo + i * step, lo + (i + 1) * step
-            out[i][name] = df.where((F.col("id") >= start) & (F.col("id") < stop))
-    return out
+            start, stop = lo + i * step, min(lo + (i + 1) * step - 1, hi)
+            if start > hi:
+                break
+            out[i][0][name] = df.where((F.col("id") >= start) & (F.col("id") <= stop))
+            out[i][1][name] = (start, stop)
+    return [b for b in out if b[0]]
+
+
+def catch_up(store: CohortStore, logs: Mapping[str, DataFrame], audience: DataFrame, batches: int = 4) -> DataFrame:
+    """Merge every row above the store's high-water marks, in ``batches`` arrival-order batches."""
+    marks = store.high_water_marks()
+    fresh = {s: (df.where(F.col("id") > marks[s]) if s in marks else df) for s, df in logs.items()}
+    for rows, bounds in id_range_batches(fresh, batches):
+        key = ";".join(f"{s}:{lo}-{hi}" for s, (lo, hi) in sorted(bounds.items()))
+        store.apply(key, rows, audience, upto={s: hi for s, (_, hi) in bounds.items()})
+    return store.current()

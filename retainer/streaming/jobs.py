@@ -18,7 +18,7 @@ from retainer.functions.expressions import month_label, plus_hours
 from retainer.operators.activity import COHORT_SOURCES, clean_users, with_cohort
 from retainer.sources.schemas import LOGS
 from retainer.sources.tables import Tables, read_table
-from retainer.streaming.incremental import CohortStore, id_range_batches
+from retainer.streaming.incremental import CohortStore, catch_up
 from retainer.streaming.logs import ChangeTable, activity_stream, run_to_end, state_dir
 
 
@@ -140,12 +140,10 @@ def streaming_first_day_problems(spark: SparkSession, root: str) -> DataFrame:
 def incremental_user_cohorts(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Catch the stored cohort table up with the logs, merging them in arrival-order batches.
 
-    Batches are consecutive id ranges of each log; batches already in the
-    store's ledger are skipped, so a rerun after a stop resumes where it left off.
+    Only rows above the ids already merged are read, split into consecutive
+    id ranges; batches already in the store's ledger are skipped, so a rerun
+    after a stop resumes where it left off and a later run merges what arrived since.
     """
     t = Tables(spark, root)
     store = CohortStore(spark, state_dir(spark, root, "incremental_user_cohorts"))
-    audience = clean_users(t["users"])
-    for i, batch in enumerate(id_range_batches(t.logs(COHORT_SOURCES), batches)):
-        store.apply(f"ids-{batches}-{i}", batch, audience)
-    return store.current()
+    return catch_up(store, t.logs(COHORT_SOURCES), clean_users(t["users"]), batches)

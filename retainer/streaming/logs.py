@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainer.sources.schemas import LOG_TIME_COLUMN, PROBLEM_LOGS, SCHEMAS
-from retainer.sources.workspace import input_key, workspace_dir
+from retainer.sources.workspace import input_key, state_root
 
 
 def stream_glob(root: str, name: str) -> str:
@@ -56,8 +56,8 @@ def activity_stream(
 
 
 def state_dir(spark: SparkSession, root: str, name: str) -> str:
-    """Default home of a streaming job's checkpoint and sink, in the shared workspace."""
-    return f"{workspace_dir(spark)}/streams/{input_key(root)}/{name}"
+    """Default home of a streaming or incremental job's state, kept across sessions."""
+    return f"{state_root(spark)}/{input_key(root)}/{name}"
 
 
 class ChangeTable:

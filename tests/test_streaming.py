@@ -11,7 +11,7 @@ from retainer.plans import report_jobs, retention_jobs
 from retainer.sources.schemas import LOGS
 from retainer.sources.tables import read_table
 from retainer.streaming import jobs
-from retainer.streaming.incremental import CohortStore, id_range_batches
+from retainer.streaming.incremental import CohortStore, catch_up, id_range_batches
 from retainer.operators.activity import COHORT_SOURCES, clean_users
 from tests.support import normalise
 
@@ -79,7 +79,24 @@ def test_incremental_any_order_and_reapply(spark, odd):
     store = CohortStore(spark, tempfile.mkdtemp(prefix="run-incr-"))
     batches = id_range_batches(logs, 4)
     for i in (3, 1, 0, 2):  # late batches first: cohorts must move earlier as older rows arrive
-        assert store.apply(f"b{i}", batches[i], audience)
-    assert not store.apply("b1", batches[1], audience)
+        assert store.apply(f"b{i}", batches[i][0], audience)
+    assert not store.apply("b1", batches[1][0], audience)
+    expected = retention_jobs.user_cohorts(spark, odd)
+    assert normalise(store.current().collect()) == normalise(expected.collect())
+
+
+def test_catch_up_merges_only_new_rows(spark, odd):
+    logs = {s: read_table(spark, odd, s) for s in COHORT_SOURCES}
+    audience = clean_users(read_table(spark, odd, "users"))
+    store = CohortStore(spark, tempfile.mkdtemp(prefix="run-catchup-"))
+    # First run sees the older half of each log (by arrival id), the second run everything.
+    halves = {}
+    for s, df in logs.items():
+        lo, hi = df.agg(F.min("id"), F.max("id")).first()
+        halves[s] = df.where(F.col("id") <= (lo + hi) // 2)
+    catch_up(store, halves, audience, 3)
+    first_marks = store.high_water_marks()
+    catch_up(store, logs, audience, 3)
+    assert all(store.high_water_marks()[s] > first_marks[s] for s in COHORT_SOURCES)
     expected = retention_jobs.user_cohorts(spark, odd)
     assert normalise(store.current().collect()) == normalise(expected.collect())
