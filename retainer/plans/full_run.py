@@ -7,7 +7,7 @@ Order of work:
    the workspace and reused by every report;
 3. write the eight reports (coverage, audience summary, users in cohorts,
    lifetime statistics, retention by cohort, retention by segment, segment
-   mix, top first-day problems), each replacing its earlier run;
+   mix, top first-day problems) as concurrent jobs, each replacing its earlier run;
 4. release the stages from the session.
 
 Returns one row per report with its row count and location.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from retainer.plans import retention_jobs, stages
 from retainer.sources.schemas import RAW_TABLES
 from retainer.sources.tables import Tables
-from retainer.sources.workspace import output_path, release_stages
+from retainer.sources.workspace import output_path, release_stages, run_concurrently
 
 REPORTS = (
     "source_coverage",
@@ -40,9 +40,10 @@ def full_retention_run(spark: SparkSession, root: str) -> DataFrame:
     for name in RAW_TABLES:
         tables[name]
     release_stages(spark, root)
+    stages.audience(spark, root, tables)
     stages.user_profile(spark, root, tables)
-    for name in REPORTS:
-        getattr(retention_jobs, name)(spark, root)
+    # The shared stages exist now, so the reports are independent jobs.
+    run_concurrently([lambda name=name: getattr(retention_jobs, name)(spark, root) for name in REPORTS])
     summary = None
     for name in REPORTS:
         path = output_path(spark, "reports", name, root)
