@@ -1,8 +1,9 @@
 """Cohort-level reports over the per-user cohort table.
 
-All inputs here are already one row per user, so every report is a small
-aggregation; windows partitioned by cohort run only after aggregation, when a
-cohort is a handful of rows.
+Inputs are one row per user, or per user and calendar date, so every report
+is a small aggregation; windows partitioned by cohort run only after
+aggregation, when a cohort is a handful of rows, and windows partitioned by
+user run over that user's active dates, never over raw log rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from retainer.functions.expressions import (
     elapsed_micros,
     mean2,
     month_index,
+    month_label,
     pct,
     week_start,
     whole_days,
@@ -175,3 +177,57 @@ def censored_survival(
     return curve.select(
         "cohort", F.expr(f"stack({len(days)}, {stack}) as (day, survival)")
     ).select("cohort", F.col("day").cast("int"), F.col("survival").cast("double"))
+
+
+def reactivations(cohorts: DataFrame, day_spans: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Returns after ``gap_days`` or more complete days without activity, per month of return.
+
+    ``day_spans`` holds one ``(user_id, date, lo, hi)`` row per user and
+    calendar date. A date spans under 24 hours, so two consecutive rows of a
+    user that are ``gap_days`` apart are always the last row of one active
+    date and the first row of the next: the window runs over each user's
+    active dates, never over raw rows. Per return month: returns, distinct
+    returning users, their mean gap and their mean lifetime (first activity
+    to the last row before the gap) in whole days.
+    """
+    joined = day_spans.join(cohorts.select("user_id", "first_activity"), "user_id", "inner")
+    prev_hi = F.lag("hi").over(Window.partitionBy("user_id").orderBy("date"))
+    gaps = joined.select("user_id", "first_activity", "lo", prev_hi.alias("_prev"))
+    returns = gaps.where(whole_days("_prev", "lo") >= gap_days).select(
+        "user_id",
+        month_label("lo").alias("return_month"),
+        whole_days("_prev", "lo").alias("_gap"),
+        whole_days("first_activity", "_prev").alias("_before"),
+    )
+    per_user = returns.groupBy("return_month", "user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_gap").alias("_gap"), F.sum("_before").alias("_before")
+    )
+    per_month = per_user.groupBy("return_month").agg(
+        F.sum("_n").alias("reactivations"),
+        F.count(F.lit(1)).alias("users"),
+        F.sum("_gap").alias("_gap"),
+        F.sum("_before").alias("_before"),
+    )
+    return per_month.select(
+        "return_month",
+        "reactivations",
+        "users",
+        mean2("_gap", "reactivations").alias("avg_gap_days"),
+        mean2("_before", "reactivations").alias("avg_lifetime_before"),
+    )
+
+
+def first_submission_outcomes(cohorts: DataFrame, codesubmit: DataFrame) -> DataFrame:
+    """``(user_id, cohort, max_day, first_submission)`` for every cohort user.
+
+    The first submission is the earliest by time, then by id (a minimum over
+    a struct, so it combines map-side); ``passed`` when its ``is_false`` is 0,
+    ``failed`` otherwise, ``no submission`` for users who never submitted.
+    """
+    firsts = codesubmit.groupBy("user_id").agg(F.min(F.struct("created_at", "id", "is_false")).alias("_first"))
+    outcome = (
+        F.when(F.col("_first").isNull(), "no submission")
+        .when(F.coalesce(F.col("_first.is_false") == 0, F.lit(False)), "passed")
+        .otherwise("failed")
+    )
+    return cohorts.join(firsts, "user_id", "left").select("user_id", "cohort", "max_day", outcome.alias("first_submission"))

@@ -196,3 +196,26 @@ def time_to_first_submission(spark: SparkSession, root: str) -> DataFrame:
     """Per cohort: how many users ever submit, and the median minutes from first activity to first submission."""
     t = Tables(spark, root)
     return problems.time_to_first_submission(stages.cohorts(spark, root, t), t["codesubmit"])
+
+
+def segment_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: how users' activity segment changes from the cohort month to the next month."""
+    t = Tables(spark, root)
+    monthly = segments.monthly_family_rows(t.logs({s for v in segments.SEGMENT_FAMILIES.values() for s in v}))
+    return segments.segment_transitions(stages.cohorts(spark, root, t), monthly).orderBy(
+        "cohort", "first_month_type", "second_month_type"
+    )
+
+
+def reactivation_after_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of return: cohort users coming back after 30 or more days without activity."""
+    t = Tables(spark, root)
+    spans = retention.user_day_spans(activity.log_rows(t.logs(COHORT_SOURCES), COHORT_SOURCES))
+    return retention.reactivations(stages.cohorts(spark, root, t), spans).orderBy("return_month")
+
+
+def first_submission_outcome_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling retention of cohort users by whether their first submission passed, failed or never came."""
+    t = Tables(spark, root)
+    users = retention.first_submission_outcomes(stages.cohorts(spark, root, t), t["codesubmit"])
+    return retention.rolling_retention(users, by=("first_submission",)).orderBy("first_submission")

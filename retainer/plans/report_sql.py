@@ -5,7 +5,7 @@ Used by tests as an independent statement of each job's result.
 
 from __future__ import annotations
 
-from retainer.plans.retention_sql import _AUDIENCE, _COHORT_ACTS, _SEG, _UC, _ratio, _retention, _with
+from retainer.plans.retention_sql import _AUDIENCE, _COHORT_ACTS, _SEG, _UC, _days, _ratio, _retention, _with
 
 _ALL_ROWS = """
 all_rows AS (
@@ -305,6 +305,69 @@ SELECT uc.cohort, CAST(count(*) AS BIGINT) AS cnt_users, CAST(count(fs.first_sub
 FROM uc LEFT JOIN fs USING (user_id) GROUP BY uc.cohort
 """
 
+_MONTH_LABELS = """
+lab AS (
+  SELECT user_id, cohort, strftime(date_trunc('month', first_activity) + INTERVAL 1 MONTH, '%Y-%m') AS next_month
+  FROM uc
+),
+fam AS (
+  SELECT user_id, strftime(created_at, '%Y-%m') AS month, 'problems' AS family FROM coderun
+  UNION ALL SELECT user_id, strftime(created_at, '%Y-%m'), 'problems' FROM codesubmit
+  UNION ALL SELECT user_id, strftime(created_at, '%Y-%m'), 'tests' FROM teststart
+),
+fl AS (
+  SELECT lab.cohort,
+    EXISTS (SELECT 1 FROM fam WHERE fam.user_id = lab.user_id AND fam.month = lab.cohort AND family = 'problems') AS p0,
+    EXISTS (SELECT 1 FROM fam WHERE fam.user_id = lab.user_id AND fam.month = lab.cohort AND family = 'tests') AS t0,
+    EXISTS (SELECT 1 FROM fam WHERE fam.user_id = lab.user_id AND fam.month = lab.next_month AND family = 'problems') AS p1,
+    EXISTS (SELECT 1 FROM fam WHERE fam.user_id = lab.user_id AND fam.month = lab.next_month AND family = 'tests') AS t1
+  FROM lab
+),
+tr AS (
+  SELECT cohort,
+    CASE WHEN p0 AND t0 THEN 'tests and problems' WHEN p0 THEN 'only problems' WHEN t0 THEN 'only tests'
+         ELSE 'no activity' END AS first_month_type,
+    CASE WHEN p1 AND t1 THEN 'tests and problems' WHEN p1 THEN 'only problems' WHEN t1 THEN 'only tests'
+         ELSE 'no activity' END AS second_month_type
+  FROM fl
+),
+trc AS (SELECT cohort, first_month_type, second_month_type, count(*) AS n FROM tr GROUP BY 1, 2, 3)"""
+
+SEGMENT_TRANSITIONS_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC, _MONTH_LABELS) + f"""
+SELECT cohort, first_month_type, second_month_type, CAST(n AS BIGINT) AS cnt_users,
+       {_ratio('n', 'sum(n) OVER (PARTITION BY cohort, first_month_type)')} AS share_users
+FROM trc ORDER BY cohort, first_month_type, second_month_type
+"""
+
+REACTIVATION_AFTER_GAP_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC) + f"""
+, seq AS (
+  SELECT a.user_id, a.ts, lag(a.ts) OVER (PARTITION BY a.user_id ORDER BY a.ts) AS prev
+  FROM acts a WHERE a.user_id IN (SELECT user_id FROM uc)
+),
+r AS (
+  SELECT seq.user_id, strftime(seq.ts, '%Y-%m') AS return_month, {_days('seq.prev', 'seq.ts')} AS gap,
+         {_days('uc.first_activity', 'seq.prev')} AS before
+  FROM seq JOIN uc ON uc.user_id = seq.user_id
+  WHERE {_days('seq.prev', 'seq.ts')} >= 30
+)
+SELECT return_month, CAST(count(*) AS BIGINT) AS reactivations, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       {_ratio('sum(gap)', 'count(*)', 1)} AS avg_gap_days, {_ratio('sum(before)', 'count(*)', 1)} AS avg_lifetime_before
+FROM r GROUP BY return_month ORDER BY return_month
+"""
+
+FIRST_SUBMISSION_OUTCOME_RETENTION_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC) + """
+, fs AS (
+  SELECT user_id, is_false FROM (
+    SELECT user_id, is_false, row_number() OVER (PARTITION BY user_id ORDER BY created_at, id) AS rn FROM codesubmit
+  ) WHERE rn = 1
+),
+o AS (
+  SELECT uc.max_day,
+    CASE WHEN fs.user_id IS NULL THEN 'no submission' WHEN fs.is_false = 0 THEN 'passed' ELSE 'failed' END AS first_submission
+  FROM uc LEFT JOIN fs ON fs.user_id = uc.user_id
+)
+""" + _retention("first_submission", "o") + " ORDER BY first_submission"
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -334,4 +397,7 @@ REFERENCE_SQL: dict[str, str] = {
     "cohort_segment_retention": COHORT_SEGMENT_RETENTION_SQL,
     "pass_rate_by_complexity": PASS_RATE_BY_COMPLEXITY_SQL,
     "time_to_first_submission": TIME_TO_FIRST_SUBMISSION_SQL,
+    "segment_transitions": SEGMENT_TRANSITIONS_SQL,
+    "reactivation_after_gap": REACTIVATION_AFTER_GAP_SQL,
+    "first_submission_outcome_retention": FIRST_SUBMISSION_OUTCOME_RETENTION_SQL,
 }

@@ -114,3 +114,33 @@ def test_empty_audience(spark):
     site = fixtures.build(spark, tempfile.mkdtemp(prefix="run-edge-noaud-"), empty=("users",))
     assert rows(J.audience_summary(spark, site)) == [(0, None, None)]
     assert rows(J.cohort_rolling_retention(spark, site)) == []
+
+
+def test_segment_transitions(spark, site):
+    from retainer.plans import report_jobs
+
+    # 95 runs problems in January and starts a test in February; 97's test
+    # start falls in the month before its cohort month and is not counted.
+    assert rows(report_jobs.segment_transitions(spark, site)) == [
+        ("2022-01", "only problems", "no activity", 2, D("50.00")),
+        ("2022-01", "only problems", "only problems", 1, D("25.00")),
+        ("2022-01", "only problems", "only tests", 1, D("25.00")),
+        ("2022-02", "no activity", "no activity", 3, D("100.00")),
+    ]
+
+
+def test_reactivation_after_gap(spark, site):
+    from retainer.plans import report_jobs
+
+    # 95 returns after 58 days (test starts do not count as activity), 101
+    # after exactly 30 days; 102's 14-day gap is no return.
+    assert rows(report_jobs.reactivation_after_gap(spark, site)) == [("2022-03", 2, 2, D("44.00"), D("0.50"))]
+
+
+def test_first_submission_outcome_retention(spark, site):
+    from retainer.plans import report_jobs
+
+    assert rows(report_jobs.first_submission_outcome_retention(spark, site)) == [
+        ("no submission", 4, D("100.00"), D("100.00"), D("75.00"), D("75.00"), D("50.00"), D("25.00"), D("0.00")),
+        ("passed", 3, D("100.00"), D("66.67"), D("66.67"), D("33.33"), D("33.33"), D("33.33"), D("33.33")),
+    ]
