@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retainer.functions.expressions import month_label, pct
+from retainer.functions.expressions import month_label, pct, ratio_half_up
 from retainer.operators.activity import STAFF_MAX_ID, restrict_to_audience
 from retainer.sources.schemas import LOG_TIME_COLUMN
 
@@ -58,6 +58,37 @@ def monthly_active_users(logs: Mapping[str, DataFrame], audience: DataFrame, coh
     )
 
 
+
+def monthly_stickiness(logs: Mapping[str, DataFrame], audience: DataFrame) -> DataFrame:
+    """Per calendar month: monthly actives, user-days and stickiness (mean daily over monthly actives).
+
+    ``user_days`` counts distinct (audience user, date) pairs in the month;
+    ``avg_daily_users`` divides it by the month's calendar days, and
+    ``stickiness`` is the percent ``user_days / (days * monthly_users)``: how
+    many of the month's days its average active user was active on. Both
+    rounds are exact half-up decimals. Work is over (user, date) pairs,
+    reduced map-side from the raw rows.
+    """
+    rows = rows_with_time(logs)
+    user_days = restrict_to_audience(
+        rows.select("user_id", F.col("ts").cast("date").alias("_date")).distinct(), audience
+    ).select("user_id", "_date", month_label("_date").alias("month"))
+    per_user = user_days.groupBy("month", "user_id").agg(
+        F.count(F.lit(1)).alias("_days"), F.min("_date").alias("_any")
+    )
+    per_month = per_user.groupBy("month").agg(
+        F.count(F.lit(1)).alias("monthly_users"), F.sum("_days").alias("user_days"), F.min("_any").alias("_any")
+    )
+    days = F.dayofmonth(F.last_day("_any"))
+    return per_month.select(
+        "month",
+        "monthly_users",
+        "user_days",
+        ratio_half_up("user_days", days, 1).alias("avg_daily_users"),
+        pct(F.col("user_days"), days * F.col("monthly_users")).alias("stickiness"),
+    )
+
+
 def hourly_activity_profile(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Rows (distinct ids) and distinct users per log, weekday (1 = Monday) and hour."""
     rows = rows_with_time(logs).select(

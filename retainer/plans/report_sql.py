@@ -368,6 +368,18 @@ o AS (
 )
 """ + _retention("first_submission", "o") + " ORDER BY first_submission"
 
+MONTHLY_STICKINESS_SQL = _with(_AUDIENCE, _ALL_ROWS) + f"""
+, ud AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS d FROM all_rows WHERE user_id IN (SELECT user_id FROM audience)),
+m AS (
+  SELECT strftime(d, '%Y-%m') AS month, count(DISTINCT user_id) AS mau, count(*) AS user_days,
+         CAST(date_part('day', last_day(min(d))) AS BIGINT) AS days
+  FROM ud GROUP BY 1
+)
+SELECT month, CAST(mau AS BIGINT) AS monthly_users, CAST(user_days AS BIGINT) AS user_days,
+       {_ratio('user_days', 'days', 1)} AS avg_daily_users, {_ratio('user_days', 'days * mau')} AS stickiness
+FROM m ORDER BY month
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -398,6 +410,7 @@ REFERENCE_SQL: dict[str, str] = {
     "pass_rate_by_complexity": PASS_RATE_BY_COMPLEXITY_SQL,
     "time_to_first_submission": TIME_TO_FIRST_SUBMISSION_SQL,
     "segment_transitions": SEGMENT_TRANSITIONS_SQL,
+    "monthly_stickiness": MONTHLY_STICKINESS_SQL,
     "reactivation_after_gap": REACTIVATION_AFTER_GAP_SQL,
     "first_submission_outcome_retention": FIRST_SUBMISSION_OUTCOME_RETENTION_SQL,
 }

@@ -144,3 +144,15 @@ def test_first_submission_outcome_retention(spark, site):
         ("no submission", 4, D("100.00"), D("100.00"), D("75.00"), D("75.00"), D("50.00"), D("25.00"), D("0.00")),
         ("passed", 3, D("100.00"), D("66.67"), D("66.67"), D("33.33"), D("33.33"), D("33.33"), D("33.33")),
     ]
+
+
+def test_monthly_stickiness(spark, site):
+    from retainer.plans import report_jobs
+
+    # staff account 94 and company account 98 are outside the audience; the
+    # test logs count as activity here.
+    assert rows(report_jobs.monthly_stickiness(spark, site)) == [
+        ("2022-01", 6, 9, D("0.29"), D("4.84")),
+        ("2022-02", 5, 7, D("0.25"), D("5.00")),
+        ("2022-03", 2, 2, D("0.06"), D("3.23")),
+    ]
