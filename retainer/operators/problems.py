@@ -15,9 +15,13 @@ def _names(problem: DataFrame, key: str = "problem_id") -> DataFrame:
     return problem.groupBy(F.col("id").alias(key)).agg(F.min("name").alias("name"))
 
 
-def problem_funnel(coderun: DataFrame, codesubmit: DataFrame, audience: DataFrame, problem: DataFrame) -> DataFrame:
-    """Per problem: audience users who ran it, submitted it and passed it (distinct users)."""
-    pairs = (
+def attempt_flags(coderun: DataFrame, codesubmit: DataFrame) -> DataFrame:
+    """One row per (problem, user) attempted: ``_ran``, ``_sub`` and ``_pass`` flags.
+
+    The flags are ``bool_or`` aggregates, combined map-side, so a hot problem
+    or a very active user reaches the exchange as one partial row per task.
+    """
+    return (
         coderun.select("problem_id", "user_id", F.lit(True).alias("_ran"), F.lit(False).alias("_sub"), F.lit(False).alias("_pass"))
         .unionByName(
             codesubmit.select(
@@ -31,7 +35,11 @@ def problem_funnel(coderun: DataFrame, codesubmit: DataFrame, audience: DataFram
         .groupBy("problem_id", "user_id")
         .agg(F.bool_or("_ran").alias("_ran"), F.bool_or("_sub").alias("_sub"), F.bool_or("_pass").alias("_pass"))
     )
-    per_problem = restrict_to_audience(pairs, audience).groupBy("problem_id").agg(
+
+
+def problem_funnel(coderun: DataFrame, codesubmit: DataFrame, audience: DataFrame, problem: DataFrame) -> DataFrame:
+    """Per problem: audience users who ran it, submitted it and passed it (distinct users)."""
+    per_problem = restrict_to_audience(attempt_flags(coderun, codesubmit), audience).groupBy("problem_id").agg(
         F.count_if("_ran").alias("runners"),
         F.count_if("_sub").alias("submitters"),
         F.count_if("_pass").alias("solvers"),
@@ -41,6 +49,32 @@ def problem_funnel(coderun: DataFrame, codesubmit: DataFrame, audience: DataFram
     )
 
 
+def problem_abandonment(coderun: DataFrame, codesubmit: DataFrame, audience: DataFrame, problem: DataFrame) -> DataFrame:
+    """Per problem: audience users who gave up on it, at two steps of the funnel.
+
+    ``ran_not_submitted`` ran it but never submitted it (share of its
+    runners); ``submitted_not_passed`` submitted it but never passed it
+    (share of its submitters). A user who submitted without running counts
+    as a submitter, not a runner. Shares are null where the base is zero.
+    """
+    per_problem = restrict_to_audience(attempt_flags(coderun, codesubmit), audience).groupBy("problem_id").agg(
+        F.count_if("_ran").alias("runners"),
+        F.count_if(F.col("_ran") & ~F.col("_sub")).alias("ran_not_submitted"),
+        F.count_if("_sub").alias("submitters"),
+        F.count_if(F.col("_sub") & ~F.col("_pass")).alias("submitted_not_passed"),
+    )
+    return per_problem.join(_names(problem), "problem_id", "left").select(
+        "problem_id",
+        "name",
+        "runners",
+        "ran_not_submitted",
+        pct("ran_not_submitted", "runners").alias("share_ran_not_submitted"),
+        "submitters",
+        "submitted_not_passed",
+        pct("submitted_not_passed", "submitters").alias("share_submitted_not_passed"),
+    )
+
+
 def problem_pass_rate(codesubmit: DataFrame) -> DataFrame:
     """Per problem: submissions (distinct ids), passed ones (``is_false = 0``) and the pass rate."""
     subs = codesubmit.select("problem_id", "id", F.coalesce(F.col("is_false") == 0, F.lit(False)).alias("_ok")).distinct()

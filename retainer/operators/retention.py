@@ -21,6 +21,7 @@ from retainer.functions.expressions import (
     month_index,
     month_label,
     pct,
+    plus_hours,
     week_start,
     whole_days,
 )
@@ -231,3 +232,73 @@ def first_submission_outcomes(cohorts: DataFrame, codesubmit: DataFrame) -> Data
         .otherwise("failed")
     )
     return cohorts.join(firsts, "user_id", "left").select("user_id", "cohort", "max_day", outcome.alias("first_submission"))
+
+
+def language_classes(cohorts: DataFrame, code: DataFrame, first_days: int = 7) -> DataFrame:
+    """``(user_id, cohort, max_day, languages, language_class)`` for every cohort user.
+
+    ``code`` holds ``(user_id, language_id, created_at)`` rows of code runs and
+    submissions; rows without a language are ignored. ``languages`` is the
+    number of distinct languages a user ever used. The class compares the
+    languages of the first ``first_days`` days after first activity with
+    those used later:
+
+    - ``no code``: no code with a recorded language;
+    - ``first week only``: all code written within the first days;
+    - ``started after first week``: code only after the first days;
+    - ``kept languages``: later code only in languages already used early;
+    - ``switched language``: later code in a language not used early.
+
+    Each (user, language) is reduced to its first and last use before the
+    join (map-side, so a very active user is one partial row per task); a
+    language was used early iff its first use falls before the cut-off and
+    used later iff its last use falls on or after it. The last two classes
+    are active after the first days by construction, so their retention is
+    to be compared with each other, not with the first three.
+    """
+    spans = (
+        code.where(F.col("language_id").isNotNull())
+        .groupBy("user_id", "language_id")
+        .agg(F.min("created_at").alias("_first_use"), F.max("created_at").alias("_last_use"))
+    )
+    cut = plus_hours("first_activity", 24 * first_days)
+    per_user = (
+        spans.join(cohorts.select("user_id", "first_activity"), "user_id")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("languages"),
+            F.count_if(F.col("_first_use") < cut).alias("_early"),
+            F.count_if(F.col("_last_use") >= cut).alias("_late"),
+            F.count_if(F.col("_first_use") >= cut).alias("_new_late"),
+        )
+    )
+    language_class = (
+        F.when(F.col("languages").isNull(), "no code")
+        .when(F.col("_late") == 0, "first week only")
+        .when(F.col("_early") == 0, "started after first week")
+        .when(F.col("_new_late") > 0, "switched language")
+        .otherwise("kept languages")
+    )
+    return cohorts.join(per_user, "user_id", "left").select(
+        "user_id",
+        "cohort",
+        "max_day",
+        F.coalesce(F.col("languages"), F.lit(0)).alias("languages"),
+        language_class.alias("language_class"),
+    )
+
+
+def language_retention(users: DataFrame, horizons: Iterable[int] = DEFAULT_HORIZONS) -> DataFrame:
+    """Per language class: users, mean languages per user and rolling retention at each horizon."""
+    horizons = list(horizons)
+    counts = users.groupBy("language_class").agg(
+        F.count(F.lit(1)).alias("cnt_users"),
+        F.sum("languages").alias("_languages"),
+        *[F.count_if(F.col("max_day") >= n).alias(f"_r{n}") for n in horizons],
+    )
+    return counts.select(
+        "language_class",
+        "cnt_users",
+        mean2("_languages", "cnt_users").alias("mean_languages"),
+        *[pct(f"_r{n}", "cnt_users").alias(f"d{n}_r_retention") for n in horizons],
+    )

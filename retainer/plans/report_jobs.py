@@ -89,6 +89,12 @@ def problem_funnel(spark: SparkSession, root: str) -> DataFrame:
     return problems.problem_funnel(t["coderun"], t["codesubmit"], stages.audience(spark, root, t), t["problem"])
 
 
+def problem_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    """Per problem: audience users who ran it but never submitted, and who submitted but never passed."""
+    t = Tables(spark, root)
+    return problems.problem_abandonment(t["coderun"], t["codesubmit"], stages.audience(spark, root, t), t["problem"])
+
+
 def problem_pass_rate(spark: SparkSession, root: str) -> DataFrame:
     return problems.problem_pass_rate(Tables(spark, root)["codesubmit"])
 
@@ -225,3 +231,13 @@ def first_submission_outcome_retention(spark: SparkSession, root: str) -> DataFr
     t = Tables(spark, root)
     users = retention.first_submission_outcomes(stages.cohorts(spark, root, t), t["codesubmit"])
     return retention.rolling_retention(users, by=("first_submission",)).orderBy("first_submission")
+
+
+def language_switching(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling retention of cohort users by how they use programming languages after their first week."""
+    t = Tables(spark, root)
+    code = t["coderun"].select("user_id", "language_id", "created_at").unionByName(
+        t["codesubmit"].select("user_id", "language_id", "created_at")
+    )
+    users = retention.language_classes(stages.cohorts(spark, root, t), code)
+    return retention.language_retention(users).orderBy("language_class")

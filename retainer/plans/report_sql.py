@@ -380,6 +380,61 @@ SELECT month, CAST(mau AS BIGINT) AS monthly_users, CAST(user_days AS BIGINT) AS
 FROM m ORDER BY month
 """
 
+PROBLEM_ABANDONMENT_SQL = _with(_AUDIENCE) + f"""
+, r AS (SELECT DISTINCT problem_id, user_id FROM coderun WHERE user_id IN (SELECT user_id FROM audience)),
+s AS (
+  SELECT problem_id, user_id, bool_or(coalesce(is_false = 0, false)) AS passed FROM codesubmit
+  WHERE user_id IN (SELECT user_id FROM audience) GROUP BY problem_id, user_id
+),
+p AS (
+  SELECT coalesce(r.problem_id, s.problem_id) AS problem_id, r.user_id IS NOT NULL AS ran,
+         s.user_id IS NOT NULL AS sub, coalesce(s.passed, false) AS passed
+  FROM r FULL JOIN s ON r.problem_id IS NOT DISTINCT FROM s.problem_id AND r.user_id = s.user_id
+),
+c AS (
+  SELECT problem_id, count(*) FILTER (WHERE ran) AS runners, count(*) FILTER (WHERE ran AND NOT sub) AS rns,
+         count(*) FILTER (WHERE sub) AS submitters, count(*) FILTER (WHERE sub AND NOT passed) AS snp
+  FROM p GROUP BY problem_id
+),
+names AS (SELECT id, min(name) AS name FROM problem GROUP BY id)
+SELECT c.problem_id, names.name, CAST(runners AS BIGINT) AS runners, CAST(rns AS BIGINT) AS ran_not_submitted,
+       {_ratio('rns', 'runners')} AS share_ran_not_submitted, CAST(submitters AS BIGINT) AS submitters,
+       CAST(snp AS BIGINT) AS submitted_not_passed, {_ratio('snp', 'submitters')} AS share_submitted_not_passed
+FROM c LEFT JOIN names ON names.id = c.problem_id
+"""
+
+_LANGUAGE_RETENTION = ", ".join(
+    _ratio(f"count(*) FILTER (WHERE max_day >= {n})", "count(*)") + f" AS d{n}_r_retention" for n in (0, 1, 3, 7, 14, 30, 60)
+)
+
+LANGUAGE_SWITCHING_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC) + f"""
+, code AS (
+  SELECT user_id, language_id, created_at FROM coderun
+  UNION ALL SELECT user_id, language_id, created_at FROM codesubmit
+),
+ul AS (
+  SELECT uc.user_id, code.language_id,
+         bool_or(code.created_at < uc.first_activity + INTERVAL 7 DAY) AS early,
+         bool_or(code.created_at >= uc.first_activity + INTERVAL 7 DAY) AS late
+  FROM uc JOIN code ON code.user_id = uc.user_id WHERE code.language_id IS NOT NULL GROUP BY 1, 2
+),
+pu AS (
+  SELECT user_id, count(*) AS languages, count(*) FILTER (WHERE early) AS e, count(*) FILTER (WHERE late) AS l,
+         count(*) FILTER (WHERE late AND NOT early) AS nl
+  FROM ul GROUP BY user_id
+),
+x AS (
+  SELECT uc.max_day, coalesce(pu.languages, 0) AS languages,
+    CASE WHEN pu.user_id IS NULL THEN 'no code' WHEN l = 0 THEN 'first week only'
+         WHEN e = 0 THEN 'started after first week' WHEN nl > 0 THEN 'switched language'
+         ELSE 'kept languages' END AS language_class
+  FROM uc LEFT JOIN pu ON pu.user_id = uc.user_id
+)
+SELECT language_class, CAST(count(*) AS BIGINT) AS cnt_users, {_ratio('sum(languages)', 'count(*)', 1)} AS mean_languages,
+       {_LANGUAGE_RETENTION}
+FROM x GROUP BY language_class ORDER BY language_class
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -391,6 +446,7 @@ REFERENCE_SQL: dict[str, str] = {
     "user_sessions": USER_SESSIONS_SQL,
     "session_stats_by_cohort": SESSION_STATS_BY_COHORT_SQL,
     "problem_funnel": PROBLEM_FUNNEL_SQL,
+    "problem_abandonment": PROBLEM_ABANDONMENT_SQL,
     "problem_pass_rate": PROBLEM_PASS_RATE_SQL,
     "first_pass_latency": FIRST_PASS_LATENCY_SQL,
     "submission_code_stats": SUBMISSION_CODE_STATS_SQL,
@@ -413,4 +469,5 @@ REFERENCE_SQL: dict[str, str] = {
     "monthly_stickiness": MONTHLY_STICKINESS_SQL,
     "reactivation_after_gap": REACTIVATION_AFTER_GAP_SQL,
     "first_submission_outcome_retention": FIRST_SUBMISSION_OUTCOME_RETENTION_SQL,
+    "language_switching": LANGUAGE_SWITCHING_SQL,
 }

@@ -1,0 +1,160 @@
+"""Language classes and problem abandonment on small hand-built frames, against brute-force Python.
+
+All ids and times are made up for the tests.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections import defaultdict
+
+from pyspark.sql import types as T
+
+from retainer.operators import problems, retention
+
+COHORT_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("cohort", T.StringType()),
+        T.StructField("first_activity", T.TimestampNTZType()),
+        T.StructField("max_day", T.LongType()),
+    ]
+)
+CODE_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("language_id", T.LongType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+    ]
+)
+
+START = dt.datetime(2022, 1, 1, 12, 0, 0)
+WEEK = dt.timedelta(days=7)
+TICK = dt.timedelta(microseconds=1)
+
+COHORTS = [
+    (1, "2022-01", START, 40),
+    (2, "2022-01", START, 3),
+    (3, "2022-01", START, 30),
+    (4, "2022-01", START, 20),
+    (5, "2022-01", START, 10),
+    (6, "2022-01", START, 9),
+]
+CODE = [
+    # 1: Python early, Python and Go later -> switched
+    (1, 10, START),
+    (1, 10, START + WEEK + TICK),
+    (1, 11, START + WEEK * 2),
+    # 2: two languages, both early; a row without a language late -> first week only
+    (2, 10, START + dt.timedelta(hours=1)),
+    (2, 12, START + WEEK - TICK),
+    (2, None, START + WEEK * 3),
+    # 3: first use exactly at the cut-off is later, not early -> started after first week
+    (3, 11, START + WEEK),
+    # 4: same language early and later, repeated rows -> kept languages
+    (4, 12, START + dt.timedelta(days=2)),
+    (4, 12, START + dt.timedelta(days=2)),
+    (4, 12, START + dt.timedelta(days=9)),
+    # 5: no code at all; 6: only rows without a language -> no code
+    (6, None, START),
+    # 7: not a cohort user, ignored
+    (7, 10, START),
+]
+
+
+def _brute_force_classes():
+    first = {u: f for u, _, f, _ in COHORTS}
+    early, late = defaultdict(set), defaultdict(set)
+    for u, lang, at in CODE:
+        if u not in first or lang is None:
+            continue
+        (early if at < first[u] + WEEK else late)[u].add(lang)
+    out = {}
+    for u in first:
+        used = early[u] | late[u]
+        if not used:
+            cls = "no code"
+        elif not late[u]:
+            cls = "first week only"
+        elif not early[u]:
+            cls = "started after first week"
+        elif late[u] - early[u]:
+            cls = "switched language"
+        else:
+            cls = "kept languages"
+        out[u] = (len(used), cls)
+    return out
+
+
+def test_language_classes_match_brute_force(spark):
+    cohorts = spark.createDataFrame(COHORTS, COHORT_SCHEMA)
+    code = spark.createDataFrame(CODE, CODE_SCHEMA)
+    got = {r.user_id: (r.languages, r.language_class) for r in retention.language_classes(cohorts, code).collect()}
+    assert got == _brute_force_classes()
+    assert got[3] == (1, "started after first week")
+    assert got[6] == (0, "no code")
+
+
+def test_language_retention_summary(spark):
+    cohorts = spark.createDataFrame(COHORTS, COHORT_SCHEMA)
+    code = spark.createDataFrame(CODE, CODE_SCHEMA)
+    rows = {r.language_class: r for r in retention.language_retention(retention.language_classes(cohorts, code)).collect()}
+    assert rows["no code"].cnt_users == 2
+    assert str(rows["no code"].mean_languages) == "0.00"
+    assert str(rows["switched language"].mean_languages) == "2.00"
+    assert str(rows["no code"].d7_r_retention) == "100.00"
+    assert str(rows["no code"].d14_r_retention) == "0.00"
+    assert sum(r.cnt_users for r in rows.values()) == len(COHORTS)
+
+
+RUN_SCHEMA = T.StructType([T.StructField("problem_id", T.LongType()), T.StructField("user_id", T.LongType())])
+SUBMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("problem_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("is_false", T.ShortType()),
+    ]
+)
+
+RUNS = [(1, 100), (1, 100), (1, 101), (1, 102), (1, 103), (2, 100), (3, 104), (1, 5)]
+SUBMITS = [
+    (1, 100, 1),
+    (1, 100, 0),
+    (1, 101, 1),
+    (1, 101, None),
+    (2, 105, 0),
+    (3, 104, 1),
+    (1, 5, 0),
+]
+AUDIENCE = [100, 101, 102, 103, 104, 105]
+
+
+def _brute_force_abandonment():
+    ran, sub, passed = defaultdict(set), defaultdict(set), defaultdict(set)
+    for p, u in RUNS:
+        if u in AUDIENCE:
+            ran[p].add(u)
+    for p, u, f in SUBMITS:
+        if u in AUDIENCE:
+            sub[p].add(u)
+            if f == 0:
+                passed[p].add(u)
+    return {
+        p: (len(ran[p]), len(ran[p] - sub[p]), len(sub[p]), len(sub[p] - passed[p]))
+        for p in set(ran) | set(sub)
+    }
+
+
+def test_problem_abandonment_matches_brute_force(spark):
+    runs = spark.createDataFrame(RUNS, RUN_SCHEMA)
+    submits = spark.createDataFrame(SUBMITS, SUBMIT_SCHEMA)
+    audience = spark.createDataFrame([(u,) for u in AUDIENCE], "user_id long")
+    catalogue = spark.createDataFrame([(1, "Intro"), (2, "Second")], "id long, name string")
+    out = problems.problem_abandonment(runs, submits, audience, catalogue).collect()
+    got = {r.problem_id: (r.runners, r.ran_not_submitted, r.submitters, r.submitted_not_passed) for r in out}
+    assert got == _brute_force_abandonment()
+    by_id = {r.problem_id: r for r in out}
+    assert str(by_id[1].share_ran_not_submitted) == "50.00"
+    assert str(by_id[1].share_submitted_not_passed) == "50.00"
+    assert by_id[2].share_submitted_not_passed is not None and by_id[3].name is None
+    assert by_id[2].runners == 1 and by_id[2].submitters == 1
