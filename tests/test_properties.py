@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from retainer.operators import approximate, audits, hygiene, referrals, retention
+from retainer.operators import approximate, audits, hygiene, models, referrals, retention
 from retainer.plans import audit_jobs, report_jobs, retention_jobs
 from retainer.plans.audit_sql import LATE_ARRIVAL_REPORT_SQL
 from retainer.sources.schemas import SCHEMAS
@@ -164,6 +164,25 @@ def test_behaviour_clusters_cover_every_user_once(spark, sf001):
     assert clusters.select("cluster").distinct().count() <= 4
 
 
+def test_behaviour_clusters_recover_planted_groups(spark):
+    # Made-up profiles: three groups far apart on every feature, with jitter.
+    cols = ["visits", "runs", "submissions", "passed", "tests", "transactions", "problems", "max_day"]
+    groups = {0: 1, 1: 60, 2: 3000}
+    rows = []
+    for g, level in groups.items():
+        for i in range(15):
+            jitter = 1 + (i % 5) / 10
+            rows.append((g * 100 + i, "2022-01", *[int(level * jitter) for _ in cols]))
+    profile = spark.createDataFrame(rows, ["user_id", "cohort", *cols])
+    out = models.behaviour_clusters(profile, k=3).collect()
+    assert len(out) == len(rows)
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.user_id // 100, set()).add(r.cluster)
+    assert all(len(c) == 1 for c in by_group.values())
+    assert len(set.union(*by_group.values())) == 3
+
+
 @pytest.mark.parametrize(
     "job", [retention_jobs.cohort_rolling_retention, retention_jobs.top_first_day_problems, report_jobs.user_sessions]
 )
