@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainer.functions.expressions import month_label, pct, ratio_half_up
+from retainer.functions.expressions import month_index, month_label, pct, ratio_half_up
 from retainer.operators.activity import STAFF_MAX_ID, restrict_to_audience
 from retainer.sources.schemas import LOG_TIME_COLUMN
 
@@ -195,3 +195,75 @@ def question_skip_rate(testresult: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.count_if("_skipped").alias("skipped")
     )
     return per_q.select("question_id", "records", "skipped", pct("skipped", "records").alias("skip_rate"))
+
+
+def growth_accounting(logs: Mapping[str, DataFrame], audience: DataFrame) -> DataFrame:
+    """Per calendar month: active audience users split into new, retained and resurrected, and churned ones.
+
+    A user is active in a month with any row in the given logs. ``new_users``
+    are in their first active month; ``retained_users`` were also active the
+    month before; ``resurrected_users`` were active earlier but not the month
+    before; ``churned_users`` were active the month before and not this month.
+    So ``active_users = new + retained + resurrected`` and churned equals the
+    previous month's actives less this month's retained. ``quick_ratio`` is
+    ``(new + resurrected) / churned``, null without churn. Months run from the
+    first to the last month with activity, including a month in between in
+    which nobody was active (it has churn only).
+
+    Each user's active months are one sorted set, built with a map-side partial
+    ``collect_set`` and bounded by the months of the data span whatever the
+    user's volume; statuses come from higher-order functions over that set, so
+    no window or self-join runs over user rows. The only window runs over the
+    per-month result.
+    """
+    rows = rows_with_time(logs).where(F.col("ts").isNotNull())
+    per_user = rows.groupBy("user_id").agg(F.array_sort(F.collect_set(month_index("ts"))).alias("_months"))
+    months = F.col("_months")
+
+    def status(m, i):
+        return (
+            F.when(i == 0, F.lit("new"))
+            .when(F.get(months, i - 1) == m - 1, F.lit("retained"))
+            .otherwise(F.lit("resurrected"))
+        )
+
+    def churn_month(m, i):
+        gap_after = F.coalesce(F.get(months, i + 1) > m + 1, F.lit(True))
+        return F.when(gap_after, m + 1)
+
+    events = F.concat(
+        F.transform(months, lambda m, i: F.struct(m.alias("m"), status(m, i).alias("status"))),
+        F.transform(
+            F.filter(F.transform(months, churn_month), lambda m: m.isNotNull()),
+            lambda m: F.struct(m.alias("m"), F.lit("churned").alias("status")),
+        ),
+    )
+    per_month = (
+        restrict_to_audience(per_user, audience)
+        .select(F.inline(events))
+        .groupBy("m")
+        .agg(
+            F.count_if(F.col("status") != "churned").alias("active_users"),
+            F.count_if(F.col("status") == "new").alias("new_users"),
+            F.count_if(F.col("status") == "retained").alias("retained_users"),
+            F.count_if(F.col("status") == "resurrected").alias("resurrected_users"),
+            F.count_if(F.col("status") == "churned").alias("churned_users"),
+        )
+    )
+    # one row per month of the span: the window is over the result, not over users
+    last_active = F.max(F.when(F.col("active_users") > 0, F.col("m"))).over(Window.partitionBy())
+    label = F.format_string("%04d-%02d", F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"))
+    return (
+        per_month.withColumn("_last", last_active)
+        .where(F.col("m") <= F.col("_last"))
+        .select(
+            label.alias("month"),
+            "active_users",
+            "new_users",
+            "retained_users",
+            "resurrected_users",
+            "churned_users",
+            ratio_half_up(F.col("new_users") + F.col("resurrected_users"), "churned_users", 1).alias("quick_ratio"),
+        )
+    )
+

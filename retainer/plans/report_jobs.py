@@ -38,6 +38,12 @@ def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
     return engagement.monthly_active_users(t.logs(LOGS), stages.audience(spark, root, t), stages.cohorts(spark, root, t))
 
 
+def growth_accounting(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: active audience users split into new, retained and resurrected, churned users and quick ratio."""
+    t = Tables(spark, root)
+    return engagement.growth_accounting(t.logs(LOGS), stages.audience(spark, root, t)).orderBy("month")
+
+
 def monthly_stickiness(spark: SparkSession, root: str) -> DataFrame:
     """Per month: monthly actives, user-days and how many of the month's days an average active user was active on."""
     t = Tables(spark, root)

@@ -435,9 +435,41 @@ SELECT language_class, CAST(count(*) AS BIGINT) AS cnt_users, {_ratio('sum(langu
 FROM x GROUP BY language_class ORDER BY language_class
 """
 
+GROWTH_ACCOUNTING_SQL = _with(_AUDIENCE, _ALL_ROWS) + f"""
+, um AS (
+  SELECT DISTINCT user_id, year(ts) * 12 + month(ts) - 1 AS m FROM all_rows
+  WHERE ts IS NOT NULL AND user_id IN (SELECT user_id FROM audience)
+),
+st AS (
+  SELECT m,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM um p WHERE p.user_id = um.user_id AND p.m < um.m) THEN 'new'
+         WHEN EXISTS (SELECT 1 FROM um p WHERE p.user_id = um.user_id AND p.m = um.m - 1) THEN 'retained'
+         ELSE 'resurrected' END AS status
+  FROM um
+),
+ch AS (
+  SELECT um.m + 1 AS m FROM um
+  WHERE NOT EXISTS (SELECT 1 FROM um n WHERE n.user_id = um.user_id AND n.m = um.m + 1)
+    AND um.m + 1 <= (SELECT max(m) FROM um)
+),
+a AS (
+  SELECT m, count(*) AS act, count(*) FILTER (WHERE status = 'new') AS nw,
+         count(*) FILTER (WHERE status = 'retained') AS ret, count(*) FILTER (WHERE status = 'resurrected') AS res
+  FROM st GROUP BY m
+),
+c AS (SELECT m, count(*) AS churned FROM ch GROUP BY m),
+months AS (SELECT m FROM a UNION SELECT m FROM c)
+SELECT printf('%04d-%02d', m // 12, m % 12 + 1) AS month, CAST(coalesce(act, 0) AS BIGINT) AS active_users,
+       CAST(coalesce(nw, 0) AS BIGINT) AS new_users, CAST(coalesce(ret, 0) AS BIGINT) AS retained_users,
+       CAST(coalesce(res, 0) AS BIGINT) AS resurrected_users, CAST(coalesce(churned, 0) AS BIGINT) AS churned_users,
+       {_ratio('coalesce(nw, 0) + coalesce(res, 0)', 'coalesce(churned, 0)', 1)} AS quick_ratio
+FROM months LEFT JOIN a USING (m) LEFT JOIN c USING (m) ORDER BY month
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
+    "growth_accounting": GROWTH_ACCOUNTING_SQL,
     "hourly_activity_profile": HOURLY_ACTIVITY_PROFILE_SQL,
     "account_class_share": ACCOUNT_CLASS_SHARE_SQL,
     "user_activity_profile": USER_ACTIVITY_PROFILE_SQL,

@@ -1,4 +1,4 @@
-"""Language classes and problem abandonment on small hand-built frames, against brute-force Python.
+"""Language classes, problem abandonment and growth accounting on small hand-built frames, against brute-force Python.
 
 All ids and times are made up for the tests.
 """
@@ -10,7 +10,7 @@ from collections import defaultdict
 
 from pyspark.sql import types as T
 
-from retainer.operators import problems, retention
+from retainer.operators import engagement, problems, retention
 
 COHORT_SCHEMA = T.StructType(
     [
@@ -158,3 +158,58 @@ def test_problem_abandonment_matches_brute_force(spark):
     assert str(by_id[1].share_submitted_not_passed) == "50.00"
     assert by_id[2].share_submitted_not_passed is not None and by_id[3].name is None
     assert by_id[2].runners == 1 and by_id[2].submitters == 1
+
+
+# (log, id, user, time): user 1 is active Jan, Feb, then again in May after a gap;
+# nobody is active in April; user 9 is outside the audience; one row has no time.
+GROWTH_ROWS = [
+    ("userentry", 1, 1, "2022-01-05 10:00:00"),
+    ("userentry", 1, 1, "2022-01-05 10:00:00"),
+    ("coderun", 2, 1, "2022-02-28 23:59:59.999999"),
+    ("userentry", 3, 2, "2022-02-01 00:00:00"),
+    ("coderun", 4, 2, "2022-03-10 00:00:00"),
+    ("userentry", 5, 3, "2022-03-31 12:00:00"),
+    ("coderun", 6, 1, "2022-05-01 00:00:00"),
+    ("coderun", 7, 9, "2022-04-15 00:00:00"),
+    ("coderun", 8, 3, None),
+]
+GROWTH_AUDIENCE = [1, 2, 3]
+
+
+def _brute_force_growth():
+    active = defaultdict(set)
+    for _, _, u, at in GROWTH_ROWS:
+        if at is not None and u in GROWTH_AUDIENCE:
+            d = dt.datetime.fromisoformat(at)
+            active[d.year * 12 + d.month - 1].add(u)
+    out = {}
+    for m in range(min(active), max(active) + 1):
+        now, before = active[m], active[m - 1]
+        earlier = set().union(*(active[k] for k in active if k < m))
+        out[f"{m // 12:04d}-{m % 12 + 1:02d}"] = (
+            len(now),
+            len(now - earlier),
+            len(now & before),
+            len((now & earlier) - before),
+            len(before - now),
+        )
+    return out
+
+
+def test_growth_accounting_matches_brute_force(spark):
+    schema = "id long, user_id long, ts timestamp_ntz"
+    logs = {}
+    for log, column in (("userentry", "entry_at"), ("coderun", "created_at")):
+        rows = [
+            (i, u, dt.datetime.fromisoformat(at) if at else None) for lg, i, u, at in GROWTH_ROWS if lg == log
+        ]
+        logs[log] = spark.createDataFrame(rows, schema).withColumnRenamed("ts", column)
+    audience = spark.createDataFrame([(u,) for u in GROWTH_AUDIENCE], "user_id long")
+    out = engagement.growth_accounting(logs, audience).collect()
+    got = {
+        r.month: (r.active_users, r.new_users, r.retained_users, r.resurrected_users, r.churned_users) for r in out
+    }
+    assert got == _brute_force_growth()
+    assert got["2022-04"] == (0, 0, 0, 0, 2) and got["2022-05"] == (1, 0, 0, 1, 0)
+    ratios = {r.month: r.quick_ratio for r in out}
+    assert ratios["2022-01"] is None and ratios["2022-05"] is None and str(ratios["2022-03"]) == "1.00"
