@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retainer.functions.expressions import month_label
+from retainer.functions.expressions import REPORT_DECIMAL, month_label, pct, whole_days
 from retainer.operators.activity import COHORT_SOURCES
 
 
@@ -50,6 +50,50 @@ def coin_flow_by_type_month(transactions: DataFrame) -> DataFrame:
     )
 
 
+# Transaction kind of a purchase of currency with cash.
+CASH_PURCHASE_TYPE = 30
+
+
+def purchase_conversion(cohorts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per cohort: users, users who bought currency with cash, purchases, coins bought, days to first purchase.
+
+    Purchases are transactions of the cash-purchase kind, repeated copies
+    dropped; ``coins_bought`` sums their values (a null value adds nothing).
+    ``median_days_to_first_purchase`` is the exact median, over buyers, of
+    complete 24-hour periods from first activity to first purchase. Purchase
+    rows are filtered at the scan and reduced to one row per buyer before
+    the join with the per-user cohort table.
+    """
+    bought = (
+        transactions.where(F.col("type_id") == CASH_PURCHASE_TYPE)
+        .select("user_id", "id", "value", "created_at")
+        .distinct()
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("_purchases"),
+            F.sum(F.col("value").cast("long")).alias("_coins"),
+            F.min("created_at").alias("_first_purchase"),
+        )
+    )
+    joined = cohorts.select("user_id", "cohort", "first_activity").join(bought, "user_id", "left")
+    per_cohort = joined.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("cnt_users"),
+        F.count("_purchases").alias("buyers"),
+        F.coalesce(F.sum("_purchases"), F.lit(0)).cast("long").alias("purchases"),
+        F.coalesce(F.sum("_coins"), F.lit(0)).cast("long").alias("coins_bought"),
+        F.percentile(whole_days("first_activity", "_first_purchase"), F.lit(0.5)).alias("_median"),
+    )
+    return per_cohort.select(
+        "cohort",
+        "cnt_users",
+        "buyers",
+        pct("buyers", "cnt_users").alias("share_buyers"),
+        "purchases",
+        "coins_bought",
+        F.col("_median").cast(REPORT_DECIMAL).alias("median_days_to_first_purchase"),
+    )
+
+
 def email_key(col: str = "email"):
     """E-mail without surrounding white space, Unicode lower-cased."""
     return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))

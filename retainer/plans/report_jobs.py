@@ -141,6 +141,12 @@ def coin_flow_by_type_month(spark: SparkSession, root: str) -> DataFrame:
     return accounts.coin_flow_by_type_month(Tables(spark, root)["coin_transaction"])
 
 
+def purchase_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: how many users buy currency with cash, how much, and how soon after first activity."""
+    t = Tables(spark, root)
+    return accounts.purchase_conversion(stages.cohorts(spark, root, t), t["coin_transaction"]).orderBy("cohort")
+
+
 def duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
     return accounts.duplicate_accounts(Tables(spark, root)["users"])
 

@@ -466,6 +466,20 @@ SELECT printf('%04d-%02d', m // 12, m % 12 + 1) AS month, CAST(coalesce(act, 0)
 FROM months LEFT JOIN a USING (m) LEFT JOIN c USING (m) ORDER BY month
 """
 
+PURCHASE_CONVERSION_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC) + f"""
+, p AS (SELECT DISTINCT user_id, id, value, created_at FROM coin_transaction WHERE type_id = 30),
+pu AS (SELECT user_id, count(*) AS n, sum(value) AS coins, min(created_at) AS first_at FROM p GROUP BY user_id),
+x AS (
+  SELECT uc.cohort, pu.n, pu.coins, {_days('uc.first_activity', 'pu.first_at')} AS d
+  FROM uc LEFT JOIN pu ON pu.user_id = uc.user_id
+)
+SELECT cohort, CAST(count(*) AS BIGINT) AS cnt_users, CAST(count(n) AS BIGINT) AS buyers,
+       {_ratio('count(n)', 'count(*)')} AS share_buyers, CAST(coalesce(sum(n), 0) AS BIGINT) AS purchases,
+       CAST(coalesce(sum(coins), 0) AS BIGINT) AS coins_bought,
+       CAST(quantile_cont(d, 0.5) AS DECIMAL(10,2)) AS median_days_to_first_purchase
+FROM x GROUP BY cohort ORDER BY cohort
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -487,6 +501,7 @@ REFERENCE_SQL: dict[str, str] = {
     "monthly_top_problems": MONTHLY_TOP_PROBLEMS_SQL,
     "coin_balance": COIN_BALANCE_SQL,
     "coin_flow_by_type_month": COIN_FLOW_BY_TYPE_MONTH_SQL,
+    "purchase_conversion": PURCHASE_CONVERSION_SQL,
     "duplicate_accounts": DUPLICATE_ACCOUNTS_SQL,
     "referral_leaderboard": REFERRAL_LEADERBOARD_SQL,
     "corporate_activity": CORPORATE_ACTIVITY_SQL,

@@ -1,4 +1,4 @@
-"""Language classes, problem abandonment and growth accounting on small hand-built frames, against brute-force Python.
+"""Language classes, abandonment, growth accounting and purchase conversion on small hand-built frames.
 
 All ids and times are made up for the tests.
 """
@@ -10,7 +10,7 @@ from collections import defaultdict
 
 from pyspark.sql import types as T
 
-from retainer.operators import engagement, problems, retention
+from retainer.operators import accounts, engagement, problems, retention
 
 COHORT_SCHEMA = T.StructType(
     [
@@ -213,3 +213,38 @@ def test_growth_accounting_matches_brute_force(spark):
     assert got["2022-04"] == (0, 0, 0, 0, 2) and got["2022-05"] == (1, 0, 0, 1, 0)
     ratios = {r.month: r.quick_ratio for r in out}
     assert ratios["2022-01"] is None and ratios["2022-05"] is None and str(ratios["2022-03"]) == "1.00"
+
+
+def test_purchase_conversion_by_cohort(spark):
+    cohorts = spark.createDataFrame(
+        [
+            (1, "2022-01", START, 40),
+            (2, "2022-01", START, 3),
+            (3, "2022-01", START, 30),
+            (4, "2022-02", START + WEEK * 5, 0),
+        ],
+        COHORT_SCHEMA,
+    )
+    day = dt.timedelta(days=1)
+    tx = spark.createDataFrame(
+        [
+            # user 1: one purchase delivered twice, one with no value, a credit of another kind
+            (10, 1, 30, 100, START + day - TICK),
+            (10, 1, 30, 100, START + day - TICK),
+            (11, 1, 30, None, START + day * 9),
+            (12, 1, 2, 50, START),
+            # user 2: first purchase exactly one day after first activity
+            (13, 2, 30, 20, START + day),
+            # user 5 has no cohort row
+            (14, 5, 30, 999, START),
+        ],
+        "id long, user_id long, type_id smallint, value smallint, created_at timestamp_ntz",
+    )
+    rows = {r.cohort: r for r in accounts.purchase_conversion(cohorts, tx).collect()}
+    jan, feb = rows["2022-01"], rows["2022-02"]
+    assert (jan.cnt_users, jan.buyers, jan.purchases, jan.coins_bought) == (3, 2, 3, 120)
+    assert str(jan.share_buyers) == "66.67"
+    # first purchases at 0 and 1 complete days
+    assert str(jan.median_days_to_first_purchase) == "0.50"
+    assert (feb.cnt_users, feb.buyers, feb.purchases, feb.coins_bought) == (1, 0, 0, 0)
+    assert str(feb.share_buyers) == "0.00" and feb.median_days_to_first_purchase is None
