@@ -302,3 +302,41 @@ def language_retention(users: DataFrame, horizons: Iterable[int] = DEFAULT_HORIZ
         mean2("_languages", "cnt_users").alias("mean_languages"),
         *[pct(f"_r{n}", "cnt_users").alias(f"d{n}_r_retention") for n in horizons],
     )
+
+
+def first_week_activation(
+    cohorts: DataFrame, coderun: DataFrame, codesubmit: DataFrame, teststart: DataFrame, first_days: int = 7
+) -> DataFrame:
+    """Per cohort: users who, within ``first_days`` days of first activity, ran code, submitted, passed or took a test.
+
+    A step counts when the user has such a row before first activity plus
+    ``first_days`` days (test starts are not a cohort source and may come
+    earlier; they count too). Each user's earliest time per step is one
+    conditional ``min`` per column over the union of the logs, combined
+    map-side, so the logs shuffle one partial row per user and task; the
+    per-user result joins the cohort table. Shares are of the cohort's users.
+    """
+    none = F.lit(None).cast("timestamp_ntz")
+    at = F.col("created_at")
+
+    def step_rows(log: DataFrame, run=none, sub=none, passed=none, test=none) -> DataFrame:
+        return log.select("user_id", run.alias("_run"), sub.alias("_sub"), passed.alias("_pass"), test.alias("_test"))
+
+    steps = (
+        step_rows(coderun, run=at)
+        .unionByName(step_rows(codesubmit, sub=at, passed=F.when(F.col("is_false") == 0, at)))
+        .unionByName(step_rows(teststart, test=at))
+        .groupBy("user_id")
+        .agg(*[F.min(c).alias(c) for c in ("_run", "_sub", "_pass", "_test")])
+    )
+    cut = plus_hours("first_activity", 24 * first_days)
+    joined = cohorts.select("user_id", "cohort", "first_activity").join(steps, "user_id", "left")
+    names = {"_run": "ran_code", "_sub": "submitted", "_pass": "passed", "_test": "took_test"}
+    per_cohort = joined.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("cnt_users"), *[F.count_if(F.col(c) < cut).alias(n) for c, n in names.items()]
+    )
+    return per_cohort.select(
+        "cohort",
+        "cnt_users",
+        *[x for n in names.values() for x in (F.col(n), pct(n, "cnt_users").alias(f"share_{n}"))],
+    )

@@ -253,3 +253,11 @@ def language_switching(spark: SparkSession, root: str) -> DataFrame:
     )
     users = retention.language_classes(stages.cohorts(spark, root, t), code)
     return retention.language_retention(users).orderBy("language_class")
+
+
+def first_week_activation(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: users who ran code, submitted, passed a problem or started a test in their first week."""
+    t = Tables(spark, root)
+    return retention.first_week_activation(
+        stages.cohorts(spark, root, t), t["coderun"], t["codesubmit"], t["teststart"]
+    ).orderBy("cohort")

@@ -480,6 +480,21 @@ SELECT cohort, CAST(count(*) AS BIGINT) AS cnt_users, CAST(count(n) AS BIGINT) A
 FROM x GROUP BY cohort ORDER BY cohort
 """
 
+_ACTIVATION_STEPS = {
+    "ran_code": "SELECT user_id, created_at AS ts FROM coderun",
+    "submitted": "SELECT user_id, created_at AS ts FROM codesubmit",
+    "passed": "SELECT user_id, created_at AS ts FROM codesubmit WHERE is_false = 0",
+    "took_test": "SELECT user_id, created_at AS ts FROM teststart",
+}
+
+FIRST_WEEK_ACTIVATION_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC) + ", x AS (SELECT uc.cohort, " + ", ".join(
+    f"EXISTS (SELECT 1 FROM ({q}) s WHERE s.user_id = uc.user_id AND s.ts < uc.first_activity + INTERVAL 7 DAY) AS {n}"
+    for n, q in _ACTIVATION_STEPS.items()
+) + " FROM uc)\nSELECT cohort, CAST(count(*) AS BIGINT) AS cnt_users, " + ", ".join(
+    f"CAST(count(*) FILTER (WHERE {n}) AS BIGINT) AS {n}, {_ratio(f'count(*) FILTER (WHERE {n})', 'count(*)')} AS share_{n}"
+    for n in _ACTIVATION_STEPS
+) + " FROM x GROUP BY cohort ORDER BY cohort\n"
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -517,4 +532,5 @@ REFERENCE_SQL: dict[str, str] = {
     "reactivation_after_gap": REACTIVATION_AFTER_GAP_SQL,
     "first_submission_outcome_retention": FIRST_SUBMISSION_OUTCOME_RETENTION_SQL,
     "language_switching": LANGUAGE_SWITCHING_SQL,
+    "first_week_activation": FIRST_WEEK_ACTIVATION_SQL,
 }

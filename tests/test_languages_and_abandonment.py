@@ -1,4 +1,4 @@
-"""Language classes, abandonment, growth accounting and purchase conversion on small hand-built frames.
+"""Language classes, abandonment, growth, purchases and activation on small hand-built frames.
 
 All ids and times are made up for the tests.
 """
@@ -248,3 +248,22 @@ def test_purchase_conversion_by_cohort(spark):
     assert str(jan.median_days_to_first_purchase) == "0.50"
     assert (feb.cnt_users, feb.buyers, feb.purchases, feb.coins_bought) == (1, 0, 0, 0)
     assert str(feb.share_buyers) == "0.00" and feb.median_days_to_first_purchase is None
+
+
+def test_first_week_activation(spark):
+    cohorts = spark.createDataFrame(
+        [(1, "2022-01", START, 40), (2, "2022-01", START, 3), (3, "2022-01", START, 30), (4, "2022-01", START, 9)],
+        COHORT_SCHEMA,
+    )
+    run_schema = "user_id long, created_at timestamp_ntz"
+    # user 1: runs just inside the week, passes; user 2: runs exactly at the cut-off (outside),
+    # fails once and has a submission of unknown outcome; user 3: started a test before first activity
+    runs = spark.createDataFrame([(1, START + WEEK - TICK), (2, START + WEEK), (9, START)], run_schema)
+    submits = spark.createDataFrame(
+        [(1, 0, START + dt.timedelta(days=1)), (2, 1, START), (2, None, START + dt.timedelta(days=2))],
+        "user_id long, is_false smallint, created_at timestamp_ntz",
+    )
+    tests = spark.createDataFrame([(3, START - dt.timedelta(days=3)), (4, START + WEEK * 2)], run_schema)
+    (row,) = retention.first_week_activation(cohorts, runs, submits, tests).collect()
+    assert (row.cnt_users, row.ran_code, row.submitted, row.passed, row.took_test) == (4, 1, 2, 1, 1)
+    assert str(row.share_submitted) == "50.00" and str(row.share_passed) == "25.00"
