@@ -340,3 +340,49 @@ def first_week_activation(
         "cnt_users",
         *[x for n in names.values() for x in (F.col(n), pct(n, "cnt_users").alias(f"share_{n}"))],
     )
+
+
+def active_day_streaks(cohorts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per cohort: each user's longest run of consecutive active calendar dates, summarised.
+
+    ``rows`` are ``(user_id, ts)`` activity rows of any logs. Returns users,
+    the mean (half-up) and exact median of the longest streak, and the users
+    (and their share) whose longest streak reaches 3 and 7 dates. Rows are
+    reduced to distinct (user, date) pairs first; dates of one streak share
+    ``date - row number``, so the only window is per user over its active
+    dates, bounded by the days of the data span whatever the user's volume.
+    """
+    days = (
+        rows.where(F.col("ts").isNotNull())
+        .select("user_id", F.col("ts").cast("date").alias("_date"))
+        .distinct()
+        .join(cohorts.select("user_id"), "user_id")
+    )
+    island = F.date_sub("_date", F.row_number().over(Window.partitionBy("user_id").orderBy("_date")))
+    longest = (
+        days.withColumn("_island", island)
+        .groupBy("user_id", "_island")
+        .agg(F.count(F.lit(1)).alias("_len"))
+        .groupBy("user_id")
+        .agg(F.max("_len").alias("_longest"))
+    )
+    joined = cohorts.select("user_id", "cohort").join(longest, "user_id", "left").select(
+        "cohort", F.coalesce(F.col("_longest"), F.lit(0)).alias("_longest")
+    )
+    per_cohort = joined.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("cnt_users"),
+        F.sum("_longest").alias("_total"),
+        F.percentile("_longest", F.lit(0.5)).alias("_median"),
+        F.count_if(F.col("_longest") >= 3).alias("users_streak_3"),
+        F.count_if(F.col("_longest") >= 7).alias("users_streak_7"),
+    )
+    return per_cohort.select(
+        "cohort",
+        "cnt_users",
+        mean2("_total", "cnt_users").alias("mean_longest_streak"),
+        F.col("_median").cast(REPORT_DECIMAL).alias("median_longest_streak"),
+        "users_streak_3",
+        pct("users_streak_3", "cnt_users").alias("share_streak_3"),
+        "users_streak_7",
+        pct("users_streak_7", "cnt_users").alias("share_streak_7"),
+    )

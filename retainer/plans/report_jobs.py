@@ -261,3 +261,10 @@ def first_week_activation(spark: SparkSession, root: str) -> DataFrame:
     return retention.first_week_activation(
         stages.cohorts(spark, root, t), t["coderun"], t["codesubmit"], t["teststart"]
     ).orderBy("cohort")
+
+
+def active_day_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: longest runs of consecutive active dates, over every log."""
+    t = Tables(spark, root)
+    rows = activity.log_rows(t.logs(LOGS), LOGS)
+    return retention.active_day_streaks(stages.cohorts(spark, root, t), rows).orderBy("cohort")

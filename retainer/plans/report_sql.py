@@ -495,6 +495,23 @@ FIRST_WEEK_ACTIVATION_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC) + ", x AS (SELEC
     for n in _ACTIVATION_STEPS
 ) + " FROM x GROUP BY cohort ORDER BY cohort\n"
 
+ACTIVE_DAY_STREAKS_SQL = _with(_AUDIENCE, _ALL_ROWS, _COHORT_ACTS, _UC) + f"""
+, ud AS (
+  SELECT DISTINCT user_id, CAST(ts AS DATE) AS d FROM all_rows
+  WHERE ts IS NOT NULL AND user_id IN (SELECT user_id FROM uc)
+),
+isl AS (SELECT user_id, d - CAST(row_number() OVER (PARTITION BY user_id ORDER BY d) AS INTEGER) AS grp FROM ud),
+lu AS (SELECT user_id, max(n) AS longest FROM (SELECT user_id, count(*) AS n FROM isl GROUP BY user_id, grp) GROUP BY user_id),
+x AS (SELECT uc.cohort, coalesce(lu.longest, 0) AS longest FROM uc LEFT JOIN lu ON lu.user_id = uc.user_id)
+SELECT cohort, CAST(count(*) AS BIGINT) AS cnt_users, {_ratio('sum(longest)', 'count(*)', 1)} AS mean_longest_streak,
+       CAST(quantile_cont(longest, 0.5) AS DECIMAL(10,2)) AS median_longest_streak,
+       CAST(count(*) FILTER (WHERE longest >= 3) AS BIGINT) AS users_streak_3,
+       {_ratio('count(*) FILTER (WHERE longest >= 3)', 'count(*)')} AS share_streak_3,
+       CAST(count(*) FILTER (WHERE longest >= 7) AS BIGINT) AS users_streak_7,
+       {_ratio('count(*) FILTER (WHERE longest >= 7)', 'count(*)')} AS share_streak_7
+FROM x GROUP BY cohort ORDER BY cohort
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -533,4 +550,5 @@ REFERENCE_SQL: dict[str, str] = {
     "first_submission_outcome_retention": FIRST_SUBMISSION_OUTCOME_RETENTION_SQL,
     "language_switching": LANGUAGE_SWITCHING_SQL,
     "first_week_activation": FIRST_WEEK_ACTIVATION_SQL,
+    "active_day_streaks": ACTIVE_DAY_STREAKS_SQL,
 }

@@ -1,4 +1,4 @@
-"""Language classes, abandonment, growth, purchases and activation on small hand-built frames.
+"""Language classes, abandonment, growth, purchases, activation and streaks on small hand-built frames.
 
 All ids and times are made up for the tests.
 """
@@ -267,3 +267,37 @@ def test_first_week_activation(spark):
     (row,) = retention.first_week_activation(cohorts, runs, submits, tests).collect()
     assert (row.cnt_users, row.ran_code, row.submitted, row.passed, row.took_test) == (4, 1, 2, 1, 1)
     assert str(row.share_submitted) == "50.00" and str(row.share_passed) == "25.00"
+
+
+def test_active_day_streaks(spark):
+    cohorts = spark.createDataFrame(
+        [(1, "2022-01", START, 40), (2, "2022-01", START, 3), (3, "2022-02", START, 0)], COHORT_SCHEMA
+    )
+
+    def at(day: str, time: str = "12:00:00") -> dt.datetime:
+        return dt.datetime.fromisoformat(f"{day} {time}")
+
+    rows = spark.createDataFrame(
+        [
+            # user 1: Jan 30, 31, Feb 1 (three dates across a month end, several rows a day), gap, Feb 3
+            (1, at("2022-01-30", "23:59:59.999999")),
+            (1, at("2022-01-31", "00:00:00")),
+            (1, at("2022-01-31", "18:00:00")),
+            (1, at("2022-02-01")),
+            (1, at("2022-02-03")),
+            # user 2: two separate single dates
+            (2, at("2022-01-10")),
+            (2, at("2022-01-12")),
+            # user 3: only a row without a time; user 9 is not a cohort user
+            (3, None),
+            (9, at("2022-01-01")),
+            (9, at("2022-01-02")),
+        ],
+        "user_id long, ts timestamp_ntz",
+    )
+    out = {r.cohort: r for r in retention.active_day_streaks(cohorts, rows).collect()}
+    jan, feb = out["2022-01"], out["2022-02"]
+    assert (jan.cnt_users, jan.users_streak_3, jan.users_streak_7) == (2, 1, 0)
+    assert str(jan.mean_longest_streak) == "2.00" and str(jan.median_longest_streak) == "2.00"
+    assert str(jan.share_streak_3) == "50.00"
+    assert (feb.cnt_users, str(feb.mean_longest_streak), feb.users_streak_3) == (1, "0.00", 0)
