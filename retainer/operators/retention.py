@@ -386,3 +386,24 @@ def active_day_streaks(cohorts: DataFrame, rows: DataFrame) -> DataFrame:
         "users_streak_7",
         pct("users_streak_7", "cnt_users").alias("share_streak_7"),
     )
+
+
+def first_week_dates(cohorts: DataFrame, day_spans: DataFrame, first_days: int = 7) -> DataFrame:
+    """``(user_id, cohort, max_day, first_week_dates)`` for every cohort user.
+
+    ``first_week_dates`` counts the calendar dates with a row before first
+    activity plus ``first_days`` days (at most ``first_days + 1`` dates, since
+    the window starts mid-date). ``day_spans`` are per-(user, date) rows with
+    the date's earliest time ``lo`` (``user_day_spans``), so the join carries
+    at most one row per user and date.
+    """
+    cut = plus_hours("first_activity", 24 * first_days)
+    per_user = (
+        day_spans.join(cohorts.select("user_id", "first_activity"), "user_id")
+        .where(F.col("lo") < cut)
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("first_week_dates"))
+    )
+    return cohorts.join(per_user, "user_id", "left").select(
+        "user_id", "cohort", "max_day", F.coalesce(F.col("first_week_dates"), F.lit(0)).alias("first_week_dates")
+    )

@@ -268,3 +268,11 @@ def active_day_streaks(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rows = activity.log_rows(t.logs(LOGS), LOGS)
     return retention.active_day_streaks(stages.cohorts(spark, root, t), rows).orderBy("cohort")
+
+
+def retention_by_first_week_days(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling retention of cohort users by how many dates they were active in their first week."""
+    t = Tables(spark, root)
+    spans = retention.user_day_spans(activity.log_rows(t.logs(COHORT_SOURCES), COHORT_SOURCES))
+    users = retention.first_week_dates(stages.cohorts(spark, root, t), spans)
+    return retention.rolling_retention(users, by=("first_week_dates",)).orderBy("first_week_dates")

@@ -512,6 +512,15 @@ SELECT cohort, CAST(count(*) AS BIGINT) AS cnt_users, {_ratio('sum(longest)', 'c
 FROM x GROUP BY cohort ORDER BY cohort
 """
 
+RETENTION_BY_FIRST_WEEK_DAYS_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC) + """
+, fw AS (
+  SELECT uc.user_id, count(DISTINCT CAST(acts.ts AS DATE)) AS n
+  FROM uc JOIN acts ON acts.user_id = uc.user_id
+  WHERE acts.ts < uc.first_activity + INTERVAL 7 DAY GROUP BY uc.user_id
+),
+x AS (SELECT uc.max_day, CAST(coalesce(fw.n, 0) AS BIGINT) AS first_week_dates FROM uc LEFT JOIN fw ON fw.user_id = uc.user_id)
+""" + _retention("first_week_dates", "x") + " ORDER BY first_week_dates"
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -551,4 +560,5 @@ REFERENCE_SQL: dict[str, str] = {
     "language_switching": LANGUAGE_SWITCHING_SQL,
     "first_week_activation": FIRST_WEEK_ACTIVATION_SQL,
     "active_day_streaks": ACTIVE_DAY_STREAKS_SQL,
+    "retention_by_first_week_days": RETENTION_BY_FIRST_WEEK_DAYS_SQL,
 }

@@ -1,4 +1,4 @@
-"""Language classes, abandonment, growth, purchases, activation and streaks on small hand-built frames.
+"""Per-user classes and cohort summaries of the added reports on small hand-built frames.
 
 All ids and times are made up for the tests.
 """
@@ -301,3 +301,22 @@ def test_active_day_streaks(spark):
     assert str(jan.mean_longest_streak) == "2.00" and str(jan.median_longest_streak) == "2.00"
     assert str(jan.share_streak_3) == "50.00"
     assert (feb.cnt_users, str(feb.mean_longest_streak), feb.users_streak_3) == (1, "0.00", 0)
+
+
+def test_first_week_dates(spark):
+    cohorts = spark.createDataFrame(
+        [(1, "2022-01", START, 40), (2, "2022-01", START, 10), (3, "2022-01", START, 0)], COHORT_SCHEMA
+    )
+    day = dt.timedelta(days=1)
+    rows = spark.createDataFrame(
+        # user 1: a row on each of the eight dates the week touches (noon to noon);
+        # user 2: three rows on the first date, one exactly at the cut-off (not counted);
+        # user 3 has no rows here
+        [(1, START + day * i) for i in range(7)]
+        + [(1, START + WEEK - TICK), (1, START + WEEK + dt.timedelta(hours=13))]
+        + [(2, START), (2, START + dt.timedelta(hours=1)), (2, START + dt.timedelta(hours=11)), (2, START + WEEK)],
+        "user_id long, ts timestamp_ntz",
+    )
+    users = retention.first_week_dates(cohorts, retention.user_day_spans(rows))
+    got = {r.user_id: r.first_week_dates for r in users.collect()}
+    assert got == {1: 8, 2: 1, 3: 0}
