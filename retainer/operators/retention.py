@@ -407,3 +407,32 @@ def first_week_dates(cohorts: DataFrame, day_spans: DataFrame, first_days: int =
     return cohorts.join(per_user, "user_id", "left").select(
         "user_id", "cohort", "max_day", F.coalesce(F.col("first_week_dates"), F.lit(0)).alias("first_week_dates")
     )
+
+
+def last_action_before_churn(cohorts: DataFrame, rows: DataFrame, end: Column, quiet_days: int = 30) -> DataFrame:
+    """Per log: churned cohort users whose last row was in it, their share and mean lifetime.
+
+    A user has churned when at least ``quiet_days`` complete days separate
+    their last activity from ``end`` (the end of the data). ``rows`` are
+    ``(user_id, ts, source)``; a user's last row is the latest by time, ties
+    broken by the greater source name, found with a map-side ``max`` over
+    ``(ts, source)`` per user. ``share_churned`` is of all churned users;
+    the window computing it runs over the per-log result.
+    """
+    last = (
+        rows.where(F.col("ts").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max(F.struct("ts", "source")).alias("_last"))
+    )
+    churned = cohorts.where(whole_days("last_activity", end) >= quiet_days).select("user_id", "max_day")
+    per_source = (
+        churned.join(last, "user_id")
+        .groupBy(F.col("_last.source").alias("last_source"))
+        .agg(F.count(F.lit(1)).alias("churned_users"), F.sum("max_day").alias("_total"))
+    )
+    return per_source.select(
+        "last_source",
+        "churned_users",
+        pct("churned_users", F.sum("churned_users").over(Window.partitionBy())).alias("share_churned"),
+        mean2("_total", "churned_users").alias("mean_lifetime_days"),
+    )

@@ -276,3 +276,11 @@ def retention_by_first_week_days(spark: SparkSession, root: str) -> DataFrame:
     spans = retention.user_day_spans(activity.log_rows(t.logs(COHORT_SOURCES), COHORT_SOURCES))
     users = retention.first_week_dates(stages.cohorts(spark, root, t), spans)
     return retention.rolling_retention(users, by=("first_week_dates",)).orderBy("first_week_dates")
+
+
+def last_action_before_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per log: cohort users silent for 30 days before the data ends, by the log of their last row."""
+    t = Tables(spark, root)
+    rows = activity.log_rows(t.logs(COHORT_SOURCES), COHORT_SOURCES)
+    end = rows.agg(F.max("ts")).scalar()
+    return retention.last_action_before_churn(stages.cohorts(spark, root, t), rows, end).orderBy("last_source")

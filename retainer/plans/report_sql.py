@@ -521,6 +521,30 @@ RETENTION_BY_FIRST_WEEK_DAYS_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC) + """
 x AS (SELECT uc.max_day, CAST(coalesce(fw.n, 0) AS BIGINT) AS first_week_dates FROM uc LEFT JOIN fw ON fw.user_id = uc.user_id)
 """ + _retention("first_week_dates", "x") + " ORDER BY first_week_dates"
 
+LAST_ACTION_BEFORE_CHURN_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC) + f"""
+, src AS (
+  SELECT user_id, entry_at AS ts, 'userentry' AS source FROM userentry
+  UNION ALL SELECT user_id, created_at, 'coderun' FROM coderun
+  UNION ALL SELECT user_id, created_at, 'codesubmit' FROM codesubmit
+  UNION ALL SELECT user_id, created_at, 'coin_transaction' FROM coin_transaction
+),
+e AS (SELECT max(ts) AS end_ts FROM src),
+lastrow AS (
+  SELECT user_id, source FROM (
+    SELECT user_id, source, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, source DESC) AS rn
+    FROM src WHERE ts IS NOT NULL
+  ) WHERE rn = 1
+),
+ch AS (
+  SELECT lastrow.source, uc.max_day FROM uc JOIN lastrow ON lastrow.user_id = uc.user_id CROSS JOIN e
+  WHERE {_days('uc.last_activity', 'e.end_ts')} >= 30
+),
+g AS (SELECT source, count(*) AS n, sum(max_day) AS total FROM ch GROUP BY source)
+SELECT source AS last_source, CAST(n AS BIGINT) AS churned_users, {_ratio('n', 'sum(n) OVER ()')} AS share_churned,
+       {_ratio('total', 'n', 1)} AS mean_lifetime_days
+FROM g ORDER BY last_source
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -561,4 +585,5 @@ REFERENCE_SQL: dict[str, str] = {
     "first_week_activation": FIRST_WEEK_ACTIVATION_SQL,
     "active_day_streaks": ACTIVE_DAY_STREAKS_SQL,
     "retention_by_first_week_days": RETENTION_BY_FIRST_WEEK_DAYS_SQL,
+    "last_action_before_churn": LAST_ACTION_BEFORE_CHURN_SQL,
 }

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retainer.operators import accounts, engagement, problems, retention
@@ -320,3 +321,37 @@ def test_first_week_dates(spark):
     users = retention.first_week_dates(cohorts, retention.user_day_spans(rows))
     got = {r.user_id: r.first_week_dates for r in users.collect()}
     assert got == {1: 8, 2: 1, 3: 0}
+
+
+def test_last_action_before_churn(spark):
+    end = dt.datetime(2022, 3, 31, 12, 0, 0)
+    day = dt.timedelta(days=1)
+    schema = "user_id long, cohort string, first_activity timestamp_ntz, last_activity timestamp_ntz, max_day long"
+    cohorts = spark.createDataFrame(
+        [
+            (1, "2022-01", START, end - day * 30, 58),
+            (2, "2022-01", START, end - day * 30 + TICK, 59),
+            (3, "2022-01", START, end - day * 40, 48),
+            (4, "2022-01", START, end - day * 50, 38),
+        ],
+        schema,
+    )
+    rows = spark.createDataFrame(
+        [
+            # user 1 is quiet for exactly 30 days; its last two rows share a time
+            (1, end - day * 30, "coderun"),
+            (1, end - day * 30, "userentry"),
+            (1, None, "codesubmit"),
+            # user 2 is quiet one microsecond short of 30 days: not churned
+            (2, end - day * 30 + TICK, "codesubmit"),
+            (3, end - day * 40, "coderun"),
+            (3, START, "userentry"),
+            (4, end - day * 50, "userentry"),
+        ],
+        "user_id long, ts timestamp_ntz, source string",
+    )
+    end_col = F.lit(end).cast("timestamp_ntz")
+    got = {r.last_source: r for r in retention.last_action_before_churn(cohorts, rows, end_col).collect()}
+    assert {k: v.churned_users for k, v in got.items()} == {"userentry": 2, "coderun": 1}
+    assert str(got["userentry"].share_churned) == "66.67" and str(got["coderun"].share_churned) == "33.33"
+    assert str(got["userentry"].mean_lifetime_days) == "48.00"
