@@ -267,3 +267,22 @@ def growth_accounting(logs: Mapping[str, DataFrame], audience: DataFrame) -> Dat
         )
     )
 
+
+def power_user_curve(logs: Mapping[str, DataFrame], audience: DataFrame) -> DataFrame:
+    """Per calendar month and number of active dates k: audience users active on exactly k dates that month.
+
+    ``share_users`` is the percent of the month's active users. Rows are
+    reduced to distinct (user, date) pairs map-side, then to one count per
+    (month, user), then to one row per (month, k); the window computing the
+    share runs over that small result.
+    """
+    user_days = restrict_to_audience(
+        rows_with_time(logs).select("user_id", F.col("ts").cast("date").alias("_date")).distinct(), audience
+    )
+    per_user = user_days.groupBy(month_label("_date").alias("month"), "user_id").agg(
+        F.count(F.lit(1)).alias("active_days")
+    )
+    curve = per_user.groupBy("month", "active_days").agg(F.count(F.lit(1)).alias("users"))
+    month_users = F.sum("users").over(Window.partitionBy("month"))
+    return curve.select("month", "active_days", "users", pct("users", month_users).alias("share_users"))
+

@@ -44,6 +44,12 @@ def growth_accounting(spark: SparkSession, root: str) -> DataFrame:
     return engagement.growth_accounting(t.logs(LOGS), stages.audience(spark, root, t)).orderBy("month")
 
 
+def power_user_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: how many audience users were active on exactly 1, 2, ... dates of it."""
+    t = Tables(spark, root)
+    return engagement.power_user_curve(t.logs(LOGS), stages.audience(spark, root, t)).orderBy("month", "active_days")
+
+
 def monthly_stickiness(spark: SparkSession, root: str) -> DataFrame:
     """Per month: monthly actives, user-days and how many of the month's days an average active user was active on."""
     t = Tables(spark, root)

@@ -545,9 +545,21 @@ SELECT source AS last_source, CAST(n AS BIGINT) AS churned_users, {_ratio('n', '
 FROM g ORDER BY last_source
 """
 
+POWER_USER_CURVE_SQL = _with(_AUDIENCE, _ALL_ROWS) + f"""
+, pu AS (
+  SELECT strftime(CAST(ts AS DATE), '%Y-%m') AS month, user_id, count(DISTINCT CAST(ts AS DATE)) AS active_days
+  FROM all_rows WHERE user_id IN (SELECT user_id FROM audience) GROUP BY 1, 2
+),
+c AS (SELECT month, active_days, count(*) AS n FROM pu GROUP BY 1, 2)
+SELECT month, CAST(active_days AS BIGINT) AS active_days, CAST(n AS BIGINT) AS users,
+       {_ratio('n', 'sum(n) OVER (PARTITION BY month)')} AS share_users
+FROM c ORDER BY month, active_days
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
+    "power_user_curve": POWER_USER_CURVE_SQL,
     "growth_accounting": GROWTH_ACCOUNTING_SQL,
     "hourly_activity_profile": HOURLY_ACTIVITY_PROFILE_SQL,
     "account_class_share": ACCOUNT_CLASS_SHARE_SQL,

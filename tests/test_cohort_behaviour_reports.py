@@ -355,3 +355,29 @@ def test_last_action_before_churn(spark):
     assert {k: v.churned_users for k, v in got.items()} == {"userentry": 2, "coderun": 1}
     assert str(got["userentry"].share_churned) == "66.67" and str(got["coderun"].share_churned) == "33.33"
     assert str(got["userentry"].mean_lifetime_days) == "48.00"
+
+
+def test_power_user_curve(spark):
+    schema = "id long, user_id long, ts timestamp_ntz"
+
+    def at(text: str) -> dt.datetime:
+        return dt.datetime.fromisoformat(text)
+
+    visits = spark.createDataFrame(
+        [
+            # user 1: two dates in January (one with two rows), one in February
+            (1, 1, at("2022-01-03 08:00:00")),
+            (2, 1, at("2022-01-03 22:00:00")),
+            (3, 1, at("2022-01-31 23:59:59.999999")),
+            (4, 1, at("2022-02-01 00:00:00")),
+            # user 2: one January date; user 9 is outside the audience
+            (5, 2, at("2022-01-10 00:00:00")),
+            (6, 9, at("2022-01-11 00:00:00")),
+        ],
+        schema,
+    ).withColumnRenamed("ts", "entry_at")
+    runs = spark.createDataFrame([(7, 2, at("2022-01-10 05:00:00"))], schema).withColumnRenamed("ts", "created_at")
+    audience = spark.createDataFrame([(1,), (2,)], "user_id long")
+    out = engagement.power_user_curve({"userentry": visits, "coderun": runs}, audience).collect()
+    got = {(r.month, r.active_days): (r.users, str(r.share_users)) for r in out}
+    assert got == {("2022-01", 1): (1, "50.00"), ("2022-01", 2): (1, "50.00"), ("2022-02", 1): (1, "100.00")}
