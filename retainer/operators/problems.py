@@ -261,3 +261,38 @@ def time_to_first_submission(cohorts: DataFrame, codesubmit: DataFrame) -> DataF
         pct("submitters", "cnt_users").alias("share_submitters"),
         F.col("_median").cast(REPORT_DECIMAL).alias("median_minutes_to_submit"),
     )
+
+
+def complexity_progression(cohorts: DataFrame, codesubmit: DataFrame, problem: DataFrame) -> DataFrame:
+    """Complexity of each cohort user's first passed problem against the highest complexity they passed.
+
+    One row per (first_complexity, top_complexity) with the users and their
+    share of all users with that first complexity. The first pass is the
+    earliest passed submission by time, then id. Passes on problems absent
+    from the catalogue are left out; users without a catalogue pass do not
+    appear. Passes are reduced to the earliest per (user, problem) map-side
+    before the catalogue join, so the join sees one row per solved pair.
+    """
+    solved = (
+        codesubmit.where(F.col("is_false") == 0)
+        .groupBy("user_id", "problem_id")
+        .agg(F.min(F.struct("created_at", "id")).alias("_first"))
+    )
+    levels = problem.groupBy(F.col("id").alias("problem_id")).agg(F.min("complexity").alias("complexity"))
+    per_user = (
+        solved.join(levels, "problem_id", "inner")
+        .groupBy("user_id")
+        .agg(
+            F.min(F.struct(F.col("_first.created_at"), F.col("_first.id"), F.col("complexity"))).alias("_earliest"),
+            F.max("complexity").alias("top_complexity"),
+        )
+        .select("user_id", F.col("_earliest.complexity").alias("first_complexity"), "top_complexity")
+    )
+    counts = (
+        per_user.join(cohorts.select("user_id"), "user_id")
+        .groupBy("first_complexity", "top_complexity")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    first_users = F.sum("users").over(Window.partitionBy("first_complexity"))
+    return counts.select("first_complexity", "top_complexity", "users", pct("users", first_users).alias("share_users"))
+

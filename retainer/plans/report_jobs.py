@@ -222,6 +222,14 @@ def pass_rate_by_complexity(spark: SparkSession, root: str) -> DataFrame:
     return problems.pass_rate_by_complexity(t["codesubmit"], t["problem"])
 
 
+def complexity_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort users by the complexity of their first passed problem and the highest one they passed."""
+    t = Tables(spark, root)
+    return problems.complexity_progression(stages.cohorts(spark, root, t), t["codesubmit"], t["problem"]).orderBy(
+        "first_complexity", "top_complexity"
+    )
+
+
 def time_to_first_submission(spark: SparkSession, root: str) -> DataFrame:
     """Per cohort: how many users ever submit, and the median minutes from first activity to first submission."""
     t = Tables(spark, root)

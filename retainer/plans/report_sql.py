@@ -556,6 +556,24 @@ SELECT month, CAST(active_days AS BIGINT) AS active_days, CAST(n AS BIGINT) AS u
 FROM c ORDER BY month, active_days
 """
 
+COMPLEXITY_PROGRESSION_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC) + f"""
+, lv AS (SELECT id, min(complexity) AS complexity FROM problem GROUP BY id),
+p AS (
+  SELECT s.user_id, s.created_at, s.id, lv.complexity FROM codesubmit s JOIN lv ON lv.id = s.problem_id
+  WHERE s.is_false = 0 AND s.user_id IN (SELECT user_id FROM uc)
+),
+f AS (
+  SELECT user_id, complexity AS first_complexity FROM (
+    SELECT user_id, complexity, row_number() OVER (PARTITION BY user_id ORDER BY created_at, id) AS rn FROM p
+  ) WHERE rn = 1
+),
+t AS (SELECT user_id, max(complexity) AS top_complexity FROM p GROUP BY user_id),
+c AS (SELECT first_complexity, top_complexity, count(*) AS n FROM f JOIN t USING (user_id) GROUP BY 1, 2)
+SELECT first_complexity, top_complexity, CAST(n AS BIGINT) AS users,
+       {_ratio('n', 'sum(n) OVER (PARTITION BY first_complexity)')} AS share_users
+FROM c ORDER BY first_complexity, top_complexity
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -589,6 +607,7 @@ REFERENCE_SQL: dict[str, str] = {
     "cohort_segment_retention": COHORT_SEGMENT_RETENTION_SQL,
     "pass_rate_by_complexity": PASS_RATE_BY_COMPLEXITY_SQL,
     "time_to_first_submission": TIME_TO_FIRST_SUBMISSION_SQL,
+    "complexity_progression": COMPLEXITY_PROGRESSION_SQL,
     "segment_transitions": SEGMENT_TRANSITIONS_SQL,
     "monthly_stickiness": MONTHLY_STICKINESS_SQL,
     "reactivation_after_gap": REACTIVATION_AFTER_GAP_SQL,

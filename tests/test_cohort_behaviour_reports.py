@@ -381,3 +381,32 @@ def test_power_user_curve(spark):
     out = engagement.power_user_curve({"userentry": visits, "coderun": runs}, audience).collect()
     got = {(r.month, r.active_days): (r.users, str(r.share_users)) for r in out}
     assert got == {("2022-01", 1): (1, "50.00"), ("2022-01", 2): (1, "50.00"), ("2022-02", 1): (1, "100.00")}
+
+
+def test_complexity_progression(spark):
+    cohorts = spark.createDataFrame(
+        [(1, "2022-01", START, 9), (2, "2022-01", START, 9), (3, "2022-01", START, 9), (4, "2022-01", START, 9)],
+        COHORT_SCHEMA,
+    )
+    catalogue = spark.createDataFrame([(10, 1), (20, 2), (30, 3)], "id long, complexity int")
+    subs = spark.createDataFrame(
+        [
+            # user 1: two passes at the same time, the lower id (level 2) is first; later a level 3 pass
+            (101, 1, 30, 0, START),
+            (100, 1, 20, 0, START),
+            (102, 1, 10, 0, START + WEEK),
+            (103, 1, 30, 0, START + WEEK),
+            # user 2: a failed level 3 attempt, a pass on a problem not in the catalogue, a level 1 pass
+            (104, 2, 30, 1, START),
+            (105, 2, 99, 0, START),
+            (106, 2, 10, 0, START + TICK),
+            # user 3: level 2 only; user 4 never passes; user 7 is not a cohort user
+            (107, 3, 20, 0, START),
+            (108, 4, 10, 1, START),
+            (109, 7, 10, 0, START),
+        ],
+        "id long, user_id long, problem_id long, is_false smallint, created_at timestamp_ntz",
+    )
+    out = problems.complexity_progression(cohorts, subs, catalogue).collect()
+    got = {(r.first_complexity, r.top_complexity): (r.users, str(r.share_users)) for r in out}
+    assert got == {(2, 3): (1, "50.00"), (2, 2): (1, "50.00"), (1, 1): (1, "100.00")}
