@@ -436,3 +436,25 @@ def last_action_before_churn(cohorts: DataFrame, rows: DataFrame, end: Column, q
         pct("churned_users", F.sum("churned_users").over(Window.partitionBy())).alias("share_churned"),
         mean2("_total", "churned_users").alias("mean_lifetime_days"),
     )
+
+
+def signup_lag_classes(cohorts: DataFrame, users: DataFrame) -> DataFrame:
+    """``(user_id, cohort, max_day, signup_lag)`` for every cohort user.
+
+    ``signup_lag`` buckets the complete days from the account's
+    ``date_joined`` to its first activity: ``same day`` (under 24 hours),
+    ``1 to 6 days``, ``7 to 29 days``, ``30 days or more``; ``before sign-up``
+    when the first activity precedes ``date_joined``, ``unknown`` without one.
+    Both inputs are per-user tables, so this is one key join.
+    """
+    joined = users.groupBy(F.col("id").alias("user_id")).agg(F.min("date_joined").alias("_joined"))
+    lag = whole_days("_joined", "first_activity")
+    label = (
+        F.when(F.col("_joined").isNull(), "unknown")
+        .when(F.col("first_activity") < F.col("_joined"), "before sign-up")
+        .when(lag < 1, "same day")
+        .when(lag < 7, "1 to 6 days")
+        .when(lag < 30, "7 to 29 days")
+        .otherwise("30 days or more")
+    )
+    return cohorts.join(joined, "user_id", "left").select("user_id", "cohort", "max_day", label.alias("signup_lag"))

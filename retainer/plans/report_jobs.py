@@ -298,3 +298,10 @@ def last_action_before_churn(spark: SparkSession, root: str) -> DataFrame:
     rows = activity.log_rows(t.logs(COHORT_SOURCES), COHORT_SOURCES)
     end = rows.agg(F.max("ts")).scalar()
     return retention.last_action_before_churn(stages.cohorts(spark, root, t), rows, end).orderBy("last_source")
+
+
+def retention_by_signup_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling retention of cohort users by how long after signing up they first became active."""
+    t = Tables(spark, root)
+    users = retention.signup_lag_classes(stages.cohorts(spark, root, t), t["users"])
+    return retention.rolling_retention(users, by=("signup_lag",)).orderBy("signup_lag")

@@ -574,6 +574,20 @@ SELECT first_complexity, top_complexity, CAST(n AS BIGINT) AS users,
 FROM c ORDER BY first_complexity, top_complexity
 """
 
+RETENTION_BY_SIGNUP_LAG_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC) + f"""
+, j AS (SELECT id, min(date_joined) AS joined FROM users GROUP BY id),
+x AS (
+  SELECT uc.max_day,
+    CASE WHEN j.joined IS NULL THEN 'unknown'
+         WHEN uc.first_activity < j.joined THEN 'before sign-up'
+         WHEN {_days('j.joined', 'uc.first_activity')} < 1 THEN 'same day'
+         WHEN {_days('j.joined', 'uc.first_activity')} < 7 THEN '1 to 6 days'
+         WHEN {_days('j.joined', 'uc.first_activity')} < 30 THEN '7 to 29 days'
+         ELSE '30 days or more' END AS signup_lag
+  FROM uc LEFT JOIN j ON j.id = uc.user_id
+)
+""" + _retention("signup_lag", "x") + " ORDER BY signup_lag"
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -617,4 +631,5 @@ REFERENCE_SQL: dict[str, str] = {
     "active_day_streaks": ACTIVE_DAY_STREAKS_SQL,
     "retention_by_first_week_days": RETENTION_BY_FIRST_WEEK_DAYS_SQL,
     "last_action_before_churn": LAST_ACTION_BEFORE_CHURN_SQL,
+    "retention_by_signup_lag": RETENTION_BY_SIGNUP_LAG_SQL,
 }

@@ -410,3 +410,30 @@ def test_complexity_progression(spark):
     out = problems.complexity_progression(cohorts, subs, catalogue).collect()
     got = {(r.first_complexity, r.top_complexity): (r.users, str(r.share_users)) for r in out}
     assert got == {(2, 3): (1, "50.00"), (2, 2): (1, "50.00"), (1, 1): (1, "100.00")}
+
+
+def test_signup_lag_classes(spark):
+    day = dt.timedelta(days=1)
+    cohorts = spark.createDataFrame(
+        [(u, "2022-01", START, 5) for u in (1, 2, 3, 4, 5, 6)], COHORT_SCHEMA
+    )
+    users = spark.createDataFrame(
+        [
+            (1, START - day + TICK),  # just under 24 hours before: same day
+            (2, START - day),  # exactly one day: 1 to 6 days
+            (3, START - day * 7),  # 7 to 29 days
+            (4, START - day * 30),  # 30 days or more
+            (5, START + TICK),  # joined after the first activity
+            (6, None),
+        ],
+        "id long, date_joined timestamp_ntz",
+    )
+    got = {r.user_id: r.signup_lag for r in retention.signup_lag_classes(cohorts, users).collect()}
+    assert got == {
+        1: "same day",
+        2: "1 to 6 days",
+        3: "7 to 29 days",
+        4: "30 days or more",
+        5: "before sign-up",
+        6: "unknown",
+    }
