@@ -83,3 +83,26 @@ def session_stats(cohorts: DataFrame, user_sessions: DataFrame) -> DataFrame:
         mean2(F.coalesce(F.col("sessions"), F.lit(0)), "_users").alias("avg_sessions_per_user"),
         ratio_half_up("_micros", F.col("sessions") * 60_000_000, 1).alias("avg_session_minutes"),
     )
+
+
+def first_session_lengths(cohorts: DataFrame, user_sessions: DataFrame) -> DataFrame:
+    """``(user_id, cohort, max_day, first_session)`` for every cohort user with a session.
+
+    ``first_session`` buckets the whole minutes from the start to the end of
+    the user's earliest session: ``under 5 minutes`` (a single-event session
+    is 0), ``5 to 29 minutes``, ``30 to 59 minutes``, ``60 minutes or more``.
+    The earliest session is a struct ``min`` per user over session rows,
+    already one row per session, before the join with the cohort table.
+    """
+    first = user_sessions.groupBy("user_id").agg(F.min(F.struct("session_start", "session_end")).alias("_first"))
+    minutes = F.floor(elapsed_micros("_first.session_start", "_first.session_end") / F.lit(60_000_000))
+    label = (
+        F.when(minutes < 5, "under 5 minutes")
+        .when(minutes < 30, "5 to 29 minutes")
+        .when(minutes < 60, "30 to 59 minutes")
+        .otherwise("60 minutes or more")
+    )
+    return cohorts.select("user_id", "cohort", "max_day").join(first, "user_id").select(
+        "user_id", "cohort", "max_day", label.alias("first_session")
+    )
+

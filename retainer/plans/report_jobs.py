@@ -305,3 +305,11 @@ def retention_by_signup_lag(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     users = retention.signup_lag_classes(stages.cohorts(spark, root, t), t["users"])
     return retention.rolling_retention(users, by=("signup_lag",)).orderBy("signup_lag")
+
+
+def first_session_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling retention of cohort users by the length of their first session (30-minute gap rule)."""
+    t = Tables(spark, root)
+    user_sessions = sessions.sessions(sessions.session_rows(t.logs(LOGS)))
+    users = sessions.first_session_lengths(stages.cohorts(spark, root, t), user_sessions)
+    return retention.rolling_retention(users, by=("first_session",)).orderBy("first_session")

@@ -588,6 +588,20 @@ x AS (
 )
 """ + _retention("signup_lag", "x") + " ORDER BY signup_lag"
 
+FIRST_SESSION_RETENTION_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC, _ALL_ROWS, _SESSIONS) + """
+, fs AS (
+  SELECT user_id, (epoch_us(session_end) - epoch_us(session_start)) // 60000000 AS minutes FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY session_start, session_end) AS rn FROM user_sessions
+  ) WHERE rn = 1
+),
+x AS (
+  SELECT uc.max_day,
+    CASE WHEN fs.minutes < 5 THEN 'under 5 minutes' WHEN fs.minutes < 30 THEN '5 to 29 minutes'
+         WHEN fs.minutes < 60 THEN '30 to 59 minutes' ELSE '60 minutes or more' END AS first_session
+  FROM uc JOIN fs ON fs.user_id = uc.user_id
+)
+""" + _retention("first_session", "x") + " ORDER BY first_session"
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "monthly_active_users": MONTHLY_ACTIVE_USERS_SQL,
@@ -632,4 +646,5 @@ REFERENCE_SQL: dict[str, str] = {
     "retention_by_first_week_days": RETENTION_BY_FIRST_WEEK_DAYS_SQL,
     "last_action_before_churn": LAST_ACTION_BEFORE_CHURN_SQL,
     "retention_by_signup_lag": RETENTION_BY_SIGNUP_LAG_SQL,
+    "first_session_retention": FIRST_SESSION_RETENTION_SQL,
 }

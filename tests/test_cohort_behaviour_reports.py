@@ -11,7 +11,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retainer.operators import accounts, engagement, problems, retention
+from retainer.operators import accounts, engagement, problems, retention, sessions
 
 COHORT_SCHEMA = T.StructType(
     [
@@ -437,3 +437,25 @@ def test_signup_lag_classes(spark):
         5: "before sign-up",
         6: "unknown",
     }
+
+
+def test_first_session_lengths(spark):
+    minute = dt.timedelta(minutes=1)
+    cohorts = spark.createDataFrame(
+        [(u, "2022-01", START, 5) for u in (1, 2, 3, 4, 5)], COHORT_SCHEMA
+    )
+    user_sessions = spark.createDataFrame(
+        [
+            # user 1: the earlier session (just under 5 minutes) counts, not the later long one
+            (1, START + WEEK, START + WEEK + minute * 90),
+            (1, START, START + minute * 5 - TICK),
+            (2, START, START + minute * 5),
+            (3, START, START),
+            (4, START, START + minute * 60),
+            # user 5 has no session; user 8 is not a cohort user
+            (8, START, START + minute * 40),
+        ],
+        "user_id long, session_start timestamp_ntz, session_end timestamp_ntz",
+    )
+    got = {r.user_id: r.first_session for r in sessions.first_session_lengths(cohorts, user_sessions).collect()}
+    assert got == {1: "under 5 minutes", 2: "5 to 29 minutes", 3: "under 5 minutes", 4: "60 minutes or more"}
