@@ -184,12 +184,30 @@ def test_behaviour_clusters_recover_planted_groups(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [retention_jobs.cohort_rolling_retention, retention_jobs.top_first_day_problems, report_jobs.user_sessions]
+    "job",
+    [
+        retention_jobs.cohort_rolling_retention,
+        retention_jobs.top_first_day_problems,
+        report_jobs.user_sessions,
+        report_jobs.problem_abandonment,
+        report_jobs.language_switching,
+        report_jobs.growth_accounting,
+        report_jobs.power_user_curve,
+        report_jobs.purchase_conversion,
+        report_jobs.first_week_activation,
+        report_jobs.active_day_streaks,
+        report_jobs.retention_by_first_week_days,
+        report_jobs.last_action_before_churn,
+        report_jobs.complexity_progression,
+        report_jobs.retention_by_signup_lag,
+        report_jobs.first_session_retention,
+    ],
 )
 def test_plans_have_no_cartesian_product_or_python_rows(spark, sf001, job):
     df = job(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert operator not in plan
 
 
 def test_scans_are_pruned(spark, sf001):
