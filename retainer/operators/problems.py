@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainer.functions.expressions import REPORT_DECIMAL, elapsed_micros, month_label, pct
@@ -152,37 +152,77 @@ SECONDS_FORM = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*s$"
 CLOCK_FORM = r"^([0-9]+):([0-5][0-9]):([0-5][0-9](\.[0-9]*)?)$"
 
 
-def parse_time_spent(codesubmit: DataFrame) -> DataFrame:
-    """Per distinct submission id: run time in whole milliseconds (half up) and a status.
+def _readable(text: Column) -> Column:
+    return text.rlike(SECONDS_FORM) | text.rlike(CLOCK_FORM)
+
+
+def _trimmed_time_spent() -> Column:
+    return F.regexp_replace(F.col("time_spent"), r"^\s+|\s+$", "")
+
+
+def time_spent_millis() -> Column:
+    """``time_spent`` text as whole milliseconds (half up); null when missing or unreadable.
 
-    Status is ``ok``, ``missing`` (null text) or ``unreadable``. Arithmetic is
-    decimal, so ``0.0005 s`` rounds to 1 ms exactly.
+    Arithmetic is decimal, so ``0.0005 s`` rounds to 1 ms exactly.
     """
-    text = F.regexp_replace(F.col("time_spent"), r"^\s+|\s+$", "")
-    secs = F.regexp_extract(text, SECONDS_FORM, 1)
-    seconds_ms = secs.cast("decimal(38,9)") * 1000
+    text = _trimmed_time_spent()
+    seconds_ms = F.regexp_extract(text, SECONDS_FORM, 1).cast("decimal(38,9)") * 1000
     clock_ms = (
         F.regexp_extract(text, CLOCK_FORM, 1).cast("decimal(38,9)") * 3_600_000
         + F.regexp_extract(text, CLOCK_FORM, 2).cast("decimal(38,9)") * 60_000
         + F.regexp_extract(text, CLOCK_FORM, 3).cast("decimal(38,9)") * 1000
     )
-    ms = (
-        F.when(text.rlike(SECONDS_FORM), seconds_ms)
-        .when(text.rlike(CLOCK_FORM), clock_ms)
-    )
+    ms = F.when(text.rlike(SECONDS_FORM), seconds_ms).when(text.rlike(CLOCK_FORM), clock_ms)
+    return F.round(ms, 0).cast("long")
+
+
+def parse_time_spent(codesubmit: DataFrame) -> DataFrame:
+    """Per distinct submission id: run time in whole milliseconds (half up) and a status.
+
+    Status is ``ok``, ``missing`` (null text) or ``unreadable``.
+    """
     status = (
         F.when(F.col("time_spent").isNull(), "missing")
-        .when(text.rlike(SECONDS_FORM) | text.rlike(CLOCK_FORM), "ok")
+        .when(_readable(_trimmed_time_spent()), "ok")
         .otherwise("unreadable")
     )
     return codesubmit.select(
         "id",
         "time_spent",
-        F.round(ms, 0).cast("long").alias("time_spent_ms"),
+        time_spent_millis().alias("time_spent_ms"),
         status.alias("status"),
     ).distinct()
 
 
+def runtime_by_language(codesubmit: DataFrame, language: DataFrame) -> DataFrame:
+    """Per language of submissions: submissions, readable run times, exact median and 90th percentile in ms.
+
+    Submissions are distinct ids; ``timed`` counts those whose ``time_spent``
+    parses (``time_spent_millis``). Percentiles are exact, interpolated
+    between ranks; an exact percentile keeps one count per distinct
+    millisecond value and merges partial results, so a popular language costs
+    memory by distinct run times, not by rows. The language name is the
+    catalogue's (smallest name per id); submissions without a recorded
+    language form one group with a null id.
+    """
+    subs = codesubmit.select("id", "language_id", time_spent_millis().alias("_ms")).distinct()
+    per_language = subs.groupBy("language_id").agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.count("_ms").alias("timed"),
+        F.percentile("_ms", F.lit(0.5)).alias("_median"),
+        F.percentile("_ms", F.lit(0.9)).alias("_p90"),
+    )
+    names = language.groupBy(F.col("id").alias("language_id")).agg(F.min("name").alias("language"))
+    return per_language.join(names, "language_id", "left").select(
+        "language_id",
+        "language",
+        "submissions",
+        "timed",
+        F.col("_median").cast(REPORT_DECIMAL).alias("median_ms"),
+        F.col("_p90").cast(REPORT_DECIMAL).alias("p90_ms"),
+    )
+
+
 def language_usage_monthly(coderun: DataFrame, codesubmit: DataFrame, language: DataFrame) -> DataFrame:
     """Per month and recorded language (null included): runs, submissions and distinct users."""
     events = (

@@ -129,6 +129,12 @@ def parse_time_spent(spark: SparkSession, root: str) -> DataFrame:
     return stored.select("id", "time_spent_ms", "status")
 
 
+def runtime_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Per programming language: submissions, readable run times and their exact median and 90th percentile."""
+    t = Tables(spark, root)
+    return problems.runtime_by_language(t["codesubmit"], t["prog_language"]).orderBy("language_id")
+
+
 def language_usage_monthly(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return problems.language_usage_monthly(t["coderun"], t["codesubmit"], t["prog_language"])

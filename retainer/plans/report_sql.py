@@ -160,6 +160,25 @@ SELECT id,
 FROM t
 """
 
+RUNTIME_BY_LANGUAGE_SQL = f"""
+WITH t AS (SELECT DISTINCT id, language_id, time_spent FROM codesubmit),
+p AS (
+  SELECT language_id, regexp_replace(time_spent, '^\\s+|\\s+$', '', 'g') AS x FROM t
+),
+m AS (
+  SELECT language_id, CAST(round(CASE
+    WHEN regexp_matches(x, {_SECONDS}) THEN CAST(regexp_extract(x, {_SECONDS}, 1) AS DECIMAL(38,9)) * 1000
+    WHEN regexp_matches(x, {_CLOCK}) THEN CAST(regexp_extract(x, {_CLOCK}, 1) AS DECIMAL(38,9)) * 3600000
+        + CAST(regexp_extract(x, {_CLOCK}, 2) AS DECIMAL(38,9)) * 60000
+        + CAST(regexp_extract(x, {_CLOCK}, 3) AS DECIMAL(38,9)) * 1000
+  END, 0) AS BIGINT) AS ms FROM p
+),
+names AS (SELECT id, min(name) AS name FROM prog_language GROUP BY id)
+SELECT m.language_id, names.name AS language, CAST(count(*) AS BIGINT) AS submissions, CAST(count(ms) AS BIGINT) AS timed,
+       CAST(quantile_cont(ms, 0.5) AS DECIMAL(10,2)) AS median_ms, CAST(quantile_cont(ms, 0.9) AS DECIMAL(10,2)) AS p90_ms
+FROM m LEFT JOIN names ON names.id = m.language_id GROUP BY m.language_id, names.name ORDER BY m.language_id
+"""
+
 LANGUAGE_USAGE_MONTHLY_SQL = """
 WITH e AS (
   SELECT DISTINCT strftime(created_at, '%Y-%m') AS month, language_id, user_id, 'run' AS k, id FROM coderun
@@ -620,6 +639,7 @@ REFERENCE_SQL: dict[str, str] = {
     "first_pass_latency": FIRST_PASS_LATENCY_SQL,
     "submission_code_stats": SUBMISSION_CODE_STATS_SQL,
     "parse_time_spent": PARSE_TIME_SPENT_SQL,
+    "runtime_by_language": RUNTIME_BY_LANGUAGE_SQL,
     "language_usage_monthly": LANGUAGE_USAGE_MONTHLY_SQL,
     "monthly_top_problems": MONTHLY_TOP_PROBLEMS_SQL,
     "coin_balance": COIN_BALANCE_SQL,

@@ -459,3 +459,27 @@ def test_first_session_lengths(spark):
     )
     got = {r.user_id: r.first_session for r in sessions.first_session_lengths(cohorts, user_sessions).collect()}
     assert got == {1: "under 5 minutes", 2: "5 to 29 minutes", 3: "under 5 minutes", 4: "60 minutes or more"}
+
+
+def test_runtime_by_language(spark):
+    subs = spark.createDataFrame(
+        [
+            (1, 1, "0.100 s"),
+            (1, 1, "0.100 s"),  # the same submission delivered twice
+            (2, 1, " 00:00:00.300 "),
+            (3, 1, "0.0005s"),  # rounds half up to 1 ms
+            (4, 1, "fast"),
+            (5, 1, None),
+            (6, 2, "00:00:02"),
+            (7, None, "1 s"),
+        ],
+        "id long, language_id long, time_spent string",
+    )
+    language = spark.createDataFrame([(1, "Python"), (2, "Go")], "id long, name string")
+    got = {r.language_id: r for r in problems.runtime_by_language(subs, language).collect()}
+    py = got[1]
+    assert (py.language, py.submissions, py.timed) == ("Python", 5, 3)
+    # times 1, 100 and 300 ms: median 100, 90th percentile 100 + 0.8 * 200
+    assert str(py.median_ms) == "100.00" and str(py.p90_ms) == "260.00"
+    assert (got[2].timed, str(got[2].median_ms)) == (1, "2000.00")
+    assert got[None].language is None and str(got[None].median_ms) == "1000.00"
