@@ -109,29 +109,45 @@ def user_day_spans(rows: DataFrame) -> DataFrame:
     )
 
 
-def day_n_return(
-    cohorts: DataFrame, day_spans: DataFrame, horizons: Iterable[int] = (1, 3, 7, 14, 30, 60)
+def period_n_return(
+    cohorts: DataFrame, day_spans: DataFrame, periods: Iterable[int], period_days: int, label: str
 ) -> DataFrame:
-    """Classic day-N retention: percent of a cohort with any activity exactly on day N.
+    """Percent of each cohort with any activity in period N, each period ``period_days`` days long.
 
-    A row at time t falls on day ``floor((t - first_activity) / 24h)``.
+    A row at time t falls on day ``floor((t - first_activity) / 24h)`` and in
+    period ``floor(day / period_days)``. A calendar date's rows fall on at most
+    two consecutive days, those of its earliest and latest row (``lo`` and
+    ``hi`` of ``user_day_spans``), so the spans decide every period exactly.
+    Columns are ``label.format(n)`` per period.
     """
-    horizons = list(horizons)
+    periods = list(periods)
     joined = day_spans.join(cohorts.select("user_id", "cohort", "first_activity"), "user_id", "inner")
-    d_lo = whole_days("first_activity", "lo")
-    d_hi = whole_days("first_activity", "hi")
+    p_lo = F.floor(whole_days("first_activity", "lo") / period_days)
+    p_hi = F.floor(whole_days("first_activity", "hi") / period_days)
     per_user = joined.groupBy("cohort", "user_id").agg(
-        *[F.bool_or((d_lo == n) | (d_hi == n)).alias(f"_on{n}") for n in horizons]
+        *[F.bool_or((p_lo == n) | (p_hi == n)).alias(f"_on{n}") for n in periods]
     )
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cnt_users"))
-    returned = per_user.groupBy("cohort").agg(*[F.count_if(f"_on{n}").alias(f"_n{n}") for n in horizons])
+    returned = per_user.groupBy("cohort").agg(*[F.count_if(f"_on{n}").alias(f"_n{n}") for n in periods])
     return sizes.join(returned, "cohort", "left").select(
         "cohort",
         "cnt_users",
-        *[pct(F.coalesce(F.col(f"_n{n}"), F.lit(0)), "cnt_users").alias(f"d{n}_return") for n in horizons],
+        *[pct(F.coalesce(F.col(f"_n{n}"), F.lit(0)), "cnt_users").alias(label.format(n)) for n in periods],
     )
 
 
+def day_n_return(
+    cohorts: DataFrame, day_spans: DataFrame, horizons: Iterable[int] = (1, 3, 7, 14, 30, 60)
+) -> DataFrame:
+    """Classic day-N retention: percent of a cohort with any activity exactly on day N."""
+    return period_n_return(cohorts, day_spans, horizons, 1, "d{}_return")
+
+
+def week_n_return(cohorts: DataFrame, day_spans: DataFrame, weeks: Iterable[int] = range(1, 9)) -> DataFrame:
+    """Week-N retention: percent of a cohort with any activity on days 7N to 7N + 6."""
+    return period_n_return(cohorts, day_spans, weeks, 7, "w{}_return")
+
+
 def cohort_activity_matrix(cohorts: DataFrame, rows: DataFrame) -> DataFrame:
     """Users of each cohort active in each later calendar month (offset 0 = cohort month)."""
     user_months = rows.select("user_id", month_index("ts").alias("_m")).distinct()

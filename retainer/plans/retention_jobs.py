@@ -145,6 +145,13 @@ def day_n_return_retention(spark: SparkSession, root: str) -> DataFrame:
     return retention.day_n_return(stages.cohorts(spark, root, t), spans).orderBy("cohort")
 
 
+def week_n_return_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: percent of users active in each of weeks 1 to 8 after their first activity."""
+    t = Tables(spark, root)
+    spans = retention.user_day_spans(activity.log_rows(t.logs(COHORT_SOURCES), COHORT_SOURCES))
+    return retention.week_n_return(stages.cohorts(spark, root, t), spans).orderBy("cohort")
+
+
 def cohort_activity_matrix(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rows = activity.log_rows(t.logs(COHORT_SOURCES), COHORT_SOURCES)

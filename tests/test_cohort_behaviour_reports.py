@@ -483,3 +483,29 @@ def test_runtime_by_language(spark):
     assert str(py.median_ms) == "100.00" and str(py.p90_ms) == "260.00"
     assert (got[2].timed, str(got[2].median_ms)) == (1, "2000.00")
     assert got[None].language is None and str(got[None].median_ms) == "1000.00"
+
+
+def test_week_n_return(spark):
+    day = dt.timedelta(days=1)
+    cohorts = spark.createDataFrame(
+        [(1, "2022-01", START, 30), (2, "2022-01", START, 30), (3, "2022-01", START, 0)], COHORT_SCHEMA
+    )
+    rows = spark.createDataFrame(
+        [
+            (1, START),
+            # user 1: one calendar date whose morning is day 6 (week 0) and evening day 7 (week 1)
+            (1, START + day * 7 - dt.timedelta(hours=2)),
+            (1, START + day * 7 + dt.timedelta(hours=2)),
+            # user 2: only in week 2 (day 20) and week 8 (day 56)
+            (2, START),
+            (2, START + day * 20),
+            (2, START + day * 56),
+            (3, START),
+        ],
+        "user_id long, ts timestamp_ntz",
+    )
+    (row,) = retention.week_n_return(cohorts, retention.user_day_spans(rows)).collect()
+    assert row.cnt_users == 3
+    assert [str(row[f"w{n}_return"]) for n in range(1, 9)] == [
+        "33.33", "33.33", "0.00", "0.00", "0.00", "0.00", "0.00", "33.33"
+    ]
