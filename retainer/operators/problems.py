@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainer.functions.expressions import REPORT_DECIMAL, elapsed_micros, month_label, pct
+from retainer.functions.expressions import REPORT_DECIMAL, elapsed_micros, mean2, month_label, pct
 from retainer.operators.activity import restrict_to_audience
 
 _BLANK = r"^\s*$"
@@ -114,6 +114,36 @@ def first_pass_latency(coderun: DataFrame, codesubmit: DataFrame) -> DataFrame:
     )
 
 
+def problem_time_to_solve(latency: DataFrame, problem: DataFrame) -> DataFrame:
+    """Per problem: users who passed it, how long they took from first run, and failures on the way.
+
+    ``latency`` is ``first_pass_latency`` (one row per passed (user, problem)).
+    ``timed`` counts pairs whose first run is at or before the first pass; the
+    exact median and 90th percentile of whole minutes from first run to first
+    pass are over those. ``mean_failed_before`` is the mean number of failed
+    submissions before the first pass, over all solvers. Work is over pairs,
+    already one row each, aggregated per problem with partial combining.
+    """
+    minutes = F.floor(elapsed_micros("first_run_at", "first_pass_at") / F.lit(60_000_000))
+    timed_minutes = F.when(F.col("first_run_at") <= F.col("first_pass_at"), minutes)
+    per_problem = latency.groupBy("problem_id").agg(
+        F.count(F.lit(1)).alias("solvers"),
+        F.count(timed_minutes).alias("timed"),
+        F.percentile(timed_minutes, F.lit(0.5)).alias("_median"),
+        F.percentile(timed_minutes, F.lit(0.9)).alias("_p90"),
+        F.sum("failed_before").alias("_failed"),
+    )
+    return per_problem.join(_names(problem), "problem_id", "left").select(
+        "problem_id",
+        "name",
+        "solvers",
+        "timed",
+        F.col("_median").cast(REPORT_DECIMAL).alias("median_minutes"),
+        F.col("_p90").cast(REPORT_DECIMAL).alias("p90_minutes"),
+        mean2("_failed", "solvers").alias("mean_failed_before"),
+    )
+
+
 def submission_code_stats(codesubmit: DataFrame) -> DataFrame:
     """Per problem: submissions, blank ones, distinct code texts (exact) and longest code in characters."""
     subs = (

@@ -116,6 +116,13 @@ def first_pass_latency(spark: SparkSession, root: str) -> DataFrame:
     return problems.first_pass_latency(t["coderun"], t["codesubmit"])
 
 
+def problem_time_to_solve(spark: SparkSession, root: str) -> DataFrame:
+    """Per problem: solvers, median and 90th-percentile minutes from first run to first pass, failures before it."""
+    t = Tables(spark, root)
+    latency = problems.first_pass_latency(t["coderun"], t["codesubmit"])
+    return problems.problem_time_to_solve(latency, t["problem"])
+
+
 def submission_code_stats(spark: SparkSession, root: str) -> DataFrame:
     return problems.submission_code_stats(Tables(spark, root)["codesubmit"])
 

@@ -135,6 +135,21 @@ SELECT p.user_id, p.problem_id,
 FROM p
 """
 
+PROBLEM_TIME_TO_SOLVE_SQL = f"""
+WITH lat AS ({FIRST_PASS_LATENCY_SQL}),
+m AS (
+  SELECT problem_id, failed_before,
+         CASE WHEN first_run_at <= first_pass_at THEN (epoch_us(first_pass_at) - epoch_us(first_run_at)) // 60000000 END AS minutes
+  FROM lat
+),
+names AS (SELECT id, min(name) AS name FROM problem GROUP BY id)
+SELECT m.problem_id, names.name, CAST(count(*) AS BIGINT) AS solvers, CAST(count(minutes) AS BIGINT) AS timed,
+       CAST(quantile_cont(minutes, 0.5) AS DECIMAL(10,2)) AS median_minutes,
+       CAST(quantile_cont(minutes, 0.9) AS DECIMAL(10,2)) AS p90_minutes,
+       {_ratio('sum(failed_before)', 'count(*)', 1)} AS mean_failed_before
+FROM m LEFT JOIN names ON names.id = m.problem_id GROUP BY m.problem_id, names.name
+"""
+
 SUBMISSION_CODE_STATS_SQL = f"""
 SELECT problem_id, CAST(count(DISTINCT id) AS BIGINT) AS submissions,
        CAST(count(DISTINCT id) FILTER (WHERE regexp_matches(code, {_BLANK})) AS BIGINT) AS blank,
@@ -637,6 +652,7 @@ REFERENCE_SQL: dict[str, str] = {
     "problem_abandonment": PROBLEM_ABANDONMENT_SQL,
     "problem_pass_rate": PROBLEM_PASS_RATE_SQL,
     "first_pass_latency": FIRST_PASS_LATENCY_SQL,
+    "problem_time_to_solve": PROBLEM_TIME_TO_SOLVE_SQL,
     "submission_code_stats": SUBMISSION_CODE_STATS_SQL,
     "parse_time_spent": PARSE_TIME_SPENT_SQL,
     "runtime_by_language": RUNTIME_BY_LANGUAGE_SQL,

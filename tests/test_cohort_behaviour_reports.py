@@ -509,3 +509,28 @@ def test_week_n_return(spark):
     assert [str(row[f"w{n}_return"]) for n in range(1, 9)] == [
         "33.33", "33.33", "0.00", "0.00", "0.00", "0.00", "0.00", "33.33"
     ]
+
+
+def test_problem_time_to_solve(spark):
+    minute = dt.timedelta(minutes=1)
+    latency = spark.createDataFrame(
+        [
+            # problem 1: runs 10 and 30 minutes (and a second short of 31) before passing
+            (1, 1, START, START + minute * 10, 2),
+            (2, 1, START, START + minute * 31 - TICK, 0),
+            (3, 1, START, START + minute * 30, 1),
+            # a first run after the pass and a pair never run are solvers but not timed
+            (4, 1, START + minute, START, 0),
+            (5, 1, None, START, 1),
+            (6, 2, START, START, 0),
+        ],
+        "user_id long, problem_id long, first_run_at timestamp_ntz, first_pass_at timestamp_ntz, failed_before long",
+    )
+    catalogue = spark.createDataFrame([(1, "Intro")], "id long, name string")
+    got = {r.problem_id: r for r in problems.problem_time_to_solve(latency, catalogue).collect()}
+    one = got[1]
+    assert (one.name, one.solvers, one.timed) == ("Intro", 5, 3)
+    # minutes 10, 30, 30: median 30, 90th percentile 30
+    assert str(one.median_minutes) == "30.00" and str(one.p90_minutes) == "30.00"
+    assert str(one.mean_failed_before) == "0.80"
+    assert (got[2].name, str(got[2].median_minutes)) == (None, "0.00")

@@ -201,6 +201,9 @@ def test_behaviour_clusters_recover_planted_groups(spark):
         report_jobs.complexity_progression,
         report_jobs.retention_by_signup_lag,
         report_jobs.first_session_retention,
+        report_jobs.problem_time_to_solve,
+        report_jobs.runtime_by_language,
+        retention_jobs.week_n_return_retention,
     ],
 )
 def test_plans_have_no_cartesian_product_or_python_rows(spark, sf001, job):
