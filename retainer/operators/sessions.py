@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainer.functions.expressions import elapsed_micros, mean2, ratio_half_up
+from retainer.functions.expressions import REPORT_DECIMAL, elapsed_micros, mean2, ratio_half_up
 from retainer.sources.schemas import LOG_TIME_COLUMN
 
 SESSION_GAP_MINUTES = 30
@@ -106,3 +106,40 @@ def first_session_lengths(cohorts: DataFrame, user_sessions: DataFrame) -> DataF
         "user_id", "cohort", "max_day", label.alias("first_session")
     )
 
+
+def return_gaps(cohorts: DataFrame, user_sessions: DataFrame) -> DataFrame:
+    """Per cohort: users with a later session, gaps between sessions, median gap hours, share within a day.
+
+    A gap runs from a session's end to the start of the user's next session;
+    ``median_gap_hours`` is the exact median of its whole hours and
+    ``share_within_day`` the percent of gaps under 24 hours. A user returns
+    when their first session has a successor, so ``returning_users`` counts
+    first gaps and needs no distinct count. The window that pairs sessions
+    runs per user over session rows, whose number is bounded by the span
+    divided by the session gap, whatever the user's volume; one cohort join
+    and one aggregation follow on per-gap rows.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("session_start")
+    gaps = (
+        user_sessions.select(
+            "user_id",
+            "session_end",
+            F.lead("session_start").over(by_user).alias("_next"),
+            (F.row_number().over(by_user) == 1).alias("_first"),
+        )
+        .where(F.col("_next").isNotNull())
+        .select("user_id", "_first", F.floor(elapsed_micros("session_end", "_next") / F.lit(3_600_000_000)).alias("_hours"))
+    )
+    per_cohort = gaps.join(cohorts.select("user_id", "cohort"), "user_id").groupBy("cohort").agg(
+        F.count_if("_first").alias("returning_users"),
+        F.count(F.lit(1)).alias("gaps"),
+        F.percentile("_hours", F.lit(0.5)).alias("_median"),
+        F.count_if(F.col("_hours") < 24).alias("_within"),
+    )
+    return per_cohort.select(
+        "cohort",
+        "returning_users",
+        "gaps",
+        F.col("_median").cast(REPORT_DECIMAL).alias("median_gap_hours"),
+        ratio_half_up("_within", "gaps", 100).alias("share_within_day"),
+    )

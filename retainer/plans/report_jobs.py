@@ -89,6 +89,13 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.sessions(sessions.session_rows(Tables(spark, root).logs(LOGS)))
 
 
+def session_return_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: how long users stay away between sessions (30-minute gap rule, all logs)."""
+    t = Tables(spark, root)
+    user_sessions = sessions.sessions(sessions.session_rows(t.logs(LOGS)))
+    return sessions.return_gaps(stages.cohorts(spark, root, t), user_sessions).orderBy("cohort")
+
+
 def session_stats_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cohorts = stages.cohorts(spark, root, t)

@@ -106,6 +106,20 @@ SELECT cohort, CAST(sessions AS BIGINT) AS sessions,
 FROM per JOIN sizes USING (cohort)
 """
 
+SESSION_RETURN_GAPS_SQL = _with(_AUDIENCE, _COHORT_ACTS, _UC, _ALL_ROWS, _SESSIONS) + f"""
+, g AS (
+  SELECT user_id, rn = 1 AS first_gap, (epoch_us(nxt) - epoch_us(session_end)) // 3600000000 AS hours FROM (
+    SELECT user_id, session_end, lead(session_start) OVER (PARTITION BY user_id ORDER BY session_start) AS nxt,
+           row_number() OVER (PARTITION BY user_id ORDER BY session_start) AS rn
+    FROM user_sessions
+  ) WHERE nxt IS NOT NULL
+)
+SELECT uc.cohort, CAST(count(*) FILTER (WHERE first_gap) AS BIGINT) AS returning_users, CAST(count(*) AS BIGINT) AS gaps,
+       CAST(quantile_cont(hours, 0.5) AS DECIMAL(10,2)) AS median_gap_hours,
+       {_ratio('count(*) FILTER (WHERE hours < 24)', 'count(*)')} AS share_within_day
+FROM g JOIN uc ON uc.user_id = g.user_id GROUP BY uc.cohort ORDER BY uc.cohort
+"""
+
 PROBLEM_FUNNEL_SQL = _with(_AUDIENCE) + """
 , r AS (SELECT problem_id, user_id FROM coderun WHERE user_id IN (SELECT user_id FROM audience)),
 s AS (SELECT problem_id, user_id, is_false FROM codesubmit WHERE user_id IN (SELECT user_id FROM audience)),
@@ -648,6 +662,7 @@ REFERENCE_SQL: dict[str, str] = {
     "question_skip_rate": QUESTION_SKIP_RATE_SQL,
     "user_sessions": USER_SESSIONS_SQL,
     "session_stats_by_cohort": SESSION_STATS_BY_COHORT_SQL,
+    "session_return_gaps": SESSION_RETURN_GAPS_SQL,
     "problem_funnel": PROBLEM_FUNNEL_SQL,
     "problem_abandonment": PROBLEM_ABANDONMENT_SQL,
     "problem_pass_rate": PROBLEM_PASS_RATE_SQL,

@@ -534,3 +534,30 @@ def test_problem_time_to_solve(spark):
     assert str(one.median_minutes) == "30.00" and str(one.p90_minutes) == "30.00"
     assert str(one.mean_failed_before) == "0.80"
     assert (got[2].name, str(got[2].median_minutes)) == (None, "0.00")
+
+
+def test_session_return_gaps(spark):
+    hour = dt.timedelta(hours=1)
+    cohorts = spark.createDataFrame(
+        [(1, "2022-01", START, 5), (2, "2022-01", START, 5), (3, "2022-01", START, 0)], COHORT_SCHEMA
+    )
+    user_sessions = spark.createDataFrame(
+        [
+            # user 1: gaps of 2 hours, just under 24 hours and just over 2 hours (listed out of order)
+            (1, START + hour * 30, START + hour * 30),
+            (1, START, START + hour),
+            (1, START + hour * 3, START + hour * 4),
+            (1, START + hour * 28 - TICK, START + hour * 28 - TICK),
+            # user 2: one gap of exactly 24 hours; user 3 has one session; user 9 is not a cohort user
+            (2, START, START),
+            (2, START + hour * 24, START + hour * 25),
+            (3, START, START),
+            (9, START, START),
+            (9, START + hour, START + hour),
+        ],
+        "user_id long, session_start timestamp_ntz, session_end timestamp_ntz",
+    )
+    (row,) = sessions.return_gaps(cohorts, user_sessions).collect()
+    # gap hours 2, 23, 2 (from 28h - 1us to 30h) for user 1 and 24 for user 2
+    assert (row.returning_users, row.gaps) == (2, 4)
+    assert str(row.median_gap_hours) == "12.50" and str(row.share_within_day) == "75.00"

@@ -204,6 +204,7 @@ def test_behaviour_clusters_recover_planted_groups(spark):
         report_jobs.problem_time_to_solve,
         report_jobs.runtime_by_language,
         retention_jobs.week_n_return_retention,
+        report_jobs.session_return_gaps,
     ],
 )
 def test_plans_have_no_cartesian_product_or_python_rows(spark, sf001, job):
