@@ -121,7 +121,8 @@ def problem_time_to_solve(latency: DataFrame, problem: DataFrame) -> DataFrame:
     ``timed`` counts pairs whose first run is at or before the first pass; the
     exact median and 90th percentile of whole minutes from first run to first
     pass are over those. ``mean_failed_before`` is the mean number of failed
-    submissions before the first pass, over all solvers. Work is over pairs,
+    submissions before the first pass, over all solvers, and ``first_try_share``
+    the percent of solvers with none. Work is over pairs,
     already one row each, aggregated per problem with partial combining.
     """
     minutes = F.floor(elapsed_micros("first_run_at", "first_pass_at") / F.lit(60_000_000))
@@ -132,6 +133,7 @@ def problem_time_to_solve(latency: DataFrame, problem: DataFrame) -> DataFrame:
         F.percentile(timed_minutes, F.lit(0.5)).alias("_median"),
         F.percentile(timed_minutes, F.lit(0.9)).alias("_p90"),
         F.sum("failed_before").alias("_failed"),
+        F.count_if(F.col("failed_before") == 0).alias("_first_try"),
     )
     return per_problem.join(_names(problem), "problem_id", "left").select(
         "problem_id",
@@ -141,6 +143,7 @@ def problem_time_to_solve(latency: DataFrame, problem: DataFrame) -> DataFrame:
         F.col("_median").cast(REPORT_DECIMAL).alias("median_minutes"),
         F.col("_p90").cast(REPORT_DECIMAL).alias("p90_minutes"),
         mean2("_failed", "solvers").alias("mean_failed_before"),
+        pct("_first_try", "solvers").alias("first_try_share"),
     )
 
 

@@ -160,7 +160,8 @@ names AS (SELECT id, min(name) AS name FROM problem GROUP BY id)
 SELECT m.problem_id, names.name, CAST(count(*) AS BIGINT) AS solvers, CAST(count(minutes) AS BIGINT) AS timed,
        CAST(quantile_cont(minutes, 0.5) AS DECIMAL(10,2)) AS median_minutes,
        CAST(quantile_cont(minutes, 0.9) AS DECIMAL(10,2)) AS p90_minutes,
-       {_ratio('sum(failed_before)', 'count(*)', 1)} AS mean_failed_before
+       {_ratio('sum(failed_before)', 'count(*)', 1)} AS mean_failed_before,
+       {_ratio('count(*) FILTER (WHERE failed_before = 0)', 'count(*)')} AS first_try_share
 FROM m LEFT JOIN names ON names.id = m.problem_id GROUP BY m.problem_id, names.name
 """
 

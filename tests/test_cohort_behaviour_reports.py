@@ -532,7 +532,7 @@ def test_problem_time_to_solve(spark):
     assert (one.name, one.solvers, one.timed) == ("Intro", 5, 3)
     # minutes 10, 30, 30: median 30, 90th percentile 30
     assert str(one.median_minutes) == "30.00" and str(one.p90_minutes) == "30.00"
-    assert str(one.mean_failed_before) == "0.80"
+    assert str(one.mean_failed_before) == "0.80" and str(one.first_try_share) == "40.00"
     assert (got[2].name, str(got[2].median_minutes)) == (None, "0.00")
 
 
