@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retainer.llm.common import written
-from retainer.llm.words import encoded, word_hashes
+from retainer.llm.words import by_size, encoded, word_hashes
 
 WINDOW = 20
 BYTES_PER_RANGE = 16 << 20
@@ -84,7 +84,7 @@ def repeated_windows(documents: DataFrame, size: int = WINDOW) -> DataFrame:
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // BYTES_PER_RANGE))
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
+        for f in by_size(frames):
             f = f.drop_duplicates(["doc", "text_key"]).sort_values(["doc", "text_key"])
             docs = np.zeros(len(f), _DOCS)
             docs["doc"], docs["key"] = f["doc"], f["text_key"]
@@ -93,8 +93,8 @@ def repeated_windows(documents: DataFrame, size: int = WINDOW) -> DataFrame:
             if not counts.sum():
                 continue
             hashes = np.concatenate(found)
-            rows = np.repeat(np.arange(len(f)), counts)
-            starts = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
+            rows = np.repeat(np.arange(len(f), dtype=np.int32), counts)
+            starts = (np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.uint32)
             first = np.zeros(len(hashes), bool)
             first[np.unique(hashes, return_index=True)[1]] = True
             again = _marked(docs, rows[~first], starts[~first])
@@ -157,7 +157,7 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW) -> DataFrame:
     marks = marks.groupBy("doc", "text_key").agg(F.collect_list("starts").alias("marks"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
+        for f in by_size(frames):
             out = []
             for doc_id, text, found in zip(f["doc_id"], f["text"], f["marks"]):
                 words = encoded(text).split()
