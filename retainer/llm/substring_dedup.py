@@ -54,30 +54,43 @@ def integers(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def intervals(starts: np.ndarray, size: int = WINDOW) -> np.ndarray:
-    """Maximal ``(start, end)`` intervals that windows with these starts cover."""
-    starts = np.unique(starts).astype(np.int64)
-    opens = np.diff(starts, prepend=starts[:1] - size - 1) > size
-    return np.column_stack((starts[opens], starts[np.append(opens[1:], True)] + size)) if len(starts) else np.empty((0, 2), np.int64)
+_DOCS = np.dtype([("doc", "<i8"), ("key", "<i4")])
+_PACKED = "range int, docs binary, rows binary, starts binary, hashes binary"
 
 
-def _marked(docs: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
-    """Packed starts of the windows to remove, a row for each run of windows of one document."""
-    cuts = np.flatnonzero(np.diff(rows.astype(np.int64), prepend=-1))
-    ends = np.append(cuts[1:], len(rows))
-    return pd.DataFrame({
-        "doc": docs["doc"][rows[cuts]], "text_key": docs["key"][rows[cuts]],
-        "starts": [planes(starts[a:b]) for a, b in zip(cuts, ends)],
-    })
+def intervals(docs: np.ndarray, starts: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """Maximal intervals covered by windows: their documents, and ``(start, end)`` pairs, in order."""
+    order = np.lexsort((starts, docs["key"], docs["doc"]))
+    docs, starts = docs[order], starts[order].astype(np.int64)
+    opens = np.append(True, (docs[1:] != docs[:-1]) | (starts[1:] > starts[:-1] + size))[: len(docs)]
+    closes = np.append(opens[1:], True)[: len(docs)]
+    return docs[opens], np.column_stack((starts[opens], starts[closes] + size))
 
 
-_DOCS = np.dtype([("doc", "<i8"), ("key", "<i4")])
+def _packed(where: np.ndarray, docs: np.ndarray, rows: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None = None) -> pd.DataFrame:
+    """A row for each value of ``where``, with its windows packed. ``docs`` has the documents that ``rows`` name."""
+    order = np.argsort(where, kind="stable")
+    cuts = np.flatnonzero(np.diff(where[order], prepend=-1))
+    out = []
+    for at in np.split(order, cuts[1:]) if len(order) else []:
+        here, mine = np.unique(rows[at], return_inverse=True)
+        out.append((where[at[0]], docs[here].tobytes(), planes(np.diff(mine, prepend=0)), planes(starts[at]), None if hashes is None else hashes[at].tobytes()))
+    return pd.DataFrame(out, columns=["range", "docs", "rows", "starts", "hashes"]).astype({"range": "int32"})
+
+
+def _unpacked(packed: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The documents of packed rows, and each window's row in them and start."""
+    docs = np.frombuffer(b"".join(packed["docs"]), _DOCS)
+    before = np.cumsum([0, *(len(d) // _DOCS.itemsize for d in packed["docs"])])
+    rows = [np.cumsum(integers(r).view(np.int32)) + b for r, b in zip(packed["rows"], before)]
+    return docs, np.concatenate([np.empty(0, np.int64), *rows]), np.concatenate([np.empty(0, np.uint32), *map(integers, packed["starts"])])
 
 
-def repeated_windows(documents: DataFrame, size: int = WINDOW) -> DataFrame:
-    """Windows whose words also start earlier, of ``(doc, text_key, text)`` rows.
+def repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFrame:
+    """Passages of ``size`` or more words whose windows all start earlier too, of ``(doc, text_key, text)`` rows.
 
-    Returns ``doc``, ``text_key`` and packed ``starts``, several rows per document.
+    Returns one row per document that has any: ``doc``, ``text_key`` and its
+    maximal intervals as ``bounds`` (start, end, start, end and so on).
     """
     spark = documents.sparkSession
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -90,52 +103,40 @@ def repeated_windows(documents: DataFrame, size: int = WINDOW) -> DataFrame:
             docs["doc"], docs["key"] = f["doc"], f["text_key"]
             found = [window_hashes(word_hashes(t), size) for t in f["text"]]
             counts = np.array([len(h) for h in found], np.int64)
-            if not counts.sum():
-                continue
             hashes = np.concatenate(found)
             rows = np.repeat(np.arange(len(f), dtype=np.int32), counts)
             starts = (np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.uint32)
             first = np.zeros(len(hashes), bool)
             first[np.unique(hashes, return_index=True)[1]] = True
-            again = _marked(docs, rows[~first], starts[~first])
-            again["range"] = (again["doc"] % ranges).astype("int32")
-            yield again.reindex(columns=["range", "doc", "text_key", "starts", "docs", "rows", "hashes"])
+            yield _packed((docs["doc"] % ranges)[rows[~first]], docs, rows[~first], starts[~first])
             hashes, rows, starts = hashes[first], rows[first], starts[first]
-            of = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(of, kind="stable")
-            cuts = np.flatnonzero(np.diff(of[order], prepend=-1))
-            packed = []
-            for at in np.split(order, cuts[1:]):
-                here, mine = np.unique(rows[at], return_inverse=True)
-                packed.append((of[at[0]], planes(starts[at]), docs[here].tobytes(), planes(np.diff(mine, prepend=0)), hashes[at].tobytes()))
-            packed = pd.DataFrame(packed, columns=["range", "starts", "docs", "rows", "hashes"])
-            yield packed.reindex(columns=again.columns.union(packed.columns, sort=False)).astype({"doc": "Int64", "text_key": "Int32"})
+            yield _packed(((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64), docs, rows, starts, hashes)
 
     def gathered(group: pd.DataFrame) -> pd.DataFrame:
-        known = group["hashes"].notna()
-        sent = group[known]
-        out = [group.loc[~known, ["doc", "text_key", "starts"]]]
-        if len(sent):
-            hashes = np.frombuffer(b"".join(sent["hashes"]), "<u8")
-            order = np.argsort(hashes)
-            same = hashes[order][1:] == hashes[order][:-1]
-            order = order[np.append(same, False) | np.insert(same, 0, False)]
-            docs = np.frombuffer(b"".join(sent["docs"]), _DOCS)
-            before = np.cumsum([0, *(len(d) // _DOCS.itemsize for d in sent["docs"])])
-            rows = np.concatenate([np.cumsum(integers(r)) + b for r, b in zip(sent["rows"], before)]).astype(np.int64)[order]
-            starts = np.concatenate([integers(s) for s in sent["starts"]])[order]
-            hashes, doc, key = hashes[order], docs["doc"][rows], docs["key"][rows]
-            order = np.lexsort((starts, key, doc, hashes))
-            hashes, doc, key, starts, rows = (x[order] for x in (hashes, doc, key, starts, rows))
-            new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.empty(0, int)
-            first = np.repeat(new, np.diff(np.append(new, len(hashes))))
-            later = (doc != doc[first]) | (key != key[first]) | (starts != starts[first])
-            order = np.argsort(rows[later], kind="stable")
-            out.append(_marked(docs, rows[later][order], starts[later][order]))
-        return pd.concat([o for o in out if len(o)] or out[:1]).astype({"doc": "int64", "text_key": "int32"})
-
-    sent = documents.mapInPandas(hashed, "range int, doc long, text_key int, starts binary, docs binary, rows binary, hashes binary")
-    return sent.groupBy("range").applyInPandas(gathered, "doc long, text_key int, starts binary")
+        known = group["hashes"].isna()
+        docs, rows, starts = _unpacked(group[~known])
+        hashes = np.frombuffer(b"".join(group["hashes"][~known]), "<u8")
+        order = np.argsort(hashes)
+        same = hashes[order][1:] == hashes[order][:-1]
+        order = order[(np.append(same, False) | np.insert(same, 0, False))[: len(order)]]
+        hashes, rows, starts = hashes[order], rows[order], starts[order]
+        order = np.lexsort((starts, docs["key"][rows], docs["doc"][rows], hashes))
+        hashes, rows, starts = hashes[order], rows[order], starts[order]
+        new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+        first = np.repeat(new, np.diff(np.append(new, len(hashes))))
+        later = (docs[rows] != docs[rows[first]]) | (starts != starts[first])
+        rows, starts = rows[later], starts[later]
+        order = np.argsort(rows, kind="stable")
+        return pd.concat([group[known], _packed((docs["doc"] % ranges)[rows[order]], docs, rows[order], starts[order])])
+
+    def merged(group: pd.DataFrame) -> pd.DataFrame:
+        docs, rows, starts = _unpacked(group)
+        docs, bounds = intervals(docs[rows], starts, size)
+        cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+        return pd.DataFrame({"doc": docs["doc"][cuts], "text_key": docs["key"][cuts], "bounds": [b.ravel() for b in np.split(bounds, cuts[1:])]})
+
+    sent = documents.mapInPandas(hashed, _PACKED).groupBy("range").applyInPandas(gathered, _PACKED)
+    return sent.groupBy("range").applyInPandas(merged, "doc long, text_key int, bounds array<long>")
 
 
 def remove_repeats(documents: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -153,21 +154,20 @@ def remove_repeats(documents: DataFrame, size: int = WINDOW) -> DataFrame:
     """
     key = F.hash("text")
     rows = documents.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), key.alias("text_key"), "text")
-    marks = written(repeated_windows(rows.drop("doc_id"), size), "marks")
-    marks = marks.groupBy("doc", "text_key").agg(F.collect_list("starts").alias("marks"))
+    passages = written(repeated_passages(rows.drop("doc_id"), size), "passages")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in by_size(frames):
             out = []
-            for doc_id, text, found in zip(f["doc_id"], f["text"], f["marks"]):
+            for doc_id, text, found in zip(f["doc_id"], f["text"], f["bounds"]):
                 words = encoded(text).split()
                 kept, done = [], 0
-                for a, b in intervals(np.concatenate([integers(m) for m in found]), size).tolist() if found is not None else []:
+                for a, b in found.reshape(-1, 2).tolist() if found is not None else []:
                     kept += words[done:a]
                     done = b
                 kept += words[done:]
                 out.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass")))
             yield pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept_text"]).astype({"doc_id": "Int64"})
 
-    joined = rows.join(marks, ["doc", "text_key"], "left").select("doc_id", "text", "marks")
+    joined = rows.join(passages, ["doc", "text_key"], "left").select("doc_id", "text", "bounds")
     return joined.mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept_text string")

@@ -36,6 +36,7 @@ def test_later_passages_go(documents, rows, empty):
 
 
 def test_intervals_merge():
-    assert intervals(np.array([7, 1, 2, 12]), 5).tolist() == [[1, 17]]
-    assert intervals(np.array([1, 7]), 5).tolist() == [[1, 6], [7, 12]]
-    assert intervals(np.array([], int), 5).tolist() == []
+    docs = np.array([(1, 0), (1, 0), (1, 0), (2, 0), (1, 0)], [("doc", "<i8"), ("key", "<i4")])
+    found, bounds = intervals(docs, np.array([7, 1, 2, 3, 20]), 5)
+    assert list(zip(found["doc"].tolist(), bounds.tolist())) == [(1, [1, 12]), (1, [20, 25]), (2, [3, 8])]
+    assert len(intervals(docs[:0], np.array([], int), 5)[1]) == 0
