@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 BLANK = "▁"  # stands for a space inside pieces
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 _codecs: dict[int, PieceCodec] = {}
 
 
@@ -39,7 +39,8 @@ class PieceCodec(dict):
         size = library.get_piece_size()
         self.pieces = [library.id_to_piece(i) for i in range(size)]
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(size) if library.is_byte(i)}
-        self.value_of = {i: b for b, i in self.bytes.items()}
+        value = {i: b for b, i in self.bytes.items()}
+        self.surface = [bytes([value[i]]) if i in value else p.replace(BLANK, " ").encode() for i, p in enumerate(self.pieces)]
         special = [library.is_control(i) or library.is_unknown(i) or library.is_unused(i) or library.is_byte(i) for i in range(size)]
         self.ids = {p: i for i, p in enumerate(self.pieces) if not special[i]}
         self.scores = {p: library.get_score(i) for p, i in self.ids.items()}
@@ -50,7 +51,7 @@ class PieceCodec(dict):
             if self.merged(p) == [p]:
                 self.automaton.add_word(p, (len(p), i))
         self.automaton.make_automaton()
-        self.compatible = lru_cache(maxsize=2_000_000)(self._compatible)
+        self.compatible = lru_cache(maxsize=2 * _REMEMBERED)(self._compatible)
 
     def merged(self, text: str) -> list[str]:
         """A short text's tokens by merging neighbours, best score first and leftmost among equals."""
@@ -115,10 +116,7 @@ class PieceCodec(dict):
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids: blanks become spaces, the leading one goes, bytes that are no UTF-8 become U+FFFD."""
-        out: list[bytes] = []
-        for i in ids:
-            out.append(bytes([self.value_of[i]]) if i in self.value_of else self.pieces[i].replace(BLANK, " ").encode("utf-8"))
-        return b"".join(out).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 def round_trip(documents: DataFrame, model: str | None = None) -> DataFrame:
@@ -141,7 +139,7 @@ def round_trip(documents: DataFrame, model: str | None = None) -> DataFrame:
             rows = []
             for doc_id, text in zip(f["doc_id"], f["text"]):
                 count, ids = codec.encode(text or "")
-                decoded = codec.decode([int(i) for i in ids.split(",")] if ids else [])
+                decoded = codec.decode([*map(int, ids.split(","))] if ids else [])
                 rows.append((doc_id, count, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]).astype({"doc_id": "Int64"})
 
