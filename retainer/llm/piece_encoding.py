@@ -15,7 +15,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
@@ -23,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 BLANK = "▁"  # stands for a space inside pieces
-_REMEMBERED = 200_000
+_REMEMBERED = 700_000
 _codecs: dict[int, PieceCodec] = {}
 
 
@@ -51,7 +50,8 @@ class PieceCodec(dict):
             if self.merged(p) == [p]:
                 self.automaton.add_word(p, (len(p), i))
         self.automaton.make_automaton()
-        self.compatible = lru_cache(maxsize=2 * _REMEMBERED)(self._compatible)
+        self.lengths = [len(p) for p in self.pieces]
+        self.pairs: dict[tuple[int, int], bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """A short text's tokens by merging neighbours, best score first and leftmost among equals."""
@@ -64,23 +64,30 @@ class PieceCodec(dict):
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _compatible(self, before: int, after: int) -> bool:
-        a, b = self.pieces[before], self.pieces[after]
-        return self.merged(a + b) == [a, b]
+    def compatible(self, pair: tuple[int, int]) -> bool:
+        """Whether merging the joined text of two tokens gives just these two; remembered."""
+        if len(self.pairs) >= _REMEMBERED:
+            self.pairs.clear()
+        a, b = self.pieces[pair[0]], self.pieces[pair[1]]
+        found = self.pairs[pair] = self.merged(a + b) == [a, b]
+        return found
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a text without a blank after another character."""
         last: list[int | None] = [None] * (len(word) + 1)  # by prefix length
-        compatible = self.compatible
+        known = self.pairs.get
         for end, (length, token) in self.automaton.iter(word):
             end += 1
-            if last[end] is None:
-                start = end - length
+            if last[end] is not None:
+                continue
+            if start := end - length:
                 before = last[start]
-                if before is None and start and word[start - 1] in self.ids:
+                if before is None:
+                    if word[start - 1] in self.ids:
+                        continue
+                elif (fits := known(pair := (before, token))) is False or fits is None and not self.compatible(pair):
                     continue
-                if before is None or compatible(before, token):
-                    last[end] = token
+            last[end] = token
         ids, end = [], len(word)
         while end:
             token = last[end]
@@ -89,8 +96,9 @@ class PieceCodec(dict):
                 ids += [self.bytes[b] for b in reversed(word[end].encode("utf-8"))]
             else:
                 ids.append(token)
-                end -= len(self.pieces[token])
-        return ids[::-1]
+                end -= self.lengths[token]
+        ids.reverse()
+        return ids
 
     def __missing__(self, word: str) -> tuple[int, str]:
         if len(self) >= _REMEMBERED:
