@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainer.llm.common import ascii_lower
+from retainer.llm.common import ascii_lower, written
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -88,6 +88,7 @@ def spans(documents: DataFrame, templates: list[Template] = TEMPLATES, slack: in
     place = ["doc_id", "text_key", "template", "pairs", "length", "label", "exact"]
     votes = votes.select(*place, "pos", (F.col("pos") - F.col("at")).alias("diagonal")).distinct()
     diagonals = votes.groupBy(*place, "diagonal").agg(F.count("*").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"))
+    diagonals = written(diagonals, "diagonals")
 
     phrase = diagonals.where("exact and votes = pairs")
     order = Window.partitionBy(*place).orderBy("diagonal")
