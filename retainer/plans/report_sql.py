@@ -5,7 +5,7 @@ Used by tests as an independent statement of each job's result.
 
 from __future__ import annotations
 
-from retainer.plans.retention_sql import _AUDIENCE, _COHORT_ACTS, _SEG, _UC, _days, _ratio, _retention, _with
+from retainer.plans.retention_sql import _AUDIENCE, _COHORT_ACTS, _UC, _days, _ratio, _retention, _with
 
 _ALL_ROWS = """
 all_rows AS (
@@ -330,10 +330,6 @@ SELECT problem_a, problem_b, CAST(both_users AS BIGINT) AS both_users,
 FROM pairs JOIN n na ON na.problem_id = problem_a JOIN n nb ON nb.problem_id = problem_b
 """
 
-COHORT_SEGMENT_RETENTION_SQL = (
-    _with(_AUDIENCE, _COHORT_ACTS, _UC, _SEG) + _retention("cohort, activity_type", "seg") + " ORDER BY cohort, activity_type"
-)
-
 PASS_RATE_BY_COMPLEXITY_SQL = f"""
 WITH s AS (SELECT DISTINCT problem_id, user_id, id, coalesce(is_false = 0, false) AS ok FROM codesubmit),
 lv AS (SELECT id, min(complexity) AS complexity FROM problem GROUP BY id),
@@ -684,7 +680,6 @@ REFERENCE_SQL: dict[str, str] = {
     "referral_tree_sizes": REFERRAL_TREE_SIZES_SQL,
     "censored_survival_by_cohort": CENSORED_SURVIVAL_BY_COHORT_SQL,
     "problem_co_attempts": PROBLEM_CO_ATTEMPTS_SQL,
-    "cohort_segment_retention": COHORT_SEGMENT_RETENTION_SQL,
     "pass_rate_by_complexity": PASS_RATE_BY_COMPLEXITY_SQL,
     "time_to_first_submission": TIME_TO_FIRST_SUBMISSION_SQL,
     "complexity_progression": COMPLEXITY_PROGRESSION_SQL,

@@ -1,25 +1,22 @@
-"""Incremental per-user cohort table: merge new batches of log rows instead of recomputing history.
-
-The store keeps, per applied batch, only the users whose first or last
-activity changed (``changes/batch_id=<n>``) and a ledger row per applied
-batch (``ledger/batch_id=<n>``). The current table folds all changes with
-min and max, so it equals the table computed over the whole input at once,
-whatever the split or order of the batches; a late row can move a user's
-cohort earlier.
-
-Restart safety: a batch's changes are computed against the store without
-that batch's own folder and written by overwriting it, and the ledger row is
-written last. Re-applying a batch, or resuming after a stop between the two
-writes, rewrites the same changes; a batch already in the ledger is skipped.
-
-Catching up: ids grow in arrival order, so the ledger also records, per log,
-the highest id a batch covered. A run merges only rows above those marks,
-which is what arrived since the last run, late-stamped rows included.
+"""Incremental per-user cohort table: merge new log rows instead of recomputing history.
+
+The store holds one row per user, staff and unknown accounts included, with
+the times of the first and last activity. The audience is applied on reading,
+so an account row may arrive after its log rows. Merging takes minima and
+maxima: the table equals the one computed over the whole input at once,
+whatever the split or order of the batches, and merging a row twice is harmless.
+
+Each merge writes the table to a folder of its own and then names it in the
+ledger, so a stop in between leaves the old table in place, and results read
+earlier stay readable.
+
+Catching up: the ledger also keeps a row count and checksum per block of ids
+and log. A run merges only blocks that differ, wherever in the log they lie.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from retainer.operators.activity import COHORT_COLUMNS, COHORT_SOURCES, restrict_to_audience, user_bounds, with_cohort
+from retainer.sources.schemas import LOG_TIME_COLUMN
+
+BLOCK_IDS = 1_000_000
+_LEDGER = "version long, folder string, batch string"
+_BLOCKS = "log string, block long, rows long, checksum decimal(38,0)"
 
 
 class CohortStore:
@@ -34,126 +36,77 @@ class CohortStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _read(self, table: str) -> DataFrame | None:
+    def _read(self, table: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.option("basePath", f"{self.path}/{table}").parquet(f"{self.path}/{table}/batch_id=*")
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
         except AnalysisException:
-            return None
-
-    @staticmethod
-    def _folder(batch_id: str) -> str:
-        return "b" + hashlib.sha1(batch_id.encode()).hexdigest()[:16]
+            return self.spark.createDataFrame([], schema)
 
     def applied(self, batch_id: str) -> bool:
-        ledger = self._read("ledger")
-        return ledger is not None and not ledger.where(F.col("batch_id") == self._folder(batch_id)).isEmpty()
-
-    def high_water_marks(self) -> dict[str, int]:
-        """Per log, the highest id covered by an applied batch (a handful of rows)."""
-        ledger = self._read("ledger")
-        if ledger is None:
-            return {}
-        marks = ledger.select(F.explode("upto").alias("log", "id")).groupBy("log").agg(F.max("id").alias("id"))
-        return {r.log: r.id for r in marks.collect()}
-
-    def bounds(self, exclude: str | None = None) -> DataFrame | None:
-        """Folded (user_id, first_activity, last_activity), optionally without one batch's changes."""
-        changes = self._read("changes")
-        if changes is None:
-            return None
-        if exclude is not None:
-            changes = changes.where(F.col("batch_id") != self._folder(exclude))
-        return changes.groupBy("user_id").agg(
-            F.min("first_activity").alias("first_activity"), F.max("last_activity").alias("last_activity")
-        )
+        return not self._read("ledger", _LEDGER).where(F.col("batch") == batch_id).isEmpty()
+
+    def bounds(self) -> DataFrame:
+        """The stored table: one ``(user_id, first_activity, last_activity)`` row per user seen in the logs."""
+        last = self._read("ledger", _LEDGER).orderBy(F.desc("version")).first()
+        schema = "user_id bigint, first_activity timestamp_ntz, last_activity timestamp_ntz"
+        return self._read(f"users/{last.folder}", schema) if last else self.spark.createDataFrame([], schema)
 
-    def apply(
-        self,
-        batch_id: str,
-        logs: Mapping[str, DataFrame],
-        audience: DataFrame,
-        sources=COHORT_SOURCES,
-        upto: Mapping[str, int] | None = None,
-    ) -> bool:
-        """Merge one batch of log rows; return False when it was already applied.
-
-        ``upto`` records, per log, the highest id the batch covers.
-        """
+    def apply(self, batch_id: str, logs: Mapping[str, DataFrame], sources=COHORT_SOURCES) -> bool:
+        """Merge one batch of log rows; return False when it was already applied."""
         if self.applied(batch_id):
             return False
-        sources = [src for src in sources if src in logs]
-        incoming = restrict_to_audience(user_bounds(logs, sources), audience).where(
-            F.col("first_activity").isNotNull()
-        )
-        stored = self.bounds(exclude=batch_id)
-        if stored is None:
-            changed = incoming
-        else:
-            s = stored.select(
-                "user_id", F.col("first_activity").alias("_f"), F.col("last_activity").alias("_l")
-            )
-            changed = (
-                incoming.join(s, "user_id", "left")
-                .where(
-                    F.col("_f").isNull()
-                    | (F.col("first_activity") < F.col("_f"))
-                    | (F.col("last_activity") > F.col("_l"))
-                )
-                .select(
-                    "user_id",
-                    F.least("first_activity", "_f").alias("first_activity"),
-                    F.greatest("last_activity", "_l").alias("last_activity"),
-                )
-            )
-        folder = self._folder(batch_id)
-        changed.write.mode("overwrite").parquet(f"{self.path}/changes/batch_id={folder}")
-        marks = F.create_map(*[x for k, v in (upto or {}).items() for x in (F.lit(k), F.lit(int(v)).cast("long"))])
-        done = self.spark.range(1).select(
-            F.lit(batch_id).alias("batch_key"),
-            (marks if upto else F.create_map().cast("map<string,bigint>")).alias("upto"),
-            F.current_timestamp().alias("applied_at"),
+        incoming = user_bounds(logs, [s for s in sources if s in logs]).where("first_activity is not null")
+        merged = (
+            self.bounds()
+            .unionByName(incoming.select("user_id", "first_activity", "last_activity"))
+            .groupBy("user_id")
+            .agg(F.min("first_activity").alias("first_activity"), F.max("last_activity").alias("last_activity"))
         )
-        done.write.mode("overwrite").parquet(f"{self.path}/ledger/batch_id={folder}")
+        folder = uuid.uuid4().hex
+        merged.write.parquet(f"{self.path}/users/{folder}")
+        version = (self._read("ledger", _LEDGER).agg(F.max("version")).first()[0] or 0) + 1
+        row = self.spark.createDataFrame([(version, folder, batch_id)], _LEDGER)
+        row.coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
         return True
 
-    def current(self) -> DataFrame:
-        """The cohort table: one row per user with cohort activity so far."""
-        bounds = self.bounds()
-        if bounds is None:
-            schema = "user_id bigint, cohort string, first_activity timestamp_ntz, last_activity timestamp_ntz, max_day bigint"
-            return self.spark.createDataFrame([], schema)
-        return with_cohort(bounds).select(*COHORT_COLUMNS)
-
-
-def id_range_batches(
-    logs: Mapping[str, DataFrame], batches: int
-) -> list[tuple[dict[str, DataFrame], dict[str, tuple[int, int]]]]:
-    """Split logs into consecutive id ranges: arrival order, since ids grow as rows arrive.
-
-    Returns ``(rows per log, (first id, last id) per log)`` for each batch;
-    a log without rows in a batch is left out of it. Range bounds come from
-    one aggregate over the ids of each log; every row falls in exactly one batch.
-    """
-    out: list[tuple[dict[str, DataFrame], dict[str, tuple[int, int]]]] = [({}, {}) for _ in range(batches)]
-    for name, df in logs.items():
-        lo, hi = df.agg(F.min("id"), F.max("id")).first()
-        if lo is None:
-            continue
-        step = (hi - lo) // batches + 1
-        for i in range(batches):
-            start, stop = lo + i * step, min(lo + (i + 1) * step - 1, hi)
-            if start > hi:
-                break
-            out[i][0][name] = df.where((F.col("id") >= start) & (F.col("id") <= stop))
-            out[i][1][name] = (start, stop)
-    return [b for b in out if b[0]]
-
-
-def catch_up(store: CohortStore, logs: Mapping[str, DataFrame], audience: DataFrame, batches: int = 4) -> DataFrame:
-    """Merge every row above the store's high-water marks, in ``batches`` arrival-order batches."""
-    marks = store.high_water_marks()
-    fresh = {s: (df.where(F.col("id") > marks[s]) if s in marks else df) for s, df in logs.items()}
-    for rows, bounds in id_range_batches(fresh, batches):
-        key = ";".join(f"{s}:{lo}-{hi}" for s, (lo, hi) in sorted(bounds.items()))
-        store.apply(key, rows, audience, upto={s: hi for s, (_, hi) in bounds.items()})
-    return store.current()
+    def current(self, audience: DataFrame) -> DataFrame:
+        """The cohort table: one row per user of the audience with cohort activity so far."""
+        return with_cohort(restrict_to_audience(self.bounds(), audience)).select(*COHORT_COLUMNS)
+
+    def changed_blocks(self, logs: Mapping[str, DataFrame]) -> DataFrame:
+        """Blocks of ids whose rows are not all merged yet, with their count and checksum."""
+        parts = [
+            df.select(F.lit(s).alias("log"), _block().alias("block"), F.xxhash64("id", "user_id", LOG_TIME_COLUMN[s]).alias("h"))
+            for s, df in logs.items()
+        ]
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        now = rows.groupBy("log", "block").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(F.col("h").cast("decimal(20,0)")).cast("decimal(38,0)").alias("checksum")
+        )
+        return now.join(self._read("blocks", _BLOCKS), ["log", "block", "rows", "checksum"], "left_anti")
+
+    def record_blocks(self, blocks: DataFrame) -> None:
+        blocks.write.mode("append").parquet(f"{self.path}/blocks")
+
+
+def _block():
+    return F.coalesce(F.floor(F.col("id") / BLOCK_IDS), F.lit(-1)).cast("long")
+
+
+def catch_up(store: CohortStore, logs: Mapping[str, DataFrame], audience: DataFrame) -> DataFrame:
+    """Merge every block of log rows that changed since the last run; return the cohort table."""
+    pending = f"{store.path}/pending/{uuid.uuid4().hex}"
+    store.changed_blocks(logs).write.parquet(pending)
+    blocks = store.spark.read.schema(_BLOCKS).parquet(pending)
+    if not blocks.isEmpty():
+        fresh = {
+            s: df.withColumn("_block", _block())
+            .join(blocks.where(F.col("log") == s).select(F.col("block").alias("_block")), "_block", "left_semi")
+            .drop("_block")
+            for s, df in logs.items()
+        }
+        store.apply(pending, fresh)
+        store.record_blocks(blocks)
+    return store.current(audience)

@@ -12,10 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from retainer.functions.expressions import month_label, plus_hours
-from retainer.operators.activity import COHORT_SOURCES, clean_users, with_cohort
+from retainer.operators.activity import COHORT_SOURCES, clean_users, restrict_to_audience, with_cohort
 from retainer.sources.schemas import LOGS
 from retainer.sources.tables import Tables, read_table
 from retainer.streaming.incremental import CohortStore, catch_up
@@ -32,31 +31,23 @@ def maintain_daily_active_users(
     """Keep per-day distinct audience users current; return the day counts.
 
     The stream keeps each (date, user) pair once (streaming deduplication),
-    so each micro-batch sees only pairs new to the whole history; it writes
-    their per-day counts as that batch's increments, and rewrites the small
-    ``daily_active_users`` table as the sum of all increments.
+    so each micro-batch writes only pairs new to the whole history. Counting
+    them meets the audience on reading, so that an account row may arrive
+    after its log rows.
     """
-    deltas = ChangeTable(spark, f"{home}/increments")
+    pairs_seen = ChangeTable(spark, f"{home}/pairs")
     pairs = (
         activity_stream(spark, root, LOGS, max_files_per_trigger)
-        .join(_audience(spark, root), "user_id", "inner")
         .select(F.col("ts").cast("date").alias("activity_date"), "user_id")
         .dropDuplicates(["activity_date", "user_id"])
     )
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        deltas.write(batch.groupBy("activity_date").agg(F.count(F.lit(1)).alias("new_users")), batch_id)
-        daily_counts(deltas).write.mode("overwrite").parquet(f"{home}/daily_active_users")
+    run_to_end(pairs.writeStream.foreachBatch(pairs_seen.write), f"{home}/checkpoint")
+    return daily_counts(pairs_seen, _audience(spark, root))
 
-    run_to_end(pairs.writeStream.foreachBatch(commit), f"{home}/checkpoint")
-    try:
-        return spark.read.parquet(f"{home}/daily_active_users")
-    except AnalysisException:
-        return spark.createDataFrame([], "activity_date date, active_users bigint")
 
-
-def daily_counts(deltas: ChangeTable) -> DataFrame:
-    return deltas.read().groupBy("activity_date").agg(F.sum("new_users").cast("long").alias("active_users"))
+def daily_counts(pairs: ChangeTable, audience: DataFrame) -> DataFrame:
+    return pairs.read().join(audience, "user_id").groupBy("activity_date").agg(F.count(F.lit(1)).alias("active_users"))
 
 
 def maintain_user_cohorts(
@@ -64,14 +55,14 @@ def maintain_user_cohorts(
 ) -> DataFrame:
     """Keep per-user first and last activity current; return the cohort table.
 
-    State is one (min, max) per audience user; each micro-batch writes the
+    State is one (min, max) per user; each micro-batch writes the
     users whose bounds changed, with their bounds over all history so far.
-    The table is the latest bounds per user, folded with min and max.
+    The table is the latest bounds per user, folded with min and max and then
+    restricted to the audience.
     """
     changes = ChangeTable(spark, f"{home}/changes")
     bounds = (
         activity_stream(spark, root, COHORT_SOURCES, max_files_per_trigger)
-        .join(_audience(spark, root), "user_id", "inner")
         .groupBy("user_id")
         .agg(F.min("ts").alias("first_activity"), F.max("ts").alias("last_activity"))
     )
@@ -79,14 +70,14 @@ def maintain_user_cohorts(
         bounds.writeStream.outputMode("update").foreachBatch(lambda b, i: changes.write(b, i)),
         f"{home}/checkpoint",
     )
-    return current_cohorts(changes)
+    return current_cohorts(changes, _audience(spark, root))
 
 
-def current_cohorts(changes: ChangeTable) -> DataFrame:
+def current_cohorts(changes: ChangeTable, audience: DataFrame) -> DataFrame:
     folded = changes.read().groupBy("user_id").agg(
         F.min("first_activity").alias("first_activity"), F.max("last_activity").alias("last_activity")
     )
-    return with_cohort(folded).select("user_id", "cohort", "first_activity", "last_activity", "max_day")
+    return with_cohort(restrict_to_audience(folded, audience)).select("user_id", "cohort", "first_activity", "last_activity", "max_day")
 
 
 def maintain_first_day_problems(
@@ -103,7 +94,6 @@ def maintain_first_day_problems(
     changes = ChangeTable(spark, f"{home}/changes")
     earliest = (
         activity_stream(spark, root, COHORT_SOURCES, max_files_per_trigger)
-        .join(_audience(spark, root), "user_id", "inner")
         .groupBy("user_id", "item_id")
         .agg(F.min("ts").alias("first_try"))
     )
@@ -111,11 +101,12 @@ def maintain_first_day_problems(
         earliest.writeStream.outputMode("update").foreachBatch(lambda b, i: changes.write(b, i)),
         f"{home}/checkpoint",
     )
-    return first_day_pairs(changes, hours)
+    return first_day_pairs(changes, _audience(spark, root), hours)
 
 
-def first_day_pairs(changes: ChangeTable, hours: int = 24) -> DataFrame:
+def first_day_pairs(changes: ChangeTable, audience: DataFrame, hours: int = 24) -> DataFrame:
     tries = changes.read().groupBy("user_id", "item_id").agg(F.min("first_try").alias("first_try"))
+    tries = tries.join(audience, "user_id")
     firsts = tries.groupBy("user_id").agg(F.min("first_try").alias("first_activity"))
     return (
         tries.where(F.col("item_id").isNotNull())
@@ -137,13 +128,12 @@ def streaming_first_day_problems(spark: SparkSession, root: str) -> DataFrame:
     return maintain_first_day_problems(spark, root, state_dir(spark, root, "streaming_first_day_problems"))
 
 
-def incremental_user_cohorts(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
-    """Catch the stored cohort table up with the logs, merging them in arrival-order batches.
+def incremental_user_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Catch the stored cohort table up with the logs, merging only blocks of rows that changed.
 
-    Only rows above the ids already merged are read, split into consecutive
-    id ranges; batches already in the store's ledger are skipped, so a rerun
-    after a stop resumes where it left off and a later run merges what arrived since.
+    Rows may arrive in any order of ids, and accounts after their rows. A
+    rerun after a stop merges what the stopped run had not recorded.
     """
     t = Tables(spark, root)
     store = CohortStore(spark, state_dir(spark, root, "incremental_user_cohorts"))
-    return catch_up(store, t.logs(COHORT_SOURCES), clean_users(t["users"]), batches)
+    return catch_up(store, t.logs(COHORT_SOURCES), clean_users(t["users"]))

@@ -11,7 +11,7 @@ from retainer.plans import report_jobs, retention_jobs
 from retainer.sources.schemas import LOGS
 from retainer.sources.tables import read_table
 from retainer.streaming import jobs
-from retainer.streaming.incremental import CohortStore, catch_up, id_range_batches
+from retainer.streaming.incremental import CohortStore, catch_up
 from retainer.operators.activity import COHORT_SOURCES, clean_users
 from tests.support import normalise
 
@@ -20,8 +20,8 @@ CHUNKS = 3
 
 def _write_chunked(spark, src_root, dst_root, chunks):
     """Copy tables to folders; each log is appended in id-range chunks (later chunks arrive later)."""
-    for name in ("users",):
-        read_table(spark, src_root, name).write.parquet(f"{dst_root}/{name}.parquet")
+    # Half of the accounts are delivered after their log rows.
+    read_table(spark, src_root, "users").where("id % 2 = 0").write.parquet(f"{dst_root}/users.parquet")
     for name in LOGS:
         df = read_table(spark, src_root, name)
         lo, hi = df.agg(F.min("id"), F.max("id")).first()
@@ -47,6 +47,7 @@ def streamed(spark, odd):
 
 
 def _write_chunked_more(spark, src_root, dst_root):
+    read_table(spark, src_root, "users").where("not id % 2 <=> 0").write.mode("append").parquet(f"{dst_root}/users.parquet")
     for name in LOGS:
         df = read_table(spark, src_root, name)
         lo, hi = df.agg(F.min("id"), F.max("id")).first()
@@ -73,30 +74,31 @@ def test_streaming_first_day_problems(spark, odd, streamed):
     assert normalise(fdp.collect()) == normalise(expected.collect())
 
 
+def _part(logs, i, parts=4):
+    return {s: df.where(F.pmod("id", F.lit(parts)) == i) for s, df in logs.items()}
+
+
 def test_incremental_any_order_and_reapply(spark, odd):
     logs = {s: read_table(spark, odd, s) for s in COHORT_SOURCES}
     audience = clean_users(read_table(spark, odd, "users"))
     store = CohortStore(spark, tempfile.mkdtemp(prefix="run-incr-"))
-    batches = id_range_batches(logs, 4)
-    for i in (3, 1, 0, 2):  # late batches first: cohorts must move earlier as older rows arrive
-        assert store.apply(f"b{i}", batches[i][0], audience)
-    assert not store.apply("b1", batches[1][0], audience)
+    for i in (3, 1, 0, 2):
+        assert store.apply(f"b{i}", _part(logs, i))
+    assert not store.apply("b1", _part(logs, 1))
     expected = retention_jobs.user_cohorts(spark, odd)
-    assert normalise(store.current().collect()) == normalise(expected.collect())
+    assert normalise(store.current(audience).collect()) == normalise(expected.collect())
+    assert store.bounds().count() == store.bounds().select("user_id").distinct().count()
 
 
-def test_catch_up_merges_only_new_rows(spark, odd):
+def test_catch_up_takes_lower_ids_and_accounts_that_arrive_last(spark, odd):
     logs = {s: read_table(spark, odd, s) for s in COHORT_SOURCES}
     audience = clean_users(read_table(spark, odd, "users"))
     store = CohortStore(spark, tempfile.mkdtemp(prefix="run-catchup-"))
-    # First run sees the older half of each log (by arrival id), the second run everything.
-    halves = {}
-    for s, df in logs.items():
-        lo, hi = df.agg(F.min("id"), F.max("id")).first()
-        halves[s] = df.where(F.col("id") <= (lo + hi) // 2)
-    catch_up(store, halves, audience, 3)
-    first_marks = store.high_water_marks()
-    catch_up(store, logs, audience, 3)
-    assert all(store.high_water_marks()[s] > first_marks[s] for s in COHORT_SOURCES)
+    upper = {s: df.where(F.col("id") > df.agg(F.avg("id")).first()[0]) for s, df in logs.items()}
+    before = catch_up(store, upper, audience.where("user_id % 2 = 0"))
+    seen = before.count()
+    found = catch_up(store, logs, audience)
     expected = retention_jobs.user_cohorts(spark, odd)
-    assert normalise(store.current().collect()) == normalise(expected.collect())
+    assert normalise(found.collect()) == normalise(expected.collect())
+    assert before.count() == seen < found.count()
+    assert store.changed_blocks(logs).isEmpty()
