@@ -73,9 +73,8 @@ def churn_classifier(features: DataFrame, end: Column, horizon_days: int = 30, s
     )
     for c in FEATURES:
         data = data.withColumn(c, F.log1p(F.col(c)))
-    labelled = data.where(F.col("label").isNotNull())
-    train, _ = labelled.randomSplit([0.8, 0.2], seed)
-    train_ids = train.select("user_id").withColumn("_train", F.lit(True))
+    data = data.withColumn("_train", F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(5)) > 0)
+    train = data.where(F.col("label").isNotNull() & F.col("_train"))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
@@ -83,7 +82,7 @@ def churn_classifier(features: DataFrame, end: Column, horizon_days: int = 30, s
             LogisticRegression(maxIter=50, regParam=0.01, probabilityCol="_prob"),
         ]
     ).fit(train)
-    scored = model.transform(data).join(train_ids, "user_id", "left")
+    scored = model.transform(data)
     split = F.when(F.col("label").isNull(), "unlabelled").when(F.col("_train"), "train").otherwise("test")
     return scored.select(
         "user_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retainer.operators import hygiene
 from retainer.sources.schemas import LOGS
 from retainer.sources.tables import Tables
-from retainer.sources.workspace import output_path, run_concurrently, write_table
+from retainer.sources.workspace import new_output, publish, run_concurrently, write_table
 
 
 def deduplicate_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -44,18 +44,18 @@ def quarantine_invalid_events(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     parents = {n: t[n] for n in ("users", "problem", "prog_language", "test")}
 
-    def check(source: str) -> str:
+    def check(source: str) -> DataFrame:
         flagged = hygiene.flag_invalid(t[source], hygiene.REFERENCE_CHECKS[source], parents)
         flagged = flagged.withColumn("quarantined", F.size("reasons") > 0)
-        path = output_path(spark, "checked_logs", source, root)
-        flagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
-        return path
+        path = new_output(spark, "checked_logs", source, root)
+        flagged.write.partitionBy("quarantined").parquet(path)
+        publish(spark, path)
+        return spark.read.schema(flagged.schema).parquet(path)
 
-    paths = run_concurrently([lambda log=log: check(log) for log in LOGS])
+    checked = run_concurrently([lambda log=log: check(log) for log in LOGS])
     parts = []
-    for source, path in zip(LOGS, paths):
-        held = spark.read.parquet(path).where(F.col("quarantined").cast("boolean"))
-        parts.append(hygiene.quarantine_reasons(held, source))
+    for source, rows in zip(LOGS, checked):
+        parts.append(hygiene.quarantine_reasons(rows.where("quarantined"), source))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -99,8 +99,7 @@ def session_return_gaps(spark: SparkSession, root: str) -> DataFrame:
 def session_stats_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cohorts = stages.cohorts(spark, root, t)
-    rows = activity.restrict_to_audience(sessions.session_rows(t.logs(LOGS)), stages.audience(spark, root, t))
-    return sessions.session_stats(cohorts, sessions.sessions(rows))
+    return sessions.session_stats(cohorts, sessions.sessions(sessions.session_rows(t.logs(LOGS))))
 
 
 def problem_funnel(spark: SparkSession, root: str) -> DataFrame:

@@ -7,20 +7,26 @@ local-mode session with neither setting gets a fresh temporary folder of its
 own; a cluster session without one is an error, since a machine-local folder
 would not be visible to every executor.
 
+Every run writes to a folder of its own, so results returned earlier stay
+readable; a small ``current`` marker beside the runs names the latest complete one.
+
 Stages are the per-user tables many reports share (the audience, the cohort
-table, the segment table). A stage is written once per session and input root
-as a Parquet table and registered as a temp view; later reports read the
-written table, which also cuts their lineage back to the raw logs.
+table, the segment table). A stage is written once per session and state of
+the input files as a Parquet table and registered as a temp view; later reports
+read the written table, which also cuts their lineage back to the raw logs.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 _WORKSPACE_CONF = "spark.retainer.workspace"
 
@@ -70,19 +76,27 @@ def _view_name(kind: str, name: str, root: str) -> str:
     return f"retainer_{kind}_{name}_{input_key(root)}"
 
 
+def input_version(spark: SparkSession, root: str) -> str:
+    """Changes whenever a table file under ``root`` is added, removed or rewritten; lists files only."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(root)
+    state = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)").alias("h")).agg(F.count("h"), F.sum("h"))
+    return hashlib.sha1(str(tuple(state.first())).encode()).hexdigest()[:12]
+
+
 def stage(spark: SparkSession, name: str, root: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialise ``build()`` once per session and input root, and reuse it.
+    """Materialise ``build()`` once per session and state of the input, and reuse it.
 
-    The first call writes the frame to ``<workspace>/stages/<root key>/<name>``
-    (replacing a copy left by an earlier session, whose input may differ) and
-    registers it as a temp view; later calls read the view.
+    The first call writes the frame to a new folder under
+    ``<workspace>/stages/<root key>/<name>`` and registers it as a temp view;
+    later calls read the view, until a file of the input changes.
     """
-    view = _view_name("stage", name, root)
+    view = _view_name(f"stage_{input_version(spark, root)}", name, root)
     if spark.catalog.tableExists(view):
         return spark.table(view)
-    path = f"{workspace_dir(spark)}/stages/{input_key(root)}/{name}"
-    build().write.mode("overwrite").parquet(path)
-    spark.read.parquet(path).createOrReplaceTempView(view)
+    path = new_output(spark, "stages", name, root)
+    frame = build()
+    frame.write.parquet(path)
+    spark.read.schema(frame.schema).parquet(path).createOrReplaceTempView(view)
     return spark.table(view)
 
 
@@ -90,7 +104,7 @@ def release_stages(spark: SparkSession, root: str | None = None) -> None:
     """Drop the stage views of one input root (or of all roots) from the session.
 
     The written files stay in the workspace; the next ``stage`` call for the
-    same name rebuilds and overwrites them.
+    same name writes a new copy.
     """
     suffix = f"_{input_key(root)}" if root else ""
     for t in spark.catalog.listTables():
@@ -98,15 +112,34 @@ def release_stages(spark: SparkSession, root: str | None = None) -> None:
             spark.catalog.dropTempView(t.name)
 
 
-def output_path(spark: SparkSession, kind: str, name: str, root: str) -> str:
-    """``<workspace>/<kind>/<root key>/<name>``: where a job keeps one output table."""
+def _home(spark: SparkSession, kind: str, name: str, root: str) -> str:
+    """``<workspace>/<kind>/<root key>/<name>``: where a job keeps the runs of one output table."""
     return f"{workspace_dir(spark)}/{kind}/{input_key(root)}/{name}"
 
 
+def new_output(spark: SparkSession, kind: str, name: str, root: str) -> str:
+    """A folder for one run of an output table; ``publish`` makes it the current one."""
+    return f"{_home(spark, kind, name, root)}/run-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, path: str) -> None:
+    home = path.rpartition("/")[0]
+    spark.range(1).select(F.lit(path).alias("path")).coalesce(1).write.mode("overwrite").parquet(f"{home}/current")
+
+
+def output_path(spark: SparkSession, kind: str, name: str, root: str) -> str | None:
+    """The latest complete run of an output table; None before the first."""
+    try:
+        return spark.read.schema("path string").parquet(f"{_home(spark, kind, name, root)}/current").first()["path"]
+    except AnalysisException:
+        return None
+
+
 def write_table(spark: SparkSession, df: DataFrame, kind: str, name: str, root: str) -> str:
-    """Write ``df`` to its output path, replacing an earlier run; return the path."""
-    path = output_path(spark, kind, name, root)
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as the current run of an output table; return its folder."""
+    path = new_output(spark, kind, name, root)
+    df.write.parquet(path)
+    publish(spark, path)
     return path
 
 
@@ -114,7 +147,7 @@ _REPORT_FORMAT_CONF = "spark.retainer.reportFormat"
 
 
 def write_report(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
-    """Write a report table, replacing any earlier run, and return it read back.
+    """Write a report table as its current run and return it read back.
 
     Reports are Parquet; with ``spark.retainer.reportFormat=csv`` a CSV copy
     with a header row is written beside it for tools that want text.

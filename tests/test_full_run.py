@@ -10,11 +10,16 @@ from tests.support import normalise
 def test_full_run_writes_every_report(spark, sf0001):
     summary = {r.report: (r.rows, r.path) for r in full_run.full_retention_run(spark, sf0001).collect()}
     assert set(summary) == set(full_run.REPORTS)
+    earlier = retention_jobs.user_cohorts(spark, sf0001)
+    users = earlier.count()
     for name, (rows, path) in summary.items():
         assert path == output_path(spark, "reports", name, sf0001)
         written = spark.read.parquet(path)
         assert written.count() == rows > 0
         assert normalise(written.collect()) == normalise(getattr(retention_jobs, name)(spark, sf0001).collect())
+        assert output_path(spark, "reports", name, sf0001) != path and written.count() == rows
+    full_run.full_retention_run(spark, sf0001)
+    assert earlier.count() == users
 
 
 def test_csv_copy_of_reports(spark, sf0001):

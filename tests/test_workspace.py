@@ -25,6 +25,16 @@ def test_stage_is_built_once_and_released(spark):
     release_stages(spark, root)
 
 
+def test_stage_follows_its_input(spark):
+    root = tempfile.mkdtemp(prefix="run-stage-input-")
+    build = lambda: spark.read.parquet(f"{root}/t.parquet")
+    spark.range(3).write.parquet(f"{root}/t.parquet")
+    first = stage(spark, "rows", root, build)
+    spark.range(4).write.mode("append").parquet(f"{root}/t.parquet")
+    assert stage(spark, "rows", root, build).count() == 7
+    assert first.count() == 3
+
+
 def test_input_keys_separate_roots():
     assert input_key("/data/a") != input_key("/data/b")
     assert input_key("/data/a/") == input_key("/data/a")
