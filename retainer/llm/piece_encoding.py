@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 BLANK = "▁"  # stands for a space inside pieces
-_REMEMBERED = 700_000
+_REMEMBERED = 1_500_000  # words, about 300 bytes each, in each Python worker
 _codecs: dict[int, PieceCodec] = {}
 
 
@@ -119,7 +119,7 @@ class PieceCodec(dict):
 
     def encode(self, text: str) -> tuple[int, str]:
         """Number of ids, and the ids in decimal joined by commas."""
-        found = [self[w] for w in self.words(text)]
+        found = [*map(self.__getitem__, self.words(text))]
         return sum(n for n, _ in found), ",".join([ids for _, ids in found])
 
     def decode(self, ids: list[int]) -> str:
