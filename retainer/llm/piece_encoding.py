@@ -11,6 +11,7 @@ backwards from the end of the table.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 import zlib
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 
 BLANK = "▁"  # stands for a space inside pieces
 _REMEMBERED = 1_500_000  # words, about 300 bytes each, in each Python worker
+LONGEST_REMEMBERED = 100  # characters
 _codecs: dict[int, PieceCodec] = {}
 
 
@@ -39,38 +41,78 @@ class PieceCodec(dict):
         self.pieces = [library.id_to_piece(i) for i in range(size)]
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(size) if library.is_byte(i)}
         value = {i: b for b, i in self.bytes.items()}
-        self.surface = [bytes([value[i]]) if i in value else p.replace(BLANK, " ").encode() for i, p in enumerate(self.pieces)]
+        self.surface = {str(i): bytes([value[i]]) if i in value else p.replace(BLANK, " ").encode() for i, p in enumerate(self.pieces)}
         special = [library.is_control(i) or library.is_unknown(i) or library.is_unused(i) or library.is_byte(i) for i in range(size)]
         self.ids = {p: i for i, p in enumerate(self.pieces) if not special[i]}
         self.scores = {p: library.get_score(i) for p, i in self.ids.items()}
+        self.neighbours = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         if any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.ids):
             raise ValueError("pieces of this model run across words")
         self.automaton = ahocorasick.Automaton()
-        for p, i in self.ids.items():
-            if self.merged(p) == [p]:
-                self.automaton.add_word(p, (len(p), i))
+        # For each token, what stands at its first and its last character while it is being merged, and since which merge.
+        self.starts: dict[str, list[tuple[float, str]]] = {}
+        self.ends: dict[str, list[tuple[float, str]]] = {}
+        for p in sorted(self.ids, key=len):
+            halves = self.merged(p, until=2)
+            if len(halves) > 2:
+                continue
+            self.automaton.add_word(p, (len(p), self.ids[p]))
+            made = (-self.scores[p], p)
+            if len(p) == 1:
+                self.starts[p] = self.ends[p] = [(-math.inf, p)]
+                continue
+            self.starts[p], self.ends[p] = self._edge(self.starts, halves[0], made), self._edge(self.ends, halves[1], made)
         self.automaton.make_automaton()
         self.lengths = [len(p) for p in self.pieces]
         self.pairs: dict[tuple[int, int], bool] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """A short text's tokens by merging neighbours, best score first and leftmost among equals."""
+    @staticmethod
+    def _edge(edges: dict[str, list[tuple[float, str]]], half: str, made: tuple[float, str]) -> list[tuple[float, str]]:
+        before = edges.get(half, [(-math.inf, half)])
+        if before[-1][0] > made[0]:
+            raise ValueError("pieces of this model are not in the order of their merges")
+        return [*before, made]
+
+    def merged(self, text: str, until: int = 1) -> list[str]:
+        """A short text's tokens by merging neighbours, best score first and leftmost among equals.
+
+        Merging stops when ``until`` parts are left.
+        """
         parts = list(text)
-        while True:
+        while len(parts) > until:
             scores = [self.scores.get(a + b) for a, b in zip(parts, parts[1:])]
             best = max((s for s in scores if s is not None), default=None)
             if best is None:
                 return parts
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
 
     def compatible(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the joined text of two tokens gives just these two; remembered."""
+        """Whether merging the joined text of two tokens gives just these two; remembered.
+
+        Both tokens are built up merge by merge. They stay apart if what meets
+        at their border is never merged before one of the two grows on.
+        """
         if len(self.pairs) >= _REMEMBERED:
             self.pairs.clear()
-        a, b = self.pieces[pair[0]], self.pieces[pair[1]]
-        found = self.pairs[pair] = self.merged(a + b) == [a, b]
-        return found
+        left, right = self.ends[self.pieces[pair[0]]], self.starts[self.pieces[pair[1]]]
+        i = j = 0
+        apart = True
+        while apart:
+            grows_left = left[i + 1][0] if i + 1 < len(left) else math.inf
+            grows_right = right[j + 1][0] if j + 1 < len(right) else math.inf
+            score = self.scores.get(left[i][1] + right[j][1])
+            # Among equal merges the leftmost comes first: the left token's own, then the one across the border.
+            apart = score is None or -score >= grows_left or -score > grows_right
+            if grows_left == grows_right == math.inf:
+                break
+            if grows_left <= grows_right:
+                i += 1
+            else:
+                j += 1
+        self.pairs[pair] = apart
+        return apart
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a text without a blank after another character."""
@@ -100,11 +142,17 @@ class PieceCodec(dict):
         ids.reverse()
         return ids
 
-    def __missing__(self, word: str) -> tuple[int, str]:
+    def __missing__(self, word: str) -> str:
         if len(self) >= _REMEMBERED:
             self.clear()
-        ids = self.encode_word(word)
-        out = self[word] = (len(ids), ",".join(map(str, ids)))
+        # No merge crosses two characters that stand together in no piece, such as a word and the comma after it.
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.neighbours]
+        if cuts:
+            out = ",".join([self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
+        else:
+            out = ",".join(map(str, self.encode_word(word)))
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = out
         return out
 
     def words(self, text: str) -> list[str]:
@@ -117,14 +165,15 @@ class PieceCodec(dict):
             return [BLANK + first, *[BLANK + w for w in rest]]
         return re.findall(f"{BLANK}+[^{BLANK}]*", BLANK + text)
 
-    def encode(self, text: str) -> tuple[int, str]:
-        """Number of ids, and the ids in decimal joined by commas."""
-        found = [*map(self.__getitem__, self.words(text))]
-        return sum(n for n, _ in found), ",".join([ids for _, ids in found])
+    def encode(self, text: str) -> str:
+        """The ids of a text in decimal, joined by commas."""
+        return ",".join(map(self.__getitem__, self.words(text)))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids: blanks become spaces, the leading one goes, bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, ids: str) -> str:
+        """The text of ids as ``encode`` writes them: the leading blank goes, bytes that are no UTF-8 become U+FFFD."""
+        if not ids:
+            return ""
+        return b"".join(map(self.surface.__getitem__, ids.split(","))).decode("utf-8", "replace").removeprefix(" ")
 
 
 def round_trip(documents: DataFrame, model: str | None = None) -> DataFrame:
@@ -146,8 +195,8 @@ def round_trip(documents: DataFrame, model: str | None = None) -> DataFrame:
         for f in frames:
             rows = []
             for doc_id, text in zip(f["doc_id"], f["text"]):
-                count, ids = codec.encode(text or "")
-                decoded = codec.decode([*map(int, ids.split(","))] if ids else [])
+                ids = codec.encode(text or "")
+                count, decoded = ids.count(",") + bool(ids), codec.decode(ids)
                 rows.append((doc_id, count, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]).astype({"doc_id": "Int64"})
 

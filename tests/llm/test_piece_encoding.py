@@ -28,9 +28,9 @@ def test_many_kinds_of_text():
         codec = PieceCodec(f.read())
     texts = [
         "def main(argv):\n    return [x for x in argv if x != '--help']\n\n\n", "The quick brown fox; it's 1,234.56 o'clock!!!", "naïve café Straße Übergröße",
-        "Это пример текста, с пробелами   и знаками", "日本語のテキスト混じり 中文字符", "👩‍👩‍👧 🇩🇪", " lead", "trail  ", "   ", "aaaaaaaaaaaaaaaaaaaaaaaa", "================", "\t\t\tx", "▁x▁▁y", "internationalization antidisestablishmentarianism",
+        "Это пример текста, с пробелами   и знаками", "日本語のテキスト混じり 中文字符", "👩‍👩‍👧 🇩🇪", " lead", "trail  ", "   ", "aaaaaaaaaaaaaaaaaaaaaaaa", "================", "\t\t\tx", "▁x▁▁y", "x" * 300 + ",%%% y.\nZ(a)[b]", "internationalization antidisestablishmentarianism",
     ]
     for text in texts:
-        count, ids = codec.encode(text)
+        ids = codec.encode(text)
         assert ids == ",".join(map(str, library.encode(text))), text
-        assert codec.decode([int(i) for i in ids.split(",")]) == library.decode(library.encode(text)), text
+        assert codec.decode(ids) == library.decode(library.encode(text)), text
