@@ -33,16 +33,15 @@ class _PairCounter:
         self.counts = np.zeros((0, 0), dtype=np.int64)
 
     def _columns(self, problems: np.ndarray) -> np.ndarray:
-        for p in pd.unique(problems):
-            if p not in self.index:
-                self.index[int(p)] = len(self.index)
+        rows, distinct = pd.factorize(problems)
+        at = np.array([self.index.setdefault(p, len(self.index)) for p in distinct.tolist()], dtype=np.int64)
         size = len(self.index)
         if size > self.counts.shape[0]:
             grown = np.zeros((size, size), dtype=np.int64)
             old = self.counts.shape[0]
             grown[:old, :old] = self.counts
             self.counts = grown
-        return np.fromiter((self.index[int(p)] for p in problems), dtype=np.int64, count=len(problems))
+        return at[rows]
 
     def add(self, users: np.ndarray, problems: np.ndarray) -> None:
         """Add the pairs of whole users (every row of each user present)."""

@@ -92,3 +92,29 @@ def top_first_day_items(
         F.col("avg_lifetime").alias("avg_lifetime_days"),
         "rank",
     )
+
+
+def content_mix(first_day: DataFrame, cohorts: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Per cohort: users by the kind of their first-day problems, and how long they stayed.
+
+    ``kinds`` tells which catalogue problems are ``corporate``; others than
+    catalogue problems are ignored. ``content`` is ``corporate``,
+    ``ordinary``, ``both`` or, without such problems, ``none``.
+    """
+    tried = first_day.select("user_id", F.col("item_id").alias("problem_id")).join(kinds, "problem_id")
+    tried = tried.groupBy("user_id").agg(F.bool_or("corporate").alias("_corporate"), F.bool_and("corporate").alias("_only"))
+    content = (
+        F.when(F.col("_only"), "corporate").when(F.col("_corporate"), "both").when(~F.col("_corporate"), "ordinary").otherwise("none")
+    )
+    users = cohorts.select("user_id", "cohort", "max_day").join(tried, "user_id", "left")
+    grouped = users.groupBy("cohort", content.alias("content")).agg(
+        F.count("*").alias("cnt_users"), F.sum("max_day").alias("_days"), F.count_if(F.col("max_day") >= 30).alias("_stayed")
+    )
+    return grouped.select(
+        "cohort",
+        "content",
+        "cnt_users",
+        pct("cnt_users", F.sum("cnt_users").over(Window.partitionBy("cohort"))).alias("share_users"),
+        mean2("_days", "cnt_users").alias("avg_lifetime"),
+        pct("_stayed", "cnt_users").alias("d30_r_retention"),
+    )

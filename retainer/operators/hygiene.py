@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainer.functions.expressions import elapsed_micros
 from retainer.sources.schemas import LOG_TIME_COLUMN
+from retainer.sources.workspace import checkpointed
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
@@ -41,25 +42,27 @@ REFERENCE_CHECKS: dict[str, tuple[tuple[str, str, str, str], ...]] = {
 }
 
 
-def flag_invalid(log: DataFrame, checks, parents: Mapping[str, DataFrame]) -> DataFrame:
+def unknown_references(log: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of ``column`` that ``parent`` lacks; a hot user is one row."""
+    refs = log.where(F.col(column).isNotNull()).select(column).distinct()
+    return refs.join(parent.select(F.col(key).alias(column)), column, "left_anti")
+
+
+def flag_invalid(log: DataFrame, unknown: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     """Add ``reasons``: the unresolved references of each row (empty when valid).
 
-    For each check, the log's distinct non-null references are anti-joined
-    with the referenced keys, giving the set of unknown values (aggregated,
-    so a hot user is one row); the raw rows are then probed against that set.
-    Unknown values are normally few, so the probe is a broadcast chosen by
-    size and the raw log is never shuffled; if they are many, it falls back
-    to a shuffled join that adaptive execution splits on skew.
+    ``unknown`` pairs each reason with the one-column set of values that it
+    applies to. Give written tables: Spark then knows how small they are and
+    broadcasts them, and the raw log is not shuffled. If they are large, it
+    falls back to a shuffled join that adaptive execution splits on skew.
     """
-    out = log
     flags: list[Column] = []
-    for i, (reason, column, parent, key) in enumerate(checks):
-        refs = log.where(F.col(column).isNotNull()).select(column).distinct()
-        unknown = refs.join(parents[parent].select(F.col(key).alias(column)), column, "left_anti")
-        out = out.join(unknown.withColumn(f"_unknown{i}", F.lit(True)), column, "left")
+    columns = log.columns
+    for i, (reason, values) in enumerate(unknown):
+        log = log.join(values.withColumn(f"_unknown{i}", F.lit(True)), values.columns[0], "left")
         flags.append(F.when(F.col(f"_unknown{i}"), F.lit(reason)))
     reasons = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    return out.withColumn("reasons", reasons).drop(*[f"_unknown{i}" for i in range(len(checks))])
+    return log.select(*columns, reasons.alias("reasons"))
 
 
 def quarantine_reasons(flagged: DataFrame, source: str) -> DataFrame:
@@ -98,7 +101,8 @@ def late_arrivals(rows: DataFrame, max_delay_hours: int = 24) -> DataFrame:
     ids = rows.repartition("source", "_blk").groupBy("source", "_blk", "id").agg(F.min("ts").alias("ts"))
     # Block maxima come straight from the scan with map-side partial
     # aggregation (copies do not change a maximum), so they add no full shuffle.
-    blocks = rows.groupBy("source", "_blk").agg(F.max("ts").alias("_bmax"))
+    # They are used twice below, so they are stored instead of scanning again.
+    blocks = checkpointed(rows.groupBy("source", "_blk").agg(F.max("ts").alias("_bmax")))
     blocks = blocks.withColumn("_sup", F.shiftright("_blk", SUPER_BITS))
     supers = blocks.groupBy("source", "_sup").agg(F.max("_bmax").alias("_smax"))
     supers = supers.withColumn(

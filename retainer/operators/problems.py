@@ -166,7 +166,7 @@ def submission_code_stats(codesubmit: DataFrame) -> DataFrame:
     )
     codes = (
         codesubmit.where(F.col("code").isNotNull())
-        .select("problem_id", "code")
+        .select("problem_id", F.sha2("code", 256).alias("_code"))  # texts stay out of the shuffle
         .distinct()
         .groupBy("problem_id")
         .agg(F.count(F.lit(1)).alias("distinct_codes"))
@@ -180,9 +180,9 @@ def submission_code_stats(codesubmit: DataFrame) -> DataFrame:
     )
 
 
-# Accepted run-time texts, after trimming: seconds with an 's' unit, or HH:MM:SS[.fff].
+# Accepted run-time texts, after trimming: seconds with an 's' unit, or HH:MM:SS.fff.
 SECONDS_FORM = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*s$"
-CLOCK_FORM = r"^([0-9]+):([0-5][0-9]):([0-5][0-9](\.[0-9]*)?)$"
+CLOCK_FORM = r"^([0-9]{2}):([0-5][0-9]):([0-5][0-9]\.[0-9]{3})$"
 
 
 def _readable(text: Column) -> Column:
@@ -316,6 +316,39 @@ def pass_rate_by_complexity(codesubmit: DataFrame, problem: DataFrame) -> DataFr
     )
 
 
+def problem_kinds(problem: DataFrame) -> DataFrame:
+    """``(problem_id, corporate)``: whether a company owns the catalogue problem."""
+    return problem.groupBy(F.col("id").alias("problem_id")).agg((F.count("company_id") > 0).alias("corporate"))
+
+
+def pass_rate_by_kind(codesubmit: DataFrame, audience: DataFrame, problem: DataFrame) -> DataFrame:
+    """How often corporate, ordinary and unknown (not in the catalogue) problems are passed.
+
+    Submissions are distinct ids of audience users. They are counted per
+    (problem, user) pair, then per (kind, user), so no distinct count runs
+    over a few hot keys.
+    """
+    subs = codesubmit.select("problem_id", "user_id", "id", F.coalesce(F.col("is_false") == 0, F.lit(False)).alias("_ok")).distinct()
+    pairs = subs.groupBy("problem_id", "user_id").agg(F.count("*").alias("_subs"), F.count_if("_ok").alias("_passes"))
+    kind = F.when(F.col("corporate"), "corporate").when(~F.col("corporate"), "ordinary").otherwise("unknown")
+    pairs = restrict_to_audience(pairs, audience).join(problem_kinds(problem), "problem_id", "left").withColumn("kind", kind)
+    per_user = pairs.groupBy("kind", "user_id").agg(
+        F.sum("_subs").alias("_subs"), F.sum("_passes").alias("_passes"), F.count("*").alias("_pairs"), F.count_if(F.col("_passes") > 0).alias("_solved")
+    )
+    per_kind = per_user.groupBy("kind").agg(
+        F.count("*").alias("users"),
+        F.sum("_subs").alias("submissions"),
+        F.sum("_passes").alias("passed"),
+        F.sum("_pairs").alias("attempts"),
+        F.sum("_solved").alias("solved"),
+    )
+    distinct_problems = pairs.select("kind", "problem_id").distinct().groupBy("kind").agg(F.count("problem_id").alias("problems"))
+    return per_kind.join(distinct_problems, "kind").select(
+        "kind", "problems", "users", "submissions", "passed", pct("passed", "submissions").alias("pass_rate"),
+        "attempts", "solved", pct("solved", "attempts").alias("solve_rate"),
+    )
+
+
 def time_to_first_submission(cohorts: DataFrame, codesubmit: DataFrame) -> DataFrame:
     """Per cohort: users, users who ever submitted, their share, and the exact median of
     complete minutes from first activity to first submission."""

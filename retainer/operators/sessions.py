@@ -50,6 +50,7 @@ def sessions(rows: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFra
     )
     per_bucket = (
         bucketed.select("user_id", "_bucket", "ts", "source", "id")
+        .repartition("user_id", "_bucket")  # both steps below then run without another shuffle
         .distinct()
         .groupBy("user_id", "_bucket")
         .agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"), F.count(F.lit(1)).alias("_events"))

@@ -45,7 +45,12 @@ def quarantine_invalid_events(spark: SparkSession, root: str) -> DataFrame:
     parents = {n: t[n] for n in ("users", "problem", "prog_language", "test")}
 
     def check(source: str) -> DataFrame:
-        flagged = hygiene.flag_invalid(t[source], hygiene.REFERENCE_CHECKS[source], parents)
+        unknown = []
+        for reason, column, parent, key in hygiene.REFERENCE_CHECKS[source]:
+            values = hygiene.unknown_references(t[source], column, parents[parent], key)
+            path = write_table(spark, values, "unknown_references", f"{source}-{column}", root)
+            unknown.append((reason, spark.read.schema(values.schema).parquet(path)))
+        flagged = hygiene.flag_invalid(t[source], unknown)
         flagged = flagged.withColumn("quarantined", F.size("reasons") > 0)
         path = new_output(spark, "checked_logs", source, root)
         flagged.write.partitionBy("quarantined").parquet(path)

@@ -210,8 +210,12 @@ def churn_classifier(spark: SparkSession, root: str) -> DataFrame:
     """First-week churn classifier; returns every cohort user's score and split."""
     t = Tables(spark, root)
     cohorts = stages.cohorts(spark, root, t)
-    daily = models.daily_activity(t.logs(models.ACTIVITY_KINDS))
-    features = models.first_week_features(cohorts, daily)
+    features = stage(
+        spark,
+        "first_week_features",
+        root,
+        lambda: models.first_week_features(cohorts, models.daily_activity(t.logs(models.ACTIVITY_KINDS))),
+    )
     end = activity.log_rows(t.logs(COHORT_SOURCES), COHORT_SOURCES).agg(F.max("ts")).scalar()
     return models.churn_classifier(features, end)
 
@@ -241,6 +245,12 @@ def pass_rate_by_complexity(spark: SparkSession, root: str) -> DataFrame:
     return problems.pass_rate_by_complexity(t["codesubmit"], t["problem"])
 
 
+def pass_rate_by_problem_kind(spark: SparkSession, root: str) -> DataFrame:
+    """Pass and solve rates of corporate against ordinary problems, to test whether harder tasks drive users away."""
+    t = Tables(spark, root)
+    return problems.pass_rate_by_kind(t["codesubmit"], stages.audience(spark, root, t), t["problem"]).orderBy("kind")
+
+
 def complexity_progression(spark: SparkSession, root: str) -> DataFrame:
     """Cohort users by the complexity of their first passed problem and the highest one they passed."""
     t = Tables(spark, root)

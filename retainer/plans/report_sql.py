@@ -174,7 +174,7 @@ FROM codesubmit GROUP BY problem_id
 """
 
 _SECONDS = r"'^([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*s$'"
-_CLOCK = r"'^([0-9]+):([0-5][0-9]):([0-5][0-9](\.[0-9]*)?)$'"
+_CLOCK = r"'^([0-9]{2}):([0-5][0-9]):([0-5][0-9]\.[0-9]{3})$'"
 
 PARSE_TIME_SPENT_SQL = f"""
 WITH t AS (SELECT DISTINCT id, time_spent, regexp_replace(time_spent, '^\\s+|\\s+$', '', 'g') AS x FROM codesubmit)

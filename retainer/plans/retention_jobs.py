@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainer.operators import activity, first_day, retention, segments
+from retainer.operators import activity, first_day, problems, retention, segments
 from retainer.operators.activity import COHORT_SOURCES, COVERAGE_SOURCES
 from retainer.plans import stages
 from retainer.sources.schemas import LOGS, PROBLEM_LOGS
@@ -99,6 +99,13 @@ def first_day_problems(spark: SparkSession, root: str) -> DataFrame:
     return _first_day(spark, root, Tables(spark, root))
 
 
+def first_day_content_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: whether users began with corporate or ordinary problems, and how long they stayed."""
+    t = Tables(spark, root)
+    mix = first_day.content_mix(_first_day(spark, root, t), stages.cohorts(spark, root, t), problems.problem_kinds(t["problem"]))
+    return mix.orderBy("cohort", "content")
+
+
 def first_day_problem_ranking(spark: SparkSession, root: str) -> DataFrame:
     return first_day.item_ranking(_first_day(spark, root, Tables(spark, root)))
 

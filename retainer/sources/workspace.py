@@ -48,6 +48,18 @@ def workspace_dir(spark: SparkSession) -> str:
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once, its lineage cut by a reliable checkpoint.
+
+    It lies in the session's checkpoint folder; when the session names none,
+    one is set inside the shared workspace.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(workspace_dir(df.sparkSession) + "/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 _STATE_CONF = "spark.retainer.stateDir"
 
 
