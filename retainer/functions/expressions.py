@@ -94,3 +94,13 @@ def week_start(ts: Column | str) -> Column:
 def flag(predicate: Column) -> Column:
     """1 where ``predicate`` holds, else 0 (null counts as 0)."""
     return F.when(predicate, 1).otherwise(0)
+
+
+def trimmed(text: Column | str) -> Column:
+    """``text`` without white space at its ends; every Unicode blank counts."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
+def is_blank(text: Column | str) -> Column:
+    """True for null texts and texts of white space only."""
+    return F.coalesce(~_col(text).rlike(r"(?U)\S"), F.lit(True))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retainer.functions.expressions import REPORT_DECIMAL, month_label, pct, whole_days
+from retainer.functions.expressions import REPORT_DECIMAL, month_label, pct, trimmed, whole_days
 from retainer.operators.activity import COHORT_SOURCES
 
 
@@ -96,7 +96,7 @@ def purchase_conversion(cohorts: DataFrame, transactions: DataFrame) -> DataFram
 
 def email_key(col: str = "email"):
     """E-mail without surrounding white space, Unicode lower-cased."""
-    return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
+    return F.lower(trimmed(col))
 
 
 def duplicate_accounts(users: DataFrame) -> DataFrame:

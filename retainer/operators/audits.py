@@ -98,3 +98,17 @@ def audit_domain(df: DataFrame, table: str, column: str, allowed: Iterable) -> D
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return _union(parts)
+
+
+def audit_other_parent(
+    child: DataFrame, column: str, owner: str, parent: DataFrame, parent_owner: str
+) -> DataFrame:
+    """Rows whose ``column`` names a ``parent`` row that belongs to another owner than the row's own.
+
+    Rows are counted per (reference, owner) before the join; references to
+    nothing do not violate. One row ``(violations)``.
+    """
+    refs = child.groupBy(F.col(column).alias("_ref"), F.col(owner).alias("_mine")).agg(F.count("*").alias("_n"))
+    owners = parent.select(F.col("id").alias("_ref"), F.col(parent_owner).alias("_theirs")).distinct()
+    wrong = refs.join(owners, "_ref").where(F.col("_mine") != F.col("_theirs"))
+    return wrong.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))

@@ -13,12 +13,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainer.functions.expressions import month_index, month_label, pct, ratio_half_up
+from retainer.functions.expressions import is_blank, month_index, month_label, pct, ratio_half_up
 from retainer.operators.activity import STAFF_MAX_ID, restrict_to_audience
 from retainer.sources.schemas import LOG_TIME_COLUMN
 
-_BLANK = r"^\s*$"
-
 
 def _union(parts):
     out = parts[0]
@@ -58,7 +56,6 @@ def monthly_active_users(logs: Mapping[str, DataFrame], audience: DataFrame, coh
     )
 
 
-
 def monthly_stickiness(logs: Mapping[str, DataFrame], audience: DataFrame) -> DataFrame:
     """Per calendar month: monthly actives, user-days and stickiness (mean daily over monthly actives).
 
@@ -162,8 +159,11 @@ def user_activity_profile(logs: Mapping[str, DataFrame], cohorts: DataFrame) ->
 
 
 def test_engagement(teststart: DataFrame, testresult: DataFrame, tests: DataFrame) -> DataFrame:
-    """Per test: starts, starters, answering users and answers given (distinct ids)."""
-    answered = F.col("answer_id").isNotNull() | F.col("value").isNotNull()
+    """Per test: starts, starters, answering users and answers given (distinct ids).
+
+    A result row with neither an answer id nor a non-blank value is a skipped question, not an answer.
+    """
+    answered = F.col("answer_id").isNotNull() | ~is_blank("value")
     events = _union(
         [
             teststart.select("test_id", "user_id", F.lit("start").alias("kind"), "id", F.lit(False).alias("answered")),
@@ -172,13 +172,12 @@ def test_engagement(teststart: DataFrame, testresult: DataFrame, tests: DataFram
     ).distinct()
     per_user = events.groupBy("test_id", "user_id").agg(
         F.count_if(F.col("kind") == "start").alias("_starts"),
-        F.count_if(F.col("kind") == "result").alias("_results"),
         F.count_if((F.col("kind") == "result") & F.col("answered")).alias("_answers"),
     )
     per_test = per_user.groupBy("test_id").agg(
         F.sum("_starts").cast("long").alias("starts"),
         F.count_if(F.col("_starts") > 0).alias("starters"),
-        F.count_if(F.col("_results") > 0).alias("answering_users"),
+        F.count_if(F.col("_answers") > 0).alias("answering_users"),
         F.sum("_answers").cast("long").alias("answers"),
     )
     names = tests.groupBy(F.col("id").alias("test_id")).agg(F.min("name").alias("name"))
@@ -189,7 +188,7 @@ def test_engagement(teststart: DataFrame, testresult: DataFrame, tests: DataFram
 
 def question_skip_rate(testresult: DataFrame) -> DataFrame:
     """Per question: records (distinct ids), skipped (no answer and no non-blank value), skip rate."""
-    skipped = F.col("answer_id").isNull() & (F.col("value").isNull() | F.col("value").rlike(_BLANK))
+    skipped = F.col("answer_id").isNull() & is_blank("value")
     records = testresult.select("question_id", "id", skipped.alias("_skipped")).distinct()
     per_q = records.groupBy("question_id").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("_skipped").alias("skipped")

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainer.functions.expressions import REPORT_DECIMAL, elapsed_micros, mean2, month_label, pct
+from retainer.functions.expressions import REPORT_DECIMAL, elapsed_micros, is_blank, mean2, month_label, pct, trimmed
 from retainer.operators.activity import restrict_to_audience
 
-_BLANK = r"^\s*$"
-
 
 def _names(problem: DataFrame, key: str = "problem_id") -> DataFrame:
     return problem.groupBy(F.col("id").alias(key)).agg(F.min("name").alias("name"))
@@ -153,7 +151,7 @@ def submission_code_stats(codesubmit: DataFrame) -> DataFrame:
         codesubmit.select(
             "problem_id",
             "id",
-            F.coalesce(F.col("code").rlike(_BLANK), F.lit(False)).alias("_blank"),
+            (F.col("code").isNotNull() & is_blank("code")).alias("_blank"),
             F.char_length("code").alias("_chars"),
         )
         .distinct()
@@ -189,16 +187,12 @@ def _readable(text: Column) -> Column:
     return text.rlike(SECONDS_FORM) | text.rlike(CLOCK_FORM)
 
 
-def _trimmed_time_spent() -> Column:
-    return F.regexp_replace(F.col("time_spent"), r"^\s+|\s+$", "")
-
-
 def time_spent_millis() -> Column:
     """``time_spent`` text as whole milliseconds (half up); null when missing or unreadable.
 
     Arithmetic is decimal, so ``0.0005 s`` rounds to 1 ms exactly.
     """
-    text = _trimmed_time_spent()
+    text = trimmed("time_spent")
     seconds_ms = F.regexp_extract(text, SECONDS_FORM, 1).cast("decimal(38,9)") * 1000
     clock_ms = (
         F.regexp_extract(text, CLOCK_FORM, 1).cast("decimal(38,9)") * 3_600_000
@@ -216,7 +210,7 @@ def parse_time_spent(codesubmit: DataFrame) -> DataFrame:
     """
     status = (
         F.when(F.col("time_spent").isNull(), "missing")
-        .when(_readable(_trimmed_time_spent()), "ok")
+        .when(_readable(trimmed("time_spent")), "ok")
         .otherwise("unreadable")
     )
     return codesubmit.select(

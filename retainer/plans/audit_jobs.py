@@ -14,7 +14,7 @@ from retainer.sources.tables import Tables, raw_table_counts
 from retainer.sources.workspace import write_table
 
 # (child table, column, parent table, parent key): every reference the schema declares
-# among the tables that exist; pages, questions, answers and transaction kinds have no table.
+# among these tables; ``content_jobs`` audits those to pages, questions, answers and homework.
 FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("users", "referal_user", "users", "id"),
     ("users", "company_id", "company", "id"),

@@ -58,15 +58,15 @@ SELECT uc.user_id, uc.cohort, uc.max_day,
 FROM uc
 """
 
-TEST_ENGAGEMENT_SQL = """
+TEST_ENGAGEMENT_SQL = f"""
 WITH ids AS (SELECT test_id FROM teststart UNION SELECT test_id FROM testresult),
+given AS (SELECT * FROM testresult WHERE answer_id IS NOT NULL OR NOT regexp_matches(value, {_BLANK})),
 names AS (SELECT id, min(name) AS name FROM test GROUP BY id)
 SELECT ids.test_id, names.name,
   (SELECT CAST(count(DISTINCT id) AS BIGINT) FROM teststart s WHERE s.test_id = ids.test_id) AS starts,
   (SELECT CAST(count(DISTINCT user_id) AS BIGINT) FROM teststart s WHERE s.test_id = ids.test_id) AS starters,
-  (SELECT CAST(count(DISTINCT user_id) AS BIGINT) FROM testresult r WHERE r.test_id = ids.test_id) AS answering_users,
-  (SELECT CAST(count(DISTINCT id) AS BIGINT) FROM testresult r WHERE r.test_id = ids.test_id
-     AND (answer_id IS NOT NULL OR value IS NOT NULL)) AS answers
+  (SELECT CAST(count(DISTINCT user_id) AS BIGINT) FROM given g WHERE g.test_id = ids.test_id) AS answering_users,
+  (SELECT CAST(count(DISTINCT id) AS BIGINT) FROM given g WHERE g.test_id = ids.test_id) AS answers
 FROM ids LEFT JOIN names ON names.id = ids.test_id
 """
 

@@ -7,15 +7,17 @@ the report is meant to be read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainer.operators import activity, first_day, problems, retention, segments
+from retainer.operators import activity, cohort_comparison, first_day, problems, publishing, retention, segments
 from retainer.operators.activity import COHORT_SOURCES, COVERAGE_SOURCES
 from retainer.plans import stages
 from retainer.sources.schemas import LOGS, PROBLEM_LOGS
 from retainer.sources.tables import Tables
-from retainer.sources.workspace import stage, write_report
+from retainer.sources.workspace import stage, write_report, write_table
 
 
 def activity_log(spark: SparkSession, root: str) -> DataFrame:
@@ -190,3 +192,51 @@ def first_problem_retention(spark: SparkSession, root: str) -> DataFrame:
     names = t["problem"].select(F.col("id").alias("first_problem"), "name")
     cols = ["first_problem", "name", "cnt_users"] + retention.retention_columns()
     return report.join(names, "first_problem", "left").select(*cols).orderBy("first_problem")
+
+
+def _last_activity(t: Tables) -> Column:
+    """Latest time in the cohort-defining logs, over all accounts."""
+    return activity.log_rows(t.logs(COHORT_SOURCES), COHORT_SOURCES).agg(F.max("ts")).scalar()
+
+
+def first_day_paths(spark: SparkSession, root: str) -> DataFrame:
+    """In which order users take their first steps, and how long each order makes them stay."""
+    t = Tables(spark, root)
+    steps = cohort_comparison.STEPS
+    rows = activity.log_rows(t.logs(steps), steps)
+    return cohort_comparison.first_day_paths(stages.cohorts(spark, root, t), rows).orderBy(F.desc("cnt_users"), "path")
+
+
+def retention_change_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: how much of the change in day-30 retention comes from a changed mix of segments."""
+    users = segments.activity_segments(stages.user_profile(spark, root))
+    return cohort_comparison.change_decomposition(users).orderBy("cohort")
+
+
+def cohort_lifetime_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Log-rank tests of the lifetimes of every pair of monthly cohorts."""
+    t = Tables(spark, root)
+    return cohort_comparison.lifetime_comparison(stages.cohorts(spark, root, t), _last_activity(t)).orderBy("cohort_a", "cohort_b")
+
+
+def retention_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Which first-day behaviours go with staying 30 days, all others held equal."""
+    t = Tables(spark, root)
+    sources = ("coderun", "codesubmit", "teststart")
+    passes = t["codesubmit"].where("is_false = 0").select("user_id", F.col("created_at").alias("ts"))
+    build = lambda: cohort_comparison.first_day_behaviours(
+        stages.cohorts(spark, root, t),
+        stages.audience(spark, root, t),
+        activity.log_rows(t.logs(sources), sources),
+        passes,
+        first_day.earliest_attempts(t.logs(PROBLEM_LOGS)),
+        problems.problem_kinds(t["problem"]),
+    )
+    return cohort_comparison.retention_drivers(stage(spark, "first_day_behaviours", root, build), _last_activity(t))
+
+
+def publishable_activity_log(spark: SparkSession, root: str) -> DataFrame:
+    """Write the audience's activity without private data; user keys differ between runs."""
+    t = Tables(spark, root)
+    shown = publishing.publishable_log(t.logs(LOGS), stages.cohorts(spark, root, t), secrets.token_hex(32))
+    return spark.read.schema(shown.schema).parquet(write_table(spark, shown, "published", "activity_log", root))

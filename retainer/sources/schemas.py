@@ -135,6 +135,41 @@ SCHEMAS: dict[str, T.StructType] = {
         ("db_cred", _STR, True),
         ("welcome_bonus", _S, True),
     ),
+    "page": _struct(
+        ("id", _L, False),
+        ("path", _STR, False),
+        ("name", _STR, False),
+        ("title", _STR, True),
+        ("description", _STR, True),
+        ("keywords", _STR, True),
+    ),
+    "testquestion": _struct(
+        ("id", _L, False),
+        ("test_id", _L, False),
+        ("question_num", _I, True),
+        ("value", _STR, False),
+        ("tag", _STR, False),
+        ("type_question", _STR, True),
+        ("explanation", _STR, False),
+        ("explanation_cost", _I, False),
+    ),
+    "testanswer": _struct(
+        ("id", _L, False),
+        ("question_id", _L, False),
+        ("value", _STR, False),
+        ("option", _I, True),
+        ("is_correct", _B, False),
+    ),
+    "problem_to_company": _struct(
+        ("id", _L, False),
+        ("company_id", _L, False),
+        ("problem_id", _L, False),
+        ("name", _STR, True),
+        ("task", _STR, True),
+        ("cost", _S, True),
+        ("bonus", _S, True),
+        ("priority", _DEC, True),
+    ),
 }
 
 # Primary key of each table.
@@ -157,6 +192,8 @@ PROBLEM_LOGS: tuple[str, ...] = ("coderun", "codesubmit")
 
 CATALOGUES: tuple[str, ...] = ("problem", "prog_language", "languagetoproblem", "test", "company")
 RAW_TABLES: tuple[str, ...] = ("users",) + LOGS + CATALOGUES
+# What the catalogue reports read besides: site pages, test content and clients' homework.
+CONTENT_TABLES: tuple[str, ...] = ("page", "testquestion", "testanswer", "problem_to_company")
 
 
 def not_null_columns(table: str) -> list[str]:
