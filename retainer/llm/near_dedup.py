@@ -6,9 +6,9 @@ labelled shingles with the smallest hashes, in text order. Two documents agree
 in an entry only if they share these shingles and hold them in the same order,
 so agreement follows edit similarity, not just overlap.
 
-Documents that agree in an entry form a bucket and are compared with the
-bucket's smallest document only, so work grows with the members of a bucket,
-not their pairs. A banded alignment of the two shingle sequences decides.
+Documents that agree in an entry form a bucket and are compared with its most
+typical document only, the one that meets most others in all its buckets. So
+work grows with the members of a bucket, not their pairs. A banded alignment of the two shingle sequences decides.
 Links join into classes by connected components.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainer.llm.common import components, written
@@ -108,7 +108,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def candidates(documents: DataFrame, entries: int, kept: int) -> DataFrame:
-    """Distinct ``(doc_id, hub)`` pairs: each document with the smallest one of each of its buckets."""
+    """Distinct ``(doc_id, hub)`` pairs: each document with the most typical one of each of its buckets."""
 
     def sketches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -118,8 +118,11 @@ def candidates(documents: DataFrame, entries: int, kept: int) -> DataFrame:
             )
 
     members = written(documents.mapInPandas(sketches, "doc_id long, bucket long"), "sketches")
-    hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    return members.join(hubs.select("bucket", "hub"), "bucket").where("doc_id != hub").select("doc_id", "hub").distinct()
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    met = F.sum("size").over(Window.partitionBy("doc_id"))  # one row per sketch entry
+    shared = written(members.join(sizes, "bucket").select("doc_id", "bucket", met.alias("met")), "buckets")
+    hubs = shared.groupBy("bucket").agg(F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("hub"))
+    return shared.join(hubs, "bucket").where("doc_id != hub").select("doc_id", "hub").distinct()
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, entries: int = 20, kept: int = 3) -> DataFrame:

@@ -49,3 +49,20 @@ def test_sketch_depends_on_order():
     a = np.arange(1, 40, dtype=np.uint64)
     same = sketch(a, 50, 3) == sketch(np.concatenate([a[20:], a[:20]]), 50, 3)
     assert 0 < same.sum() < 50 and (sketch(a, 50, 3) == sketch(a.copy(), 50, 3)).all()
+
+
+def test_links_through_a_document_that_is_not_the_smallest(spark):
+    """Made-up variants that are all alike one original, the last document, but not one another."""
+    draw = np.random.default_rng(2)
+    original = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(40):
+        words = list(original)
+        for at in draw.choice(np.arange(5, 115, 10), 2, replace=False):
+            words[at] = f"other{i}"
+        texts.append(" ".join(words))
+    texts.append(" ".join(original))
+    alike = [aligned_similarity(shingles(texts[-1]), shingles(t)) for t in texts]
+    assert min(alike) >= 0.8 and aligned_similarity(shingles(texts[0]), shingles(texts[1])) == 0
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["class_id"] for r in rows} == {0}
