@@ -146,7 +146,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, entrie
     parts = pairs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
     others = pairs.join(parts, "hub").select("doc_id", "hub", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)").alias("part"))
     heads = parts.select(F.col("hub").alias("doc_id"), "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    texts = named.join(others.unionByName(heads), "doc_id")
+    # The pairs grow with the documents, so they are never broadcast.
+    texts = named.join(others.unionByName(heads).hint("merge"), "doc_id")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         mine = group["doc_id"] == group["hub"]
