@@ -6,10 +6,13 @@ labelled shingles with the smallest hashes, in text order. Two documents agree
 in an entry only if they share these shingles and hold them in the same order,
 so agreement follows edit similarity, not just overlap.
 
-Documents that agree in an entry form a bucket and are compared with its most
-typical document only, the one that meets most others in all its buckets. So
-work grows with the members of a bucket, not their pairs. A banded alignment of the two shingle sequences decides.
-Links join into classes by connected components.
+Documents that agree in an entry form a bucket and are first compared with its
+most typical document, the hub, the one that meets most others in all its
+buckets. That puts most of a bucket into one class. Then every pair of a bucket
+that is still in different classes is compared, in blocks of bounded size: the
+shingles that two documents share bound their similarity, so only pairs with
+enough of them are aligned. A banded alignment of the two shingle sequences
+decides. Links join into classes by connected components.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from retainer.llm.words import word_hashes
 WORDS = 5
 SIMILARITY = 0.8
 GROUP = 256  # documents compared with one hub in one go
+BLOCK = 512  # documents in each half of a block whose pairs are all compared
+_COLUMNS = 4096  # shingles counted in one go
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,14 +64,14 @@ def occurrences(values: np.ndarray) -> np.ndarray:
 
 def sketch(sequence: np.ndarray, entries: int, kept: int) -> np.ndarray:
     """One hash per entry: of the ``kept`` smallest labelled shingles in text order."""
-    labelled = _mixed(sequence + occurrences(sequence) * _MIX)
+    marked = labelled(sequence)
     salts = np.arange(1, entries + 1, dtype=np.uint64) * _MIX
     out = np.zeros(entries, np.uint64)
     for i in range(entries):
-        ranks = _mixed(labelled ^ salts[i])
+        ranks = _mixed(marked ^ salts[i])
         least = np.sort(np.argpartition(ranks, kept)[:kept]) if len(ranks) > kept else np.arange(len(ranks))
         value = np.uint64(i)
-        for x in labelled[least].tolist():
+        for x in marked[least].tolist():
             value = ((int(value) ^ x) * 0x9E3779B97F4A7C15 + 1) & 0xFFFFFFFFFFFFFFFF
             value ^= value >> 32
         out[i] = value
@@ -107,22 +112,100 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return matched / (total - matched) if matched >= needed else 0.0
 
 
-def candidates(documents: DataFrame, entries: int, kept: int) -> DataFrame:
-    """Distinct ``(doc_id, hub)`` pairs: each document with the most typical one of each of its buckets."""
+def labelled(sequence: np.ndarray) -> np.ndarray:
+    """Hashes of the shingles with their occurrence numbers; no two of a document are equal."""
+    return _mixed(sequence + occurrences(sequence) * _MIX)
+
+
+def fingerprint(sequence: np.ndarray) -> int:
+    """One hash for the whole sequence; equal texts have equal ones."""
+    return int(_mixed(sequence + np.arange(len(sequence), dtype=np.uint64) * _MIX).sum(dtype=np.uint64))
+
+
+def shared_shingles(sequences: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """How many labelled shingles each of the documents ``rows`` has in common with each document."""
+    sizes = [len(s) for s in sequences]
+    _, column, holders = np.unique(np.concatenate([labelled(s) for s in sequences]), return_inverse=True, return_counts=True)
+    several = holders[column] > 1
+    column, owner = (np.cumsum(holders > 1) - 1)[column[several]], np.repeat(np.arange(len(sizes)), sizes)[several]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    out = np.zeros((len(rows), len(sizes)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+        holds = np.zeros((len(sizes), _COLUMNS), np.float32)
+        holds[owner[part], column[part] - start] = 1
+        out += holds[rows] @ holds.T
+    return out
+
+
+def class_links(sequences: list[np.ndarray], classes: np.ndarray, similarity: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Links between the classes of documents, from all pairs of documents in different classes.
+
+    Classes that links already connect are not compared again.
+    """
+    names, members = np.unique(classes, return_counts=True)
+    largest = classes == names[members.argmax()]
+    rows = np.flatnonzero(~largest)  # each pair has a document outside the largest class
+    sizes = np.array([len(s) for s in sequences])
+    needed = np.ceil(similarity * (sizes[rows, None] + sizes) / (1 + similarity) - 1e-9)
+    once = largest | (np.arange(len(sizes)) > rows[:, None])
+    alike = (shared_shingles(sequences, rows) >= needed) & (classes[rows, None] != classes) & once
+    joined, links = {c: c for c in names.tolist()}, []
+    for i, j in zip(*(x.tolist() for x in np.nonzero(alike))):
+        a, b = joined[int(classes[rows[i]])], joined[int(classes[j])]
+        if a != b and aligned_similarity(sequences[rows[i]], sequences[j], similarity):
+            links.append((a, b))
+            joined = {c: b if to == a else to for c, to in joined.items()}
+    return links
+
+
+def buckets(documents: DataFrame, entries: int, kept: int) -> DataFrame:
+    """Members of all buckets of two or more: ``bucket``, ``doc_id``, ``print``, and the bucket's ``hub`` with its ``hub_print``."""
 
     def sketches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            found = [(i, sketch(s, entries, kept)) for i, t in zip(f["doc_id"], f["text"]) if len(s := shingles(t))]
+            found = [(i, fingerprint(s), sketch(s, entries, kept)) for i, t in zip(f["doc_id"], f["text"]) if len(s := shingles(t))]
+            ids, prints, entered = zip(*found) if found else ([], [], [[]])
             yield pd.DataFrame(
-                {"doc_id": np.repeat([i for i, _ in found], entries).astype("int64"), "bucket": np.concatenate([s for _, s in found] or [[]]).astype("uint64").view("int64")}
+                {
+                    "doc_id": np.repeat(ids, entries).astype("int64"),
+                    "print": np.repeat(np.array(prints, np.uint64), entries).view("int64"),
+                    "bucket": np.concatenate(entered).astype("uint64").view("int64"),
+                }
             )
 
-    members = written(documents.mapInPandas(sketches, "doc_id long, bucket long"), "sketches")
+    members = written(documents.mapInPandas(sketches, "doc_id long, print long, bucket long"), "sketches")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     met = F.sum("size").over(Window.partitionBy("doc_id"))  # one row per sketch entry
-    shared = written(members.join(sizes, "bucket").select("doc_id", "bucket", met.alias("met")), "buckets")
-    hubs = shared.groupBy("bucket").agg(F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("hub"))
-    return shared.join(hubs, "bucket").where("doc_id != hub").select("doc_id", "hub").distinct()
+    shared = written(members.join(sizes, "bucket").select("doc_id", "print", "bucket", met.alias("met")), "shared")
+    typical = F.max_by(F.struct("doc_id", "print"), F.struct("met", -F.col("doc_id")))
+    hubs = shared.groupBy("bucket").agg(typical.alias("h")).select("bucket", F.col("h.doc_id").alias("hub"), F.col("h.print").alias("hub_print"))
+    return written(shared.drop("met").join(hubs, "bucket"), "buckets")
+
+
+def open_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Blocks that hold every pair of a bucket in different classes: ``doc_id``, ``class``, ``bucket``, ``low``, ``high``.
+
+    Hubs are left out, as all members were compared with them, and of equal
+    texts in one class one is enough. A bucket's largest class and the rest are
+    dealt into parts; a block is two parts, not both of the largest class. So
+    rows grow with the members as long as few are outside the largest class.
+    """
+    known = members.where("print != hub_print").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    texts = written(
+        known.groupBy("bucket", F.coalesce("component", "doc_id").alias("class"), "print").agg(F.min("doc_id").alias("doc_id")), "texts"
+    )
+    sizes = texts.groupBy("bucket", "class").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("bucket").agg(
+        F.max_by("class", F.struct("size", "class")).alias("largest"),
+        F.ceil((F.sum("size") - F.max("size")) / BLOCK).cast("int").alias("rest"),
+        F.ceil(F.max("size") / BLOCK).cast("int").alias("most"),
+    )
+    part = "cast(if(class = largest, rest + pmod(xxhash64(doc_id), most), pmod(xxhash64(doc_id), rest)) as int)"
+    others = "filter(sequence(0, if(part < rest, rest + most, rest) - 1), other -> other != part)"
+    dealt = texts.join(mixed.where("rest > 0"), "bucket").withColumn("part", F.expr(part)).withColumn("other", F.explode(F.expr(others)))
+    return dealt.select("doc_id", "class", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, entries: int = 20, kept: int = 3) -> DataFrame:
@@ -141,7 +224,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, entrie
     columns are ignored.
     """
     named = documents.select("doc_id", "text").where("doc_id is not null")
-    pairs = written(candidates(named, entries, kept), "pairs")
+    members = buckets(named, entries, kept)
+    pairs = written(members.where("doc_id != hub").select("doc_id", "hub").distinct(), "pairs")
     # Very common hubs are dealt out: each part has the hub's text and a bounded number of others.
     parts = pairs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
     others = pairs.join(parts, "hub").select("doc_id", "hub", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)").alias("part"))
@@ -158,6 +242,15 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, entrie
 
     links = texts.groupBy("hub", "part").applyInPandas(compare, "a long, b long")
     classes = written(components(links), "classes")
+
+    def compare_all(group: pd.DataFrame) -> pd.DataFrame:
+        found = class_links([shingles(t) for t in group["text"]], group["class"].to_numpy(), similarity)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    blocks = named.join(open_blocks(members, classes).hint("merge"), "doc_id")
+    more = written(blocks.groupBy("bucket", "low", "high").applyInPandas(compare_all, "a long, b long"), "more-links")
+    if not more.isEmpty():
+        classes = written(components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)), "classes")
     sizes = classes.groupBy("component").agg(F.count("*").alias("class_size"))
     classes = classes.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component"), "class_size")
     return documents.select("doc_id").join(classes, "doc_id", "left").select(

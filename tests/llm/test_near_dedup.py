@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 
+from retainer.llm import near_dedup
 from retainer.llm.near_dedup import aligned_similarity, near_duplicates, shingles, sketch
 
 
@@ -66,3 +67,38 @@ def test_links_through_a_document_that_is_not_the_smallest(spark):
     assert min(alike) >= 0.8 and aligned_similarity(shingles(texts[0]), shingles(texts[1])) == 0
     rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r["class_id"] for r in rows} == {0}
+
+
+def test_variants_alike_one_another_but_not_the_most_typical_one(spark):
+    """Made-up variants of one text, with similarities around 0.8, against all pairs."""
+    draw = np.random.default_rng(3)
+    words = np.array([f"w{i}" for i in range(300)], object)
+    texts = []
+    for i in range(400):
+        variant = words.copy()
+        at = draw.choice(300, draw.integers(3, 7), replace=False)
+        variant[at] = [f"other{i}x{n}" for n in range(len(at))]
+        texts.append(variant)
+    same = np.array([np.lib.stride_tricks.sliding_window_view(t == words, 5).all(1) for t in texts], int)
+    shared = same @ same.T  # no word is used twice, so shared runs of words stand at equal places
+    alike = shared / (2 * same.shape[1] - shared) >= 0.8
+    classes = np.arange(len(texts))
+    while (least := np.where(alike | np.eye(len(texts), dtype=bool), classes, len(texts)).min(1)).tolist() != classes.tolist():
+        classes = least
+    rows = near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert 1 < len(set(classes.tolist())) < 400
+    assert {r["doc_id"]: r["class_id"] for r in rows} == dict(enumerate(classes.tolist()))
+
+
+def test_blocks_cover_every_pair_in_different_classes(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 3)
+    classes = [0] * 11 + [11] * 4 + [15, 16, 17]
+    members = spark.createDataFrame([(7, i, i, -1, -1) for i in range(18)], "bucket long, doc_id long, print long, hub long, hub_print long")
+    known = spark.createDataFrame(list(enumerate(classes[:15])), "node long, component long")
+    blocks = {}
+    for r in near_dedup.open_blocks(members, known).collect():
+        assert r["class"] == classes[r["doc_id"]]
+        blocks.setdefault((r["low"], r["high"]), []).append(r["doc_id"])
+    met = {p for b in blocks.values() for p in combinations(sorted(b), 2)}
+    assert {(a, b) for a, b in combinations(range(18), 2) if classes[a] != classes[b]} <= met
+    assert len(blocks) > 3
