@@ -17,6 +17,7 @@ from retainer.functions.expressions import month_label, plus_hours
 from retainer.operators.activity import COHORT_SOURCES, clean_users, restrict_to_audience, with_cohort
 from retainer.sources.schemas import LOGS
 from retainer.sources.tables import Tables, read_table
+from retainer.sources.workspace import write_table
 from retainer.streaming.incremental import CohortStore, catch_up
 from retainer.streaming.logs import ChangeTable, activity_stream, run_to_end, state_dir
 
@@ -28,7 +29,7 @@ def _audience(spark: SparkSession, root: str) -> DataFrame:
 def maintain_daily_active_users(
     spark: SparkSession, root: str, home: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep per-day distinct audience users current; return the day counts.
+    """Keep per-day distinct audience users current; publish the day counts as a table and return it.
 
     The stream keeps each (date, user) pair once (streaming deduplication),
     so each micro-batch writes only pairs new to the whole history. Counting
@@ -43,7 +44,8 @@ def maintain_daily_active_users(
     )
 
     run_to_end(pairs.writeStream.foreachBatch(pairs_seen.write), f"{home}/checkpoint")
-    return daily_counts(pairs_seen, _audience(spark, root))
+    counts = daily_counts(pairs_seen, _audience(spark, root))
+    return spark.read.schema(counts.schema).parquet(write_table(spark, counts, "streamed", "daily_active_users", root))
 
 
 def daily_counts(pairs: ChangeTable, audience: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from retainer.plans import report_jobs, retention_jobs
 from retainer.sources.schemas import LOGS
 from retainer.sources.tables import read_table
+from retainer.sources.workspace import output_path
 from retainer.streaming import jobs
 from retainer.streaming.incremental import CohortStore, catch_up
 from retainer.operators.activity import COHORT_SOURCES, clean_users
@@ -62,6 +63,13 @@ def test_streaming_daily_active_users(spark, odd, streamed):
     assert normalise(dau.select("activity_date", "active_users").collect()) == normalise(expected.collect())
 
 
+def test_daily_counts_are_published_for_other_readers(spark, odd, streamed):
+    path = output_path(spark, "streamed", "daily_active_users", streamed[0])
+    assert path is not None
+    expected = report_jobs.daily_active_users(spark, odd)
+    assert normalise(spark.read.parquet(path).select("activity_date", "active_users").collect()) == normalise(expected.collect())
+
+
 def test_streaming_user_cohorts(spark, odd, streamed):
     _, _, coh, _ = streamed
     expected = retention_jobs.user_cohorts(spark, odd)
