@@ -76,34 +76,45 @@ def fit(samples: Iterable[tuple[str, bool]]) -> SecretModel:
     return SecretModel(_transitions(secret) - _transitions(plain) if secret and plain else None)
 
 
-def train(documents: DataFrame, sample_rows: int = 10_000, seed: int = 5) -> SecretModel:
-    """Fit the models to tokens of about ``sample_rows`` documents, chosen by a hash of text and id.
-
-    The patterns label the samples: values that they match are secrets, other
-    tokens of eight or more characters are ordinary.
-    """
-    total = documents.count()
-    if not total:
-        return SecretModel(None)
-    rate = min(1.0, sample_rows / total)
-    sample = documents.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < rate * (1 << 20))
+def _labelled(documents: DataFrame, secret: bool) -> DataFrame:
+    """Distinct tokens of the texts: values that the patterns match, or other tokens of eight or more characters."""
 
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            rows = set()
+            tokens = set()
             for text in f["text"].dropna():
                 known = pattern_spans(text)
-                for _, a, b in known:
-                    rows.add((re.split(r"[:=\x20\"']+", text[a:b])[-1], True))
+                if secret:
+                    tokens.update(re.split(r"[:=\x20\"']+", text[a:b])[-1] for _, a, b in known)
+                    continue
                 for m in re.finditer(r"[A-Za-z0-9+/_=-]{8,}", text):
                     if not any(a < m.end() and m.start() < b for _, a, b in known):
-                        rows.add((m[0][:64], False))
-            yield pd.DataFrame(sorted(rows), columns=["token", "secret"])
+                        tokens.add(m[0][:64])
+            yield pd.DataFrame({"token": sorted(tokens)}, dtype=object)
+
+    return documents.select("text").mapInPandas(label, "token string").distinct()
+
 
-    tokens = documents.sparkSession.createDataFrame([], "token string, secret boolean")
-    tokens = sample.select("text").mapInPandas(label, tokens.schema).distinct()
-    kept = tokens.where(F.col("secret") | (F.pmod(F.xxhash64("token"), F.lit(16)) == 0))
-    return fit(sorted((r["token"], r["secret"]) for r in kept.collect()))
+def train(documents: DataFrame, sample_rows: int = 10_000, seed: int = 5) -> SecretModel:
+    """Fit the models to tokens that the patterns label as secret or ordinary.
+
+    Secrets can be rare, so they are looked for in all documents; of more than
+    ``sample_rows`` different ones, as many are used, chosen by a hash. Ordinary
+    tokens come from about ``sample_rows`` documents, chosen by a hash of the
+    id, or from all documents if these have none.
+    """
+
+    def some(tokens: DataFrame) -> list[str]:
+        return [r["token"] for r in tokens.orderBy(F.xxhash64("token", F.lit(seed)), "token").limit(sample_rows).collect()]
+
+    secrets = some(_labelled(documents, secret=True))
+    if not secrets:
+        return SecretModel(None)
+    rate = min(1.0, sample_rows / documents.count())
+    sample = documents.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < rate * (1 << 20))
+    kept = _labelled(sample, secret=False).where(F.pmod(F.xxhash64("token"), F.lit(16)) == 0)
+    plain = [r["token"] for r in kept.collect()] or some(_labelled(documents, secret=False))
+    return fit([(t, True) for t in secrets] + [(t, False) for t in plain])
 
 
 def found(spark: SparkSession, model: SecretModel, text: Column) -> Column:
