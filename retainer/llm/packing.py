@@ -11,6 +11,7 @@ documents that it reads, so texts and tokens are never shuffled.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -20,6 +21,7 @@ import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,10 +38,16 @@ class ByteEncoder(dict):
     whose blanks all stand before a visible character is encoded word by word,
     and words are remembered (a bounded number of them). Any other text is
     encoded in one piece.
+
+    ``tokenizer`` is the vocabulary's tokenizer file, if it has one. Its added
+    tokens, such as an end mark, each have an id of their own; texts that
+    contain one are encoded by the tokenizers library.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, tokenizer: str | None = None):
         super().__init__()
+        self._added = [t["content"] for t in json.loads(tokenizer)["added_tokens"]] if tokenizer else []
+        self._library = Tokenizer.from_str(tokenizer) if self._added else None
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
@@ -53,6 +61,8 @@ class ByteEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return np.array(self._library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *words = text.split(" ")
         if not all(words) or any(w[0].isspace() for w in words):
             return self._whole(text)
@@ -105,20 +115,29 @@ def pack(documents: DataFrame, vocabulary: str | None = None, end: int = 0, leng
     """Tokenise documents, end each with token ``end``, and pack them into sequences of ``length``.
 
     ``vocabulary`` is a rank file of byte-level tokens, by default
-    ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR``. Returns one row
+    ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR``; a tokenizer file
+    of the same name ending in ``.json`` gives its added tokens. Returns one row
     per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``. Only documents longer than a sequence are
     cut. A null text counts as empty, which gives a piece of the end token
     alone. Repeated rows are packed each; other columns are ignored.
     """
-    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as f:
         ranks = f.read()
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    tokenizer = None
+    if os.path.exists(beside := os.path.splitext(path)[0] + ".json"):
+        with open(beside, encoding="utf-8") as f:
+            tokenizer = f.read()
+    shared = documents.sparkSession.sparkContext.broadcast((ranks, tokenizer))
     last = np.array([end], "<u4").tobytes()
 
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = zlib.crc32(shared.value)
-        encoder = _encoders.get(key) or _encoders.setdefault(key, ByteEncoder(shared.value))
+        ranks, tokenizer = shared.value
+        key = zlib.crc32((tokenizer or "").encode(), zlib.crc32(ranks))
+        if key not in _encoders:
+            _encoders[key] = ByteEncoder(ranks, tokenizer)
+        encoder = _encoders[key]
         fit, base = BestFit(length, places), TaskContext.get().partitionId() << 32
         for f in frames:
             rows = []

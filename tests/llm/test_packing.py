@@ -15,7 +15,6 @@ from retainer.llm.packing import BestFit, pack
 
 def test_pieces_and_sequences(documents, rows, empty):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     found = pack(documents, length=256).collect()
     want = []
     for r in rows:
@@ -46,3 +45,13 @@ def test_best_fit_is_tight_in_bounded_space():
 def test_fullest_sequence_closes_first():
     fit = BestFit(10, 2)
     assert [fit.place(s) for s in (7, 6, 9, 4)] == [(0, 0), (1, 0), (2, 0), (1, 6)]
+
+
+def test_an_end_mark_in_a_text_is_one_token(spark):
+    """The text is made up."""
+    documents = spark.createDataFrame([(1, "one<|endoftext|> two")], "doc_id long, text string")
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = library.encode("one<|endoftext|> two", add_special_tokens=False).ids
+    assert library.token_to_id("<|endoftext|>") in ids
+    (row,) = pack(documents).collect()
+    assert (row["length"], row["ids_crc32"]) == (len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4").tobytes()))
