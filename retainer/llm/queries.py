@@ -17,6 +17,7 @@ from retainer.llm.license_scan import scan_licenses
 from retainer.llm.near_dedup import near_duplicates
 from retainer.llm.packing import pack
 from retainer.llm.piece_encoding import round_trip
+from retainer.llm.resampling import resample
 from retainer.llm.secret_scan import scan_secrets
 from retainer.llm.sharding import interleave
 from retainer.llm.substring_dedup import remove_repeats
@@ -91,3 +92,8 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document once passages of 20 or more words that stand earlier are cut."""
     cut = remove_repeats(_table(spark, root, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by likeness to the ``benchmark`` texts."""
+    return resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=25)
