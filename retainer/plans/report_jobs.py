@@ -21,6 +21,7 @@ from retainer.operators import (
     segments,
     sessions,
 )
+from retainer.operators import linked_accounts as linked
 from retainer.operators.activity import COHORT_SOURCES
 from retainer.plans import stages
 from retainer.sources.schemas import LOGS
@@ -342,3 +343,9 @@ def first_session_retention(spark: SparkSession, root: str) -> DataFrame:
     user_sessions = sessions.sessions(sessions.session_rows(t.logs(LOGS)))
     users = sessions.first_session_lengths(stages.cohorts(spark, root, t), user_sessions)
     return retention.rolling_retention(users, by=("first_session",)).orderBy("first_session")
+
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that share an e-mail address or a rare submission, in groups that probably are one person each."""
+    t = Tables(spark, root)
+    return linked.linked_accounts(t["users"], t["codesubmit"])

@@ -12,7 +12,19 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainer.operators import activity, cohort_comparison, first_day, problems, publishing, retention, segments
+from retainer.operators import (
+    activity,
+    breaks,
+    cohort_comparison,
+    first_day,
+    problems,
+    publishing,
+    retention,
+    segments,
+    start_effect,
+    step_sequences as sequences,
+    uncertainty,
+)
 from retainer.operators.activity import COHORT_SOURCES, COVERAGE_SOURCES
 from retainer.plans import stages
 from retainer.sources.schemas import LOGS, PROBLEM_LOGS
@@ -240,3 +252,36 @@ def publishable_activity_log(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     shown = publishing.publishable_log(t.logs(LOGS), stages.cohorts(spark, root, t), secrets.token_hex(32))
     return spark.read.schema(shown.schema).parquet(write_table(spark, shown, "published", "activity_log", root))
+
+
+def retention_uncertainty(spark: SparkSession, root: str) -> DataFrame:
+    """Retention and lifetimes per monthly cohort with 95% intervals."""
+    return uncertainty.retention_uncertainty(stages.cohorts(spark, root)).orderBy("cohort", "metric")
+
+
+def corporate_start_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Retention after starting with a corporate or an ordinary problem, with users made comparable."""
+    t = Tables(spark, root)
+    users = start_effect.first_starts(
+        stages.cohorts(spark, root, t),
+        first_day.earliest_attempts(t.logs(PROBLEM_LOGS)),
+        t["problem"].where("company_id is not null").select(F.col("id").alias("item_id")).distinct(),
+        stages.audience(spark, root, t).select("user_id", (F.col("is_referrer") == 1).alias("referred")),
+        t["teststart"].groupBy("user_id").agg(F.min("created_at").alias("first_test")),
+        _last_activity(t),
+    )
+    return start_effect.start_effect(users).orderBy("start", "day")
+
+
+def retention_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of steady day-30 retention, overall and per activity segment."""
+    users = stages.user_profile(spark, root)
+    seen = users.where(F.col("first_activity") <= _last_activity(Tables(spark, root)) - F.expr("interval 30 days"))
+    return breaks.retention_breaks(seen.withColumn("segment", segments.segment_label())).orderBy("segment", "first_week")
+
+
+def step_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of problems and tests in users' first week, and how many of those who follow each stay 30 days."""
+    t = Tables(spark, root)
+    steps = sequences.first_steps(t.logs(("coderun", "codesubmit", "teststart")))
+    return sequences.step_sequences(stages.cohorts(spark, root, t), steps, _last_activity(t)).orderBy(F.desc("users"), "sequence")

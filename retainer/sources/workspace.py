@@ -181,3 +181,38 @@ def run_concurrently(actions: Iterable[Callable[[], object]], max_jobs: int = 8)
     actions = list(actions)
     with ThreadPoolExecutor(max_workers=max(1, min(max_jobs, len(actions)))) as pool:
         return [f.result() for f in [pool.submit(a) for a in actions]]
+
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class Scratch:
+    """Intermediate tables of one computation, each in a new folder of the workspace.
+
+    Writing a table and reading it back cuts the lineage: a lost executor costs
+    a reread, not a recomputation. Shuffle files of the write are freed at once,
+    not when the driver's garbage is collected.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name = spark, name
+        self._made: list[str] = []
+
+    def written(self, df: DataFrame) -> DataFrame:
+        path = f"{workspace_dir(self._spark)}/scratch/{uuid.uuid4().hex}-{self._name}"
+        before = self._spark.conf.get(_FREE_SHUFFLES)
+        self._spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self._spark.conf.set(_FREE_SHUFFLES, before)
+        self._made.append(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def keep_last(self) -> None:
+        """Remove all tables that this object wrote, but for the latest one."""
+        jvm = self._spark._jvm
+        for path in self._made[:-1]:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._made = self._made[-1:]
