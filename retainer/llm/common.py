@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: written intermediate tables and connected components."""
+"""Helpers shared by the corpus operators: written intermediate tables, lower case, and joins with frequent keys."""
 
 from __future__ import annotations
 
@@ -38,31 +38,22 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of undirected ``(a, b)`` links as ``(node, component)``.
+HOT_KEYS = 100_000
+_SMALL = 1_000
 
-    ``component`` is the smallest node reachable. Each pass hangs every
-    neighbour of a node under the smallest one (first the larger neighbours,
-    then the smaller ones), until every component is a star around its
-    smallest node; the number of passes grows with the logarithm of the
-    longest chain. Only nodes that have a link are returned.
+
+def spread_join(rows: DataFrame, per_key: DataFrame, key: str, deal: str, counts: DataFrame) -> DataFrame:
+    """``rows`` joined with ``per_key``, which has one row per ``key``, without all rows of a frequent key in one task.
+
+    ``counts`` has ``n`` rows per ``key``. Rows of frequent keys are dealt into
+    parts by a hash of the column ``deal``, and their one row of ``per_key``
+    goes to every part. A key is frequent if it has over a thousand rows and
+    over a 100,000th of all, so there are never more than ``HOT_KEYS``, few
+    enough to broadcast.
     """
-    edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        small = large.groupBy("a").agg(F.min("b").alias("m"))
-        edges = written(
-            large.join(small, "a")
-            .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-            .select("e.*").where("a > b").distinct(),
-            "links",
-        )
-    roots = edges.select(F.col("b").alias("node")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", "node"))
+    limit = max(_SMALL, (counts.agg(F.sum("n")).first()[0] or 0) // HOT_KEYS)
+    hot = F.broadcast(counts.where(F.col("n") > limit).select(key, F.ceil(F.col("n") / limit).cast("int").alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    left = rows.join(hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(deal), parts).cast("int")).drop("_parts")
+    right = per_key.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return left.join(right, [key, "_part"]).drop("_part")

@@ -19,7 +19,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainer.llm.common import ascii_lower, written
+from retainer.llm.common import ascii_lower, spread_join, written
 from retainer.sources.workspace import workspace_dir
 from retainer.streaming.logs import ChangeTable, run_to_end
 
@@ -103,7 +103,8 @@ def deduplicate(documents: DataFrame, digest=sha256) -> DataFrame:
     )
     texts = written(texts, "texts")
     clashing = texts.groupBy("digest").count().where("count > 1").select("digest")
-    found = prints.join(groups.select("digest", "keep_id", "group_size"), "digest")
+    copies = groups.select("digest", F.col("group_size").alias("n"))
+    found = spread_join(prints, groups.select("digest", "keep_id", "group_size"), "digest", "doc_id", copies)
     if not clashing.isEmpty():
         apart = prints.join(clashing, "digest", "left_semi").join(texts, ["digest", "sha"])
         found = found.join(clashing, "digest", "left_anti").unionByName(apart.select(found.columns))

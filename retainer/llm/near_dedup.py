@@ -13,6 +13,10 @@ that is still in different classes is compared, in blocks of bounded size: the
 shingles that two documents share bound their similarity, so only pairs with
 enough of them are aligned. A banded alignment of the two shingle sequences
 decides. Links join into classes by connected components.
+
+Text that very many documents have in common, such as a notice, fills a bucket
+with documents that are not alike. There, only documents that share one of
+their rarest shingles are compared, which alike ones always do.
 """
 
 from __future__ import annotations
@@ -24,13 +28,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainer.llm.common import components, written
+from retainer.llm.common import spread_join, written
 from retainer.llm.words import word_hashes
+from retainer.operators.graph import components
 
 WORDS = 5
 SIMILARITY = 0.8
 GROUP = 256  # documents compared with one hub in one go
 BLOCK = 512  # documents in each half of a block whose pairs are all compared
+SAMPLED = 64  # shingles of a document among which the rarest are looked for
+SHARED = 38  # of these, two documents at the least similarity have fewer in common with a probability under 0.0001
 _COLUMNS = 4096  # shingles counted in one go
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -176,38 +183,79 @@ def buckets(documents: DataFrame, entries: int, kept: int) -> DataFrame:
             )
 
     members = written(documents.mapInPandas(sketches, "doc_id long, print long, bucket long"), "sketches")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    met = F.sum("size").over(Window.partitionBy("doc_id"))  # one row per sketch entry
-    shared = written(members.join(sizes, "bucket").select("doc_id", "print", "bucket", met.alias("met")), "shared")
+    sizes = written(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
+    met = F.sum("n").over(Window.partitionBy("doc_id"))  # one row per sketch entry
+    shared = written(spread_join(members, sizes, "bucket", "doc_id", sizes).select("doc_id", "print", "bucket", met.alias("met")), "shared")
     typical = F.max_by(F.struct("doc_id", "print"), F.struct("met", -F.col("doc_id")))
     hubs = shared.groupBy("bucket").agg(typical.alias("h")).select("bucket", F.col("h.doc_id").alias("hub"), F.col("h.print").alias("hub_print"))
-    return written(shared.drop("met").join(hubs, "bucket"), "buckets")
+    return written(spread_join(shared.drop("met"), hubs, "bucket", "doc_id", sizes), "buckets")
 
 
-def open_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Blocks that hold every pair of a bucket in different classes: ``doc_id``, ``class``, ``bucket``, ``low``, ``high``.
+def open_texts(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The documents of each bucket that may be alike one in another class: ``bucket``, ``class``, ``doc_id``.
 
     Hubs are left out, as all members were compared with them, and of equal
-    texts in one class one is enough. A bucket's largest class and the rest are
-    dealt into parts; a block is two parts, not both of the largest class. So
-    rows grow with the members as long as few are outside the largest class.
+    texts in one class one is enough.
     """
     known = members.where("print != hub_print").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    texts = written(
-        known.groupBy("bucket", F.coalesce("component", "doc_id").alias("class"), "print").agg(F.min("doc_id").alias("doc_id")), "texts"
-    )
+    texts = known.groupBy("bucket", F.coalesce("component", "doc_id").alias("class"), "print").agg(F.min("doc_id").alias("doc_id"))
+    return written(texts.drop("print"), "texts")
+
+
+def class_sizes(texts: DataFrame) -> DataFrame:
+    """Per bucket with several classes: ``largest`` class, its number of blocks ``most``, that of the ``rest``, and ``n`` texts."""
     sizes = texts.groupBy("bucket", "class").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("bucket").agg(
         F.max_by("class", F.struct("size", "class")).alias("largest"),
         F.ceil((F.sum("size") - F.max("size")) / BLOCK).cast("int").alias("rest"),
         F.ceil(F.max("size") / BLOCK).cast("int").alias("most"),
+        F.sum("size").alias("n"),
     )
+    return written(mixed.where("rest > 0"), "mixed")
+
+
+def blocks(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Blocks that hold every pair of a bucket in different classes: ``doc_id``, ``class``, ``bucket``, ``low``, ``high``.
+
+    A bucket's largest class and the rest are dealt into parts; a block is two
+    parts, not both of the largest class. So rows grow with the members as long
+    as few are outside the largest class.
+    """
     part = "cast(if(class = largest, rest + pmod(xxhash64(doc_id), most), pmod(xxhash64(doc_id), rest)) as int)"
     others = "filter(sequence(0, if(part < rest, rest + most, rest) - 1), other -> other != part)"
-    dealt = texts.join(mixed.where("rest > 0"), "bucket").withColumn("part", F.expr(part)).withColumn("other", F.explode(F.expr(others)))
+    dealt = spread_join(texts, sizes.drop("n"), "bucket", "doc_id", sizes).withColumn("part", F.expr(part)).withColumn("other", F.explode(F.expr(others)))
     return dealt.select("doc_id", "class", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
+def by_rare_shingles(documents: DataFrame, crowded: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """New buckets for the texts of ``crowded`` ones, one per rare shingle, as ``bucket``, ``class``, ``doc_id``.
+
+    Two sets with enough members in common share one of the rarest few of each.
+    Of a long document, a sample of shingles chosen by hash stands for all, the same
+    ones in alike documents. What a document shares with very many others is
+    not rare, unless nearly all of it is.
+    """
+
+    def sampled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            found = []
+            for doc_id, group, text in zip(f["doc_id"], f["class"], f["text"]):
+                marked = labelled(shingles(text))
+                # Documents alike a short one are short, too, and none of their shingles is left out.
+                short = len(marked) <= similarity * SAMPLED
+                shared = int(np.ceil(similarity * len(marked) - 1e-9)) if short else SHARED
+                least = np.sort(_mixed(marked * _MIX))[:SAMPLED].view("int64")
+                found.append(pd.DataFrame({"doc_id": doc_id, "class": group, "bucket": least, "rarest": len(least) - shared + 1}))
+            yield pd.concat(found) if found else pd.DataFrame({"doc_id": [], "class": [], "bucket": [], "rarest": []}, dtype="int64")
+
+    texts = documents.join(crowded.select("doc_id", "class").distinct().hint("merge"), "doc_id")
+    entries = written(texts.mapInPandas(sampled, "doc_id long, class long, bucket long, rarest int"), "entries")
+    holders = written(entries.groupBy("bucket").agg(F.count("*").alias("n")), "holders")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "bucket"))
+    rare = spread_join(entries, holders, "bucket", "doc_id", holders).withColumn("place", place)
+    return written(rare.where("place <= rarest and n > 1").select("bucket", "class", "doc_id").distinct(), "rare")
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, entries: int = 20, kept: int = 3) -> DataFrame:
     """Classes of near-duplicate documents.
 
@@ -247,8 +295,15 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, entrie
         found = class_links([shingles(t) for t in group["text"]], group["class"].to_numpy(), similarity)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    blocks = named.join(open_blocks(members, classes).hint("merge"), "doc_id")
-    more = written(blocks.groupBy("bucket", "low", "high").applyInPandas(compare_all, "a long, b long"), "more-links")
+    texts = open_texts(members, classes)
+    sizes = class_sizes(texts)
+    paired = blocks(texts, sizes.where("rest = 1"))
+    crowded = texts.join(sizes.where("rest > 1").select("bucket"), "bucket", "left_semi")
+    if not crowded.isEmpty():
+        rare = by_rare_shingles(named, crowded, similarity)
+        paired = paired.union(blocks(rare, class_sizes(rare)))
+    compared = named.join(paired.hint("merge"), "doc_id").groupBy("bucket", "low", "high")
+    more = written(compared.applyInPandas(compare_all, "a long, b long"), "more-links")
     if not more.isEmpty():
         classes = written(components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)), "classes")
     sizes = classes.groupBy("component").agg(F.count("*").alias("class_size"))

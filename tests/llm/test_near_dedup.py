@@ -95,10 +95,62 @@ def test_blocks_cover_every_pair_in_different_classes(spark, monkeypatch):
     classes = [0] * 11 + [11] * 4 + [15, 16, 17]
     members = spark.createDataFrame([(7, i, i, -1, -1) for i in range(18)], "bucket long, doc_id long, print long, hub long, hub_print long")
     known = spark.createDataFrame(list(enumerate(classes[:15])), "node long, component long")
-    blocks = {}
-    for r in near_dedup.open_blocks(members, known).collect():
+    blocks, texts = {}, near_dedup.open_texts(members, known)
+    for r in near_dedup.blocks(texts, near_dedup.class_sizes(texts)).collect():
         assert r["class"] == classes[r["doc_id"]]
         blocks.setdefault((r["low"], r["high"]), []).append(r["doc_id"])
     met = {p for b in blocks.values() for p in combinations(sorted(b), 2)}
     assert {(a, b) for a, b in combinations(range(18), 2) if classes[a] != classes[b]} <= met
     assert len(blocks) > 3
+
+
+def _half_boilerplate(documents: int) -> list[tuple[int, str]]:
+    """Made-up documents: half of each is a notice that all share; every tenth is a near copy of the one before."""
+    draw = np.random.default_rng(documents)
+    notice = " ".join(f"notice{i}" for i in range(60))
+    texts = []
+    for i in range(documents):
+        own = texts[-1].split()[60:-1] + ["changed"] if i % 10 == 9 else [f"w{w}" for w in draw.integers(0, 10**6, 60)]
+        texts.append(f"{notice} {' '.join(own)}")
+    return list(enumerate(texts))
+
+
+def test_shared_boilerplate_costs_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 16)
+    seen = []
+    plain = near_dedup.blocks
+    monkeypatch.setattr(near_dedup, "blocks", lambda *a: seen.append(plain(*a)) or seen[-1])
+    rows = {}
+    for size in (500, 1000):
+        seen.clear()
+        found = near_duplicates(spark.createDataFrame(_half_boilerplate(size), "doc_id long, text string")).collect()
+        assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - (i % 10 == 9) for i in range(size)}
+        assert len(seen) == 2  # crowded buckets were found
+        rows[size] = sum(b.count() for b in seen)
+    assert rows[1000] <= 2.5 * rows[500] + 100, rows
+
+
+def test_alike_documents_of_crowded_buckets_share_a_rare_shingle(spark):
+    """Made-up texts of all lengths, each with a copy at a similarity just above 0.8."""
+    draw = np.random.default_rng(9)
+    rows, pairs = [], []
+    for i in range(0, 400, 2):
+        words = [f"w{w}" for w in draw.integers(0, 5000, int(draw.choice([12, 50, 66, 70, 90, 400, 2000])))]
+        copy, at = list(words), list(range(len(words)))
+        while True:
+            changed = list(copy)
+            changed[int(draw.choice(at))] = "changed"
+            if not aligned_similarity(shingles(" ".join(words)), shingles(" ".join(changed))):
+                break
+            copy = changed
+            if sum(w == "changed" for w in copy) > len(words) // 20:
+                break
+        rows += [(i, " ".join(words)), (i + 1, " ".join(copy))]
+        pairs.append((i, i + 1))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    crowded = spark.createDataFrame([(1, i, i) for i, _ in rows], "bucket long, class long, doc_id long")
+    met = {}
+    for r in near_dedup.by_rare_shingles(documents, crowded).collect():
+        met.setdefault(r["bucket"], set()).add(r["doc_id"])
+    together = {p for b in met.values() for p in combinations(sorted(b), 2)}
+    assert set(pairs) <= together
