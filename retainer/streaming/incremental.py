@@ -10,25 +10,25 @@ Each merge writes the table to a folder of its own and then names it in the
 ledger, so a stop in between leaves the old table in place, and results read
 earlier stay readable.
 
-Catching up: the ledger also keeps a row count and checksum per block of ids
-and log. A run merges only blocks that differ, wherever in the log they lie.
+Catching up: the store also lists the log files merged so far, by path, length
+and time. A run reads only files that are new or were rewritten, so its cost
+follows what arrived, not the history.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from retainer.operators.activity import COHORT_COLUMNS, COHORT_SOURCES, restrict_to_audience, user_bounds, with_cohort
-from retainer.sources.schemas import LOG_TIME_COLUMN
+from retainer.sources.tables import check_schema, table_path
 
-BLOCK_IDS = 1_000_000
 _LEDGER = "version long, folder string, batch string"
-_BLOCKS = "log string, block long, rows long, checksum decimal(38,0)"
+_FILES = "log string, path string, length long, modificationTime timestamp"
 
 
 class CohortStore:
@@ -73,40 +73,23 @@ class CohortStore:
         """The cohort table: one row per user of the audience with cohort activity so far."""
         return with_cohort(restrict_to_audience(self.bounds(), audience)).select(*COHORT_COLUMNS)
 
-    def changed_blocks(self, logs: Mapping[str, DataFrame]) -> DataFrame:
-        """Blocks of ids whose rows are not all merged yet, with their count and checksum."""
-        parts = [
-            df.select(F.lit(s).alias("log"), _block().alias("block"), F.xxhash64("id", "user_id", LOG_TIME_COLUMN[s]).alias("h"))
-            for s, df in logs.items()
-        ]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        now = rows.groupBy("log", "block").agg(
-            F.count(F.lit(1)).alias("rows"), F.sum(F.col("h").cast("decimal(20,0)")).cast("decimal(38,0)").alias("checksum")
-        )
-        return now.join(self._read("blocks", _BLOCKS), ["log", "block", "rows", "checksum"], "left_anti")
-
-    def record_blocks(self, blocks: DataFrame) -> None:
-        blocks.write.mode("append").parquet(f"{self.path}/blocks")
-
-
-def _block():
-    return F.coalesce(F.floor(F.col("id") / BLOCK_IDS), F.lit(-1)).cast("long")
-
-
-def catch_up(store: CohortStore, logs: Mapping[str, DataFrame], audience: DataFrame) -> DataFrame:
-    """Merge every block of log rows that changed since the last run; return the cohort table."""
-    pending = f"{store.path}/pending/{uuid.uuid4().hex}"
-    store.changed_blocks(logs).write.parquet(pending)
-    blocks = store.spark.read.schema(_BLOCKS).parquet(pending)
-    if not blocks.isEmpty():
-        fresh = {
-            s: df.withColumn("_block", _block())
-            .join(blocks.where(F.col("log") == s).select(F.col("block").alias("_block")), "_block", "left_semi")
-            .drop("_block")
-            for s, df in logs.items()
-        }
-        store.apply(pending, fresh)
-        store.record_blocks(blocks)
+    def new_files(self, root: str, sources: Iterable[str] = COHORT_SOURCES) -> DataFrame:
+        """Files of the logs under ``root`` that are not merged yet; only lists files."""
+        every = self.spark.createDataFrame([], _FILES)
+        for log in sources:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(table_path(root, log))
+            every = every.union(files.select(F.lit(log), "path", "length", "modificationTime"))
+        return every.join(self._read("files", _FILES), ["log", "path", "length", "modificationTime"], "left_anti")
+
+
+def catch_up(store: CohortStore, root: str, audience: DataFrame) -> DataFrame:
+    """Merge the log files under ``root`` that arrived since the last run; return the cohort table.
+
+    A run that stopped before it listed its files merges them again, which changes nothing.
+    """
+    fresh = store.new_files(root).collect()
+    if fresh:
+        paths = {log: [f["path"] for f in fresh if f["log"] == log] for log in {f["log"] for f in fresh}}
+        store.apply(uuid.uuid4().hex, {log: check_schema(log, store.spark.read.parquet(*files)) for log, files in paths.items()})
+        store.spark.createDataFrame(fresh, _FILES).coalesce(1).write.mode("append").parquet(f"{store.path}/files")
     return store.current(audience)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from retainer.functions.expressions import month_label, plus_hours
 from retainer.operators.activity import COHORT_SOURCES, clean_users, restrict_to_audience, with_cohort
 from retainer.sources.schemas import LOGS
-from retainer.sources.tables import Tables, read_table
+from retainer.sources.tables import read_table
 from retainer.sources.workspace import write_table
 from retainer.streaming.incremental import CohortStore, catch_up
 from retainer.streaming.logs import ChangeTable, activity_stream, run_to_end, state_dir
@@ -131,11 +131,10 @@ def streaming_first_day_problems(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_user_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    """Catch the stored cohort table up with the logs, merging only blocks of rows that changed.
+    """Catch the stored cohort table up with the logs, reading only files that are new.
 
     Rows may arrive in any order of ids, and accounts after their rows. A
     rerun after a stop merges what the stopped run had not recorded.
     """
-    t = Tables(spark, root)
     store = CohortStore(spark, state_dir(spark, root, "incremental_user_cohorts"))
-    return catch_up(store, t.logs(COHORT_SOURCES), clean_users(t["users"]))
+    return catch_up(store, root, clean_users(read_table(spark, root, "users")))

@@ -470,7 +470,7 @@ def test_runtime_by_language(spark):
             (3, 1, "0.0005s"),  # rounds half up to 1 ms
             (4, 1, "fast"),
             (5, 1, None),
-            (6, 2, "00:00:02"),
+            (6, 2, "00:00:02.000"),
             (7, None, "1 s"),
         ],
         "id long, language_id long, time_spent string",

@@ -101,12 +101,21 @@ def test_incremental_any_order_and_reapply(spark, odd):
 def test_catch_up_takes_lower_ids_and_accounts_that_arrive_last(spark, odd):
     logs = {s: read_table(spark, odd, s) for s in COHORT_SOURCES}
     audience = clean_users(read_table(spark, odd, "users"))
-    store = CohortStore(spark, tempfile.mkdtemp(prefix="run-catchup-"))
-    upper = {s: df.where(F.col("id") > df.agg(F.avg("id")).first()[0]) for s, df in logs.items()}
-    before = catch_up(store, upper, audience.where("user_id % 2 = 0"))
+    store, root = CohortStore(spark, tempfile.mkdtemp(prefix="run-catchup-")), tempfile.mkdtemp(prefix="run-catchup-logs-")
+
+    def deliver(upper: bool) -> None:
+        for s, df in logs.items():
+            part = df.where((F.col("id") > df.agg(F.avg("id")).first()[0]) == upper)
+            part.coalesce(1).write.mode("append").parquet(f"{root}/{s}.parquet")
+
+    deliver(upper=True)
+    before = catch_up(store, root, audience.where("user_id % 2 = 0"))
     seen = before.count()
-    found = catch_up(store, logs, audience)
+    deliver(upper=False)
+    assert store.new_files(root).count() == len(logs)  # those delivered first are not read again
+    found = catch_up(store, root, audience)
     expected = retention_jobs.user_cohorts(spark, odd)
     assert normalise(found.collect()) == normalise(expected.collect())
     assert before.count() == seen < found.count()
-    assert store.changed_blocks(logs).isEmpty()
+    assert store.new_files(root).isEmpty()
+    assert normalise(catch_up(store, root, audience).collect()) == normalise(expected.collect())
