@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from retainer.llm.near_dedup import near_duplicates
 
@@ -32,3 +34,16 @@ def test_empty_table(spark, empty):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.count() == 0
+
+
+def test_long_texts_in_a_language_that_was_not_learned_go(spark):
+    """Made-up languages: two are labelled, the third is not; short texts of it stay."""
+    rng = random.Random(1)
+    speak = lambda syllables, n: " ".join("".join(rng.choices(syllables, k=3)) for _ in range(n))
+    one, two, three = ["ka", "lo", "mi", "ten"], ["ush", "erg", "ild", "onk"], ["xyz", "qwv", "jjh", "bfp"]
+    rows = [(i, speak((one, two)[i % 2], 60), ("one", "two")[i % 2], "clash") for i in range(200)]
+    rows += [(1000, speak(three, 60), None, None), (1001, speak(three, 2), None, None), (1002, None, None, None), (1003, "12 34", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
+    kept = corpus_pipeline.recognised_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {*range(200), 1001}
