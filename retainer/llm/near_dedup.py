@@ -306,8 +306,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, entrie
     more = written(compared.applyInPandas(compare_all, "a long, b long"), "more-links")
     if not more.isEmpty():
         classes = written(components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)), "classes")
-    sizes = classes.groupBy("component").agg(F.count("*").alias("class_size"))
-    classes = classes.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component"), "class_size")
+    counts = classes.groupBy("component").agg(F.count("*").alias("n"))
+    sized = spread_join(classes, counts.withColumnRenamed("n", "class_size"), "component", "node", counts)
+    classes = sized.select(F.col("node").alias("doc_id"), "component", "class_size")
     return documents.select("doc_id").join(classes, "doc_id", "left").select(
         "doc_id",
         F.coalesce("component", "doc_id").alias("class_id"),
