@@ -96,14 +96,14 @@ def deduplicate(documents: DataFrame, digest=sha256) -> DataFrame:
     groups = written(track_copies(stream.select("digest", "doc_id", "locator"), f"{home}/state"), "groups")
 
     hits = groups.where("group_size > 1").select("digest")
+    copies = groups.select("digest", F.col("group_size").alias("n"))
     texts = (
-        rows.withColumn("digest", digest(F.col("text"))).join(hits, "digest", "left_semi")
+        spread_join(rows.withColumn("digest", digest(F.col("text"))), hits, "digest", "doc_id", copies)
         .groupBy("text", "digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .select("digest", sha256(F.col("text")).alias("sha"), "keep_id", "group_size")
     )
     texts = written(texts, "texts")
     clashing = texts.groupBy("digest").count().where("count > 1").select("digest")
-    copies = groups.select("digest", F.col("group_size").alias("n"))
     found = spread_join(prints, groups.select("digest", "keep_id", "group_size"), "digest", "doc_id", copies)
     if not clashing.isEmpty():
         apart = prints.join(clashing, "digest", "left_semi").join(texts, ["digest", "sha"])
