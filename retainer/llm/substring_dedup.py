@@ -8,6 +8,10 @@ To keep the shuffle near the size of the texts, the windows of a batch of
 documents travel as packed arrays, one per range of hashes, and a window that
 the same batch holds earlier is marked on the spot and not sent. So a passage
 that stands in a large part of all documents costs one entry per batch.
+
+Windows count as equal if 96 bits of two hashes with different bases agree.
+Among 16 trillion windows (about 100 TB of text) fewer than one false match in
+a hundred runs is expected; 64 bits would give millions in each.
 """
 
 from __future__ import annotations
@@ -25,8 +29,9 @@ from retainer.llm.words import by_size, encoded, word_hashes
 
 WINDOW = 20
 BYTES_PER_RANGE = 16 << 20
+RANGES_PER_PARTITION = 16  # so that partitions get about equally many windows
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_CHECK_BASE = 0xC2B2AE3D27D4EB4F
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -35,12 +40,12 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def window_hashes(words: np.ndarray, size: int = WINDOW) -> np.ndarray:
+def window_hashes(words: np.ndarray, size: int = WINDOW, base: int = _BASE) -> np.ndarray:
     """Rabin-Karp hashes, modulo 2^64, of all runs of ``size`` word hashes."""
     if len(words) < size:
         return np.empty(0, np.uint64)
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(words * _powers(_BASE, len(words)), dtype=np.uint64)))
-    out = (sums[size:] - sums[:-size]) * _powers(_INVERSE, len(words) - size + 1)
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(words * _powers(base, len(words)), dtype=np.uint64)))
+    out = (sums[size:] - sums[:-size]) * _powers(pow(base, -1, 1 << 64), len(words) - size + 1)
     return (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -55,7 +60,27 @@ def integers(data: bytes) -> np.ndarray:
 
 
 _DOCS = np.dtype([("doc", "<i8"), ("key", "<i4")])
-_PACKED = "range int, docs binary, rows binary, starts binary, hashes binary"
+_PACKED = "range int, docs binary, rows binary, starts binary, hashes binary, checks binary"
+
+
+def first_places(hashes: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """Whether each window is the first of its hash, or differs from that one by its check."""
+    _, at, group = np.unique(hashes, return_index=True, return_inverse=True)
+    first = checks != checks[at[group]]
+    first[at] = True
+    return first
+
+
+def later_places(hashes: np.ndarray, checks: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Indexes of the windows that also stand earlier: same hash and check, and a smaller document or start."""
+    order = np.argsort(hashes)
+    same = hashes[order][1:] == hashes[order][:-1]
+    order = order[(np.append(same, False) | np.insert(same, 0, False))[: len(order)]]
+    order = order[np.lexsort((starts[order], docs["key"][order], docs["doc"][order], checks[order], hashes[order]))]
+    hashes, checks, docs, starts = hashes[order], checks[order], docs[order], starts[order]
+    new = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1]))[: len(hashes)])
+    first = np.repeat(new, np.diff(np.append(new, len(hashes))))
+    return order[(docs != docs[first]) | (starts != starts[first])]
 
 
 def intervals(docs: np.ndarray, starts: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -67,15 +92,15 @@ def intervals(docs: np.ndarray, starts: np.ndarray, size: int = WINDOW) -> tuple
     return docs[opens], np.column_stack((starts[opens], starts[closes] + size))
 
 
-def _packed(where: np.ndarray, docs: np.ndarray, rows: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None = None) -> pd.DataFrame:
+def _packed(where: np.ndarray, docs: np.ndarray, rows: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None = None, checks: np.ndarray | None = None) -> pd.DataFrame:
     """A row for each value of ``where``, with its windows packed. ``docs`` has the documents that ``rows`` name."""
     order = np.argsort(where, kind="stable")
     cuts = np.flatnonzero(np.diff(where[order], prepend=-1))
     out = []
     for at in np.split(order, cuts[1:]) if len(order) else []:
         here, mine = np.unique(rows[at], return_inverse=True)
-        out.append((where[at[0]], docs[here].tobytes(), planes(np.diff(mine, prepend=0)), planes(starts[at]), None if hashes is None else hashes[at].tobytes()))
-    return pd.DataFrame(out, columns=["range", "docs", "rows", "starts", "hashes"]).astype({"range": "int32"})
+        out.append((where[at[0]], docs[here].tobytes(), planes(np.diff(mine, prepend=0)), planes(starts[at]), *(None if h is None else h[at].tobytes() for h in (hashes, checks))))
+    return pd.DataFrame(out, columns=["range", "docs", "rows", "starts", "hashes", "checks"]).astype({"range": "int32"})
 
 
 def _unpacked(packed: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,37 +119,30 @@ def repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFrame:
     """
     spark = documents.sparkSession
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // BYTES_PER_RANGE))
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * RANGES_PER_PARTITION, -(-total // BYTES_PER_RANGE))
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in by_size(frames):
             f = f.drop_duplicates(["doc", "text_key"]).sort_values(["doc", "text_key"])
             docs = np.zeros(len(f), _DOCS)
             docs["doc"], docs["key"] = f["doc"], f["text_key"]
-            found = [window_hashes(word_hashes(t), size) for t in f["text"]]
-            counts = np.array([len(h) for h in found], np.int64)
-            hashes = np.concatenate(found)
+            words = [word_hashes(t) for t in f["text"]]
+            hashes = np.concatenate([window_hashes(w, size) for w in words])
+            checks = np.concatenate([(window_hashes(w, size, _CHECK_BASE) >> np.uint64(32)).astype(np.uint32) for w in words])
+            counts = np.array([max(0, len(w) - size + 1) for w in words], np.int64)
             rows = np.repeat(np.arange(len(f), dtype=np.int32), counts)
             starts = (np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.uint32)
-            first = np.zeros(len(hashes), bool)
-            first[np.unique(hashes, return_index=True)[1]] = True
+            first = first_places(hashes, checks)
             yield _packed((docs["doc"] % ranges)[rows[~first]], docs, rows[~first], starts[~first])
-            hashes, rows, starts = hashes[first], rows[first], starts[first]
-            yield _packed(((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64), docs, rows, starts, hashes)
+            hashes, checks, rows, starts = hashes[first], checks[first], rows[first], starts[first]
+            yield _packed(((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64), docs, rows, starts, hashes, checks)
 
     def gathered(group: pd.DataFrame) -> pd.DataFrame:
         known = group["hashes"].isna()
         docs, rows, starts = _unpacked(group[~known])
         hashes = np.frombuffer(b"".join(group["hashes"][~known]), "<u8")
-        order = np.argsort(hashes)
-        same = hashes[order][1:] == hashes[order][:-1]
-        order = order[(np.append(same, False) | np.insert(same, 0, False))[: len(order)]]
-        hashes, rows, starts = hashes[order], rows[order], starts[order]
-        order = np.lexsort((starts, docs["key"][rows], docs["doc"][rows], hashes))
-        hashes, rows, starts = hashes[order], rows[order], starts[order]
-        new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
-        first = np.repeat(new, np.diff(np.append(new, len(hashes))))
-        later = (docs[rows] != docs[rows[first]]) | (starts != starts[first])
+        checks = np.frombuffer(b"".join(group["checks"][~known]), "<u4")
+        later = later_places(hashes, checks, docs[rows], starts)
         rows, starts = rows[later], starts[later]
         order = np.argsort(rows, kind="stable")
         return pd.concat([group[known], _packed((docs["doc"] % ranges)[rows[order]], docs, rows[order], starts[order])])

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from retainer.llm.substring_dedup import intervals, remove_repeats
+from retainer.llm.substring_dedup import first_places, intervals, later_places, remove_repeats
 
 
 def _expected(rows, size):
@@ -40,3 +40,13 @@ def test_intervals_merge():
     found, bounds = intervals(docs, np.array([7, 1, 2, 3, 20]), 5)
     assert list(zip(found["doc"].tolist(), bounds.tolist())) == [(1, [1, 12]), (1, [20, 25]), (2, [3, 8])]
     assert len(intervals(docs[:0], np.array([], int), 5)[1]) == 0
+
+
+def test_different_windows_with_one_hash_stay_apart():
+    hashes = np.array([5, 5, 5, 5, 9, 5], np.uint64)  # one hash for two different windows, told apart by their checks
+    checks = np.array([1, 2, 1, 2, 1, 3], np.uint32)
+    assert first_places(hashes, checks).tolist() == [True, True, False, True, True, True]
+    docs = np.array([(4, 0), (1, 0), (2, 0), (1, 0), (1, 0), (0, 0)], [("doc", "<i8"), ("key", "<i4")])
+    starts = np.array([0, 3, 8, 1, 0, 0], np.uint32)
+    assert sorted(later_places(hashes, checks, docs, starts).tolist()) == [0, 1]
+    assert len(later_places(hashes[:0], checks[:0], docs[:0], starts[:0])) == 0
