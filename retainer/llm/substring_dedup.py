@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from retainer.llm.common import written
@@ -29,7 +29,6 @@ from retainer.llm.words import by_size, encoded, word_hashes
 
 WINDOW = 20
 BYTES_PER_RANGE = 16 << 20
-RANGES_PER_PARTITION = 16  # so that partitions get about equally many windows
 _BASE = 0x9E3779B97F4A7C15
 _CHECK_BASE = 0xC2B2AE3D27D4EB4F
 
@@ -119,7 +118,12 @@ def repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFrame:
     """
     spark = documents.sparkSession
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * RANGES_PER_PARTITION, -(-total // BYTES_PER_RANGE))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = partitions * max(1, -(-total // (BYTES_PER_RANGE * partitions)))
+
+    def by_range(packed: DataFrame) -> GroupedData:
+        """Groups of one range each, with equally many ranges in all partitions."""
+        return packed.withColumn("part", F.col("range") % partitions).repartitionById(partitions, "part").groupBy("part", "range")
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in by_size(frames):
@@ -145,7 +149,7 @@ def repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFrame:
         later = later_places(hashes, checks, docs[rows], starts)
         rows, starts = rows[later], starts[later]
         order = np.argsort(rows, kind="stable")
-        return pd.concat([group[known], _packed((docs["doc"] % ranges)[rows[order]], docs, rows[order], starts[order])])
+        return pd.concat([group[known].drop(columns="part"), _packed((docs["doc"] % ranges)[rows[order]], docs, rows[order], starts[order])])
 
     def merged(group: pd.DataFrame) -> pd.DataFrame:
         docs, rows, starts = _unpacked(group)
@@ -153,8 +157,8 @@ def repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFrame:
         cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
         return pd.DataFrame({"doc": docs["doc"][cuts], "text_key": docs["key"][cuts], "bounds": [b.ravel() for b in np.split(bounds, cuts[1:])]})
 
-    sent = documents.mapInPandas(hashed, _PACKED).groupBy("range").applyInPandas(gathered, _PACKED)
-    return sent.groupBy("range").applyInPandas(merged, "doc long, text_key int, bounds array<long>")
+    sent = by_range(documents.mapInPandas(hashed, _PACKED)).applyInPandas(gathered, _PACKED)
+    return by_range(sent).applyInPandas(merged, "doc long, text_key int, bounds array<long>")
 
 
 def remove_repeats(documents: DataFrame, size: int = WINDOW) -> DataFrame:
