@@ -9,9 +9,9 @@ documents travel as packed arrays, one per range of hashes, and a window that
 the same batch holds earlier is marked on the spot and not sent. So a passage
 that stands in a large part of all documents costs one entry per batch.
 
-Windows count as equal if 96 bits of two hashes with different bases agree.
-Among 16 trillion windows (about 100 TB of text) fewer than one false match in
-a hundred runs is expected; 64 bits would give millions in each.
+Windows count as equal if 88 bits of two hashes with different bases agree.
+Among 16 trillion windows (about 100 TB of text) fewer than one false match is
+expected; 64 bits would give millions.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ def _packed(where: np.ndarray, docs: np.ndarray, rows: np.ndarray, starts: np.nd
     out = []
     for at in np.split(order, cuts[1:]) if len(order) else []:
         here, mine = np.unique(rows[at], return_inverse=True)
-        out.append((where[at[0]], docs[here].tobytes(), planes(np.diff(mine, prepend=0)), planes(starts[at]), *(None if h is None else h[at].tobytes() for h in (hashes, checks))))
+        out.append((where[at[0]], docs[here].tobytes(), planes(np.diff(mine, prepend=0)), planes(starts[at]), None if hashes is None else hashes[at].tobytes(), None if checks is None else planes(checks[at])))
     return pd.DataFrame(out, columns=["range", "docs", "rows", "starts", "hashes", "checks"]).astype({"range": "int32"})
 
 
@@ -132,7 +132,7 @@ def repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFrame:
             docs["doc"], docs["key"] = f["doc"], f["text_key"]
             words = [word_hashes(t) for t in f["text"]]
             hashes = np.concatenate([window_hashes(w, size) for w in words])
-            checks = np.concatenate([(window_hashes(w, size, _CHECK_BASE) >> np.uint64(32)).astype(np.uint32) for w in words])
+            checks = np.concatenate([(window_hashes(w, size, _CHECK_BASE) >> np.uint64(40)).astype(np.uint32) for w in words])
             counts = np.array([max(0, len(w) - size + 1) for w in words], np.int64)
             rows = np.repeat(np.arange(len(f), dtype=np.int32), counts)
             starts = (np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.uint32)
@@ -145,7 +145,7 @@ def repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFrame:
         known = group["hashes"].isna()
         docs, rows, starts = _unpacked(group[~known])
         hashes = np.frombuffer(b"".join(group["hashes"][~known]), "<u8")
-        checks = np.frombuffer(b"".join(group["checks"][~known]), "<u4")
+        checks = np.concatenate([np.empty(0, np.uint32), *map(integers, group["checks"][~known])])
         later = later_places(hashes, checks, docs[rows], starts)
         rows, starts = rows[later], starts[later]
         order = np.argsort(rows, kind="stable")
