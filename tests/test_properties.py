@@ -98,16 +98,19 @@ def _walk(parents, start):
         cur, depth = ref, depth + 1
 
 
-def test_referral_roots_brute_force(spark):
+@pytest.mark.parametrize("most_followers", [10_000, 1])
+def test_referral_roots_brute_force(spark, monkeypatch, most_followers):
+    # With 1, accounts that share a referrer take the way for frequent referrers.
+    monkeypatch.setattr(referrals, "MOST_FOLLOWERS", most_followers)
     # Made-up chains: a long chain, a chain to a missing account, a cycle with a tail, a self-loop.
     parents = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 6, 8: 7, 9: 8, 10: 99, 11: 10,
-               20: 21, 21: 22, 22: 20, 23: 22, 30: 30, 31: 1}
+               20: 21, 21: 22, 22: 20, 23: 22, 30: 30, 31: 1, 40: 98, 41: 98}
     users = spark.createDataFrame(list(parents.items()), "id long, referal_user long")
     got = {r.user_id: (r.root_id, r.depth, r.known) for r in referrals.referral_roots(users).collect()}
     want = {u: _walk(parents, u) for u in parents}
     assert got == want
     sizes = {r.root_id: (r.members, r.max_depth) for r in referrals.referral_tree_sizes(referrals.referral_roots(users)).collect()}
-    assert sizes == {1: (9, 8), 99: (2, 2)}
+    assert sizes == {1: (9, 8), 98: (2, 1), 99: (2, 2)}
 
 
 def test_approximate_reports_within_tolerance(spark, sf001):
