@@ -8,7 +8,7 @@ own; a cluster session without one is an error, since a machine-local folder
 would not be visible to every executor.
 
 Every run writes to a folder of its own, so results returned earlier stay
-readable; a small ``current`` marker beside the runs names the latest complete one.
+readable; a small list beside the runs names the complete ones, the latest of which is current.
 
 Stages are the per-user tables many reports share (the audience, the cohort
 table, the segment table). A stage is written once per session and state of
@@ -95,6 +95,9 @@ def input_version(spark: SparkSession, root: str) -> str:
     return hashlib.sha1(str(tuple(state.first())).encode()).hexdigest()[:12]
 
 
+_stages_written: dict[str, str] = {}  # folder to view, of this process
+
+
 def stage(spark: SparkSession, name: str, root: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialise ``build()`` once per session and state of the input, and reuse it.
 
@@ -108,20 +111,34 @@ def stage(spark: SparkSession, name: str, root: str, build: Callable[[], DataFra
     path = new_output(spark, "stages", name, root)
     frame = build()
     frame.write.parquet(path)
+    _stages_written[path] = view
     spark.read.schema(frame.schema).parquet(path).createOrReplaceTempView(view)
     return spark.table(view)
 
 
-def release_stages(spark: SparkSession, root: str | None = None) -> None:
+def release_stages(spark: SparkSession, root: str | None = None, files: bool = False) -> None:
     """Drop the stage views of one input root (or of all roots) from the session.
 
-    The written files stay in the workspace; the next ``stage`` call for the
-    same name writes a new copy.
+    The next ``stage`` call for the same name writes a new copy. With ``files``
+    the folders that this process wrote for these stages are removed too;
+    results that are still to be computed from them then fail.
     """
     suffix = f"_{input_key(root)}" if root else ""
     for t in spark.catalog.listTables():
         if t.isTemporary and t.name.startswith("retainer_stage_") and t.name.endswith(suffix):
             spark.catalog.dropTempView(t.name)
+    if files:
+        gone = [path for path, view in _stages_written.items() if view.endswith(suffix)]
+        remove_folders(spark, gone)
+        for path in gone:
+            del _stages_written[path]
+
+
+def remove_folders(spark: SparkSession, made: Iterable[str]) -> None:
+    """Remove folders of tables; callers pass only those that they wrote themselves in this run."""
+    for path in made:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _home(spark: SparkSession, kind: str, name: str, root: str) -> str:
@@ -135,16 +152,23 @@ def new_output(spark: SparkSession, kind: str, name: str, root: str) -> str:
 
 
 def publish(spark: SparkSession, path: str) -> None:
-    home = path.rpartition("/")[0]
-    spark.range(1).select(F.lit(path).alias("path")).coalesce(1).write.mode("overwrite").parquet(f"{home}/current")
+    """Make a complete run the current one of its table, by adding it to the list beside the runs."""
+    row = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("published"))
+    row.coalesce(1).write.mode("append").parquet(f"{path.rpartition('/')[0]}/published")
 
 
-def output_path(spark: SparkSession, kind: str, name: str, root: str) -> str | None:
-    """The latest complete run of an output table; None before the first."""
+def published(spark: SparkSession, home: str) -> str | None:
+    """The latest run published under ``home``; None before the first."""
     try:
-        return spark.read.schema("path string").parquet(f"{_home(spark, kind, name, root)}/current").first()["path"]
+        runs = spark.read.schema("path string, published timestamp").parquet(f"{home}/published")
     except AnalysisException:
         return None
+    return runs.agg(F.max_by("path", "published")).first()[0]
+
+
+def output_path(spark: SparkSession, kind: str, name: str, root: str) -> str | None:
+    """The latest complete run of an output table; None before the first."""
+    return published(spark, _home(spark, kind, name, root))
 
 
 def write_table(spark: SparkSession, df: DataFrame, kind: str, name: str, root: str) -> str:
@@ -211,8 +235,5 @@ class Scratch:
 
     def keep_last(self) -> None:
         """Remove all tables that this object wrote, but for the latest one."""
-        jvm = self._spark._jvm
-        for path in self._made[:-1]:
-            folder = jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_folders(self._spark, self._made[:-1])
         self._made = self._made[-1:]

@@ -2,7 +2,7 @@
 
 Each job reads the logs as file streams (rows in file order; late and
 repeated rows allowed), keeps the minimal exact state in Spark's state store,
-and writes idempotent per-batch changes (see ``logs.ChangeTable``). Without
+and upserts the changes of each batch into a table (see ``logs.MergedTable``). Without
 a watermark, late rows of any age still count, as exactness requires; the
 state is bounded by the keys kept: (date, user) pairs, users, or
 (user, problem) pairs.
@@ -19,7 +19,7 @@ from retainer.sources.schemas import LOGS
 from retainer.sources.tables import read_table
 from retainer.sources.workspace import write_table
 from retainer.streaming.incremental import CohortStore, catch_up
-from retainer.streaming.logs import ChangeTable, activity_stream, run_to_end, state_dir
+from retainer.streaming.logs import ChangeTable, MergedTable, activity_stream, run_to_end, state_dir
 
 
 def _audience(spark: SparkSession, root: str) -> DataFrame:
@@ -44,8 +44,11 @@ def maintain_daily_active_users(
     )
 
     run_to_end(pairs.writeStream.foreachBatch(pairs_seen.write), f"{home}/checkpoint")
-    counts = daily_counts(pairs_seen, _audience(spark, root))
-    return spark.read.schema(counts.schema).parquet(write_table(spark, counts, "streamed", "daily_active_users", root))
+    return _published(spark, daily_counts(pairs_seen, _audience(spark, root)), "daily_active_users", root)
+
+
+def _published(spark: SparkSession, table: DataFrame, name: str, root: str) -> DataFrame:
+    return spark.read.schema(table.schema).parquet(write_table(spark, table, "streamed", name, root))
 
 
 def daily_counts(pairs: ChangeTable, audience: DataFrame) -> DataFrame:
@@ -55,31 +58,28 @@ def daily_counts(pairs: ChangeTable, audience: DataFrame) -> DataFrame:
 def maintain_user_cohorts(
     spark: SparkSession, root: str, home: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep per-user first and last activity current; return the cohort table.
+    """Keep per-user first and last activity current; publish the cohort table and return it.
 
-    State is one (min, max) per user; each micro-batch writes the
-    users whose bounds changed, with their bounds over all history so far.
-    The table is the latest bounds per user, folded with min and max and then
-    restricted to the audience.
+    State is one (min, max) per user; each micro-batch upserts the users
+    whose bounds changed, with their bounds over all history so far. The
+    audience is applied to the merged table, so that an account row may
+    arrive after its log rows.
     """
-    changes = ChangeTable(spark, f"{home}/changes")
+    users = MergedTable(spark, f"{home}/changes", ["user_id"], {"first_activity": F.min, "last_activity": F.max})
     bounds = (
         activity_stream(spark, root, COHORT_SOURCES, max_files_per_trigger)
         .groupBy("user_id")
         .agg(F.min("ts").alias("first_activity"), F.max("ts").alias("last_activity"))
     )
     run_to_end(
-        bounds.writeStream.outputMode("update").foreachBatch(lambda b, i: changes.write(b, i)),
+        bounds.writeStream.outputMode("update").foreachBatch(users.write),
         f"{home}/checkpoint",
     )
-    return current_cohorts(changes, _audience(spark, root))
+    return _published(spark, current_cohorts(users.merged(), _audience(spark, root)), "user_cohorts", root)
 
 
-def current_cohorts(changes: ChangeTable, audience: DataFrame) -> DataFrame:
-    folded = changes.read().groupBy("user_id").agg(
-        F.min("first_activity").alias("first_activity"), F.max("last_activity").alias("last_activity")
-    )
-    return with_cohort(restrict_to_audience(folded, audience)).select("user_id", "cohort", "first_activity", "last_activity", "max_day")
+def current_cohorts(bounds: DataFrame, audience: DataFrame) -> DataFrame:
+    return with_cohort(restrict_to_audience(bounds, audience)).select("user_id", "cohort", "first_activity", "last_activity", "max_day")
 
 
 def maintain_first_day_problems(
@@ -90,24 +90,23 @@ def maintain_first_day_problems(
     One stateful aggregation keeps the earliest time per (user, problem),
     with visits and transactions under a null problem, so a user's first
     activity is the minimum over their keys. The result is evaluated from the
-    folded state, so a late row that moves a first activity earlier also
-    drops pairs that no longer qualify.
+    merged table, so a late row that moves a first activity earlier also
+    drops pairs that no longer qualify. It is published and returned.
     """
-    changes = ChangeTable(spark, f"{home}/changes")
+    tries = MergedTable(spark, f"{home}/changes", ["user_id", "item_id"], {"first_try": F.min})
     earliest = (
         activity_stream(spark, root, COHORT_SOURCES, max_files_per_trigger)
         .groupBy("user_id", "item_id")
         .agg(F.min("ts").alias("first_try"))
     )
     run_to_end(
-        earliest.writeStream.outputMode("update").foreachBatch(lambda b, i: changes.write(b, i)),
+        earliest.writeStream.outputMode("update").foreachBatch(tries.write),
         f"{home}/checkpoint",
     )
-    return first_day_pairs(changes, _audience(spark, root), hours)
+    return _published(spark, first_day_pairs(tries.merged(), _audience(spark, root), hours), "first_day_problems", root)
 
 
-def first_day_pairs(changes: ChangeTable, audience: DataFrame, hours: int = 24) -> DataFrame:
-    tries = changes.read().groupBy("user_id", "item_id").agg(F.min("first_try").alias("first_try"))
+def first_day_pairs(tries: DataFrame, audience: DataFrame, hours: int = 24) -> DataFrame:
     tries = tries.join(audience, "user_id")
     firsts = tries.groupBy("user_id").agg(F.min("first_try").alias("first_activity"))
     return (

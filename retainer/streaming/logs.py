@@ -1,24 +1,25 @@
-"""Activity logs read as file streams, and a batch-keyed change table used as the sink.
+"""Activity logs read as file streams, and the tables that streams write to.
 
 Sink design. Parquet has no in-place upsert, so each micro-batch writes its
 changed rows to ``<sink>/batch_id=<n>``, overwriting that folder. Re-running a
 batch after a failure therefore rewrites the same folder instead of adding a
 second copy, and together with the query's checkpoint (which records
 committed source offsets and operator state) a restart neither loses nor
-double counts rows. Readers fold the change table to the current state; the
-folds used here (min, max, sum of per-batch increments) are what makes the
-result independent of how the input was split into batches.
+double counts rows. A merged table folds the batches to one row per key; the
+folds used here (min and max) give the same result however the input was split
+into batches, also if a batch is folded twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainer.sources.schemas import LOG_TIME_COLUMN, PROBLEM_LOGS, SCHEMAS
-from retainer.sources.workspace import input_key, state_root
+from retainer.sources.workspace import input_key, publish, published, remove_folders, state_root
 
 
 def stream_glob(root: str, name: str) -> str:
@@ -74,6 +75,51 @@ class ChangeTable:
         return self.spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
 
 
+MERGE_EVERY = 50  # batches
+
+
+class MergedTable(ChangeTable):
+    """A sink with one current row per key.
+
+    Changed rows are written batch by batch, so a batch costs what it changes
+    and not the size of the table. Every ``MERGE_EVERY`` batches, and when the
+    table is asked for, the batches since the last merge are folded into a new
+    copy of the table, and the batches that this object wrote are removed. The
+    new copy counts once it is published, so a stop at any time loses nothing.
+
+    ``folds`` gives for each column how values of one key combine, such as ``F.min``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Iterable[str], folds: Mapping[str, Callable[[str], Column]]):
+        super().__init__(spark, path)
+        self.keys, self.folds = list(keys), dict(folds)
+        self._batches: list[int] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        super().write(df, batch_id)
+        self._batches.append(batch_id)
+        if len(self._batches) > MERGE_EVERY:
+            self.merged()
+
+    def merged(self) -> DataFrame:
+        """The table with one row per key, all batches written so far included."""
+        current = published(self.spark, f"{self.path}/merged")
+        through = int(current.rpartition("/through-")[2].partition("-")[0]) if current else -1
+        fresh = self.read().where(F.col("batch_id") > through)
+        newest = fresh.agg(F.max("batch_id")).first()[0]
+        if newest is not None or current is None:
+            rows = fresh.select(*self.keys, *self.folds)
+            if current:
+                rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(current))
+            current = f"{self.path}/merged/through-{-1 if newest is None else newest}-{uuid.uuid4().hex}"
+            rows.groupBy(*self.keys).agg(*[fold(name).alias(name) for name, fold in self.folds.items()]).write.parquet(current)
+            publish(self.spark, current)
+        # The newest batch stays: if the stream stopped before it was committed, it is written again.
+        remove_folders(self.spark, [f"{self.path}/batch_id={n}" for n in self._batches[:-1]])
+        self._batches = self._batches[-1:]
+        return self.spark.read.parquet(current)
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Process everything available now, in micro-batches, and stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -12,6 +12,8 @@ from retainer.sources.schemas import LOGS
 from retainer.sources.tables import read_table
 from retainer.sources.workspace import output_path
 from retainer.streaming import jobs
+from retainer.streaming import logs as stream_logs
+from retainer.streaming.logs import MergedTable
 from retainer.streaming.incremental import CohortStore, catch_up
 from retainer.operators.activity import COHORT_SOURCES, clean_users
 from tests.support import normalise
@@ -66,6 +68,8 @@ def test_streaming_daily_active_users(spark, odd, streamed):
 def test_daily_counts_are_published_for_other_readers(spark, odd, streamed):
     path = output_path(spark, "streamed", "daily_active_users", streamed[0])
     assert path is not None
+    for name in ("user_cohorts", "first_day_problems"):
+        assert output_path(spark, "streamed", name, streamed[0]) is not None
     expected = report_jobs.daily_active_users(spark, odd)
     assert normalise(spark.read.parquet(path).select("activity_date", "active_users").collect()) == normalise(expected.collect())
 
@@ -82,6 +86,28 @@ def test_streaming_first_day_problems(spark, odd, streamed):
     assert normalise(fdp.collect()) == normalise(expected.collect())
 
 
+def test_merged_table_keeps_one_row_per_key(spark, monkeypatch):
+    monkeypatch.setattr(stream_logs, "MERGE_EVERY", 2)
+    home = tempfile.mkdtemp(prefix="run-merged-")
+    table = lambda: MergedTable(spark, home, ["k"], {"low": F.min, "high": F.max})
+    batch = lambda *rows: spark.createDataFrame(rows, "k long, low long, high long")
+    content = lambda df: sorted(map(tuple, df.collect()), key=str)
+    first = table()
+    for i in range(4):
+        first.write(batch((1, -i, i), (None, i, i), (10 + i, 0, 0)), i)
+    want = [(1, -3, 3), (10, 0, 0), (11, 0, 0), (12, 0, 0), (13, 0, 0), (None, 0, 3)]
+    before = first.merged()
+    assert content(before) == want
+    assert first.read().select("batch_id").distinct().count() == 1  # merged batches are removed
+    # After a restart the last batch may be written again.
+    second = table()
+    second.write(batch((1, -3, 3), (None, 3, 3), (13, 0, 0)), 3)
+    assert content(second.merged()) == want
+    second.write(batch((1, 0, 9)), 4)
+    assert content(table().merged()) == [(1, -3, 9), *want[1:]]
+    assert content(before) == want
+
+
 def _part(logs, i, parts=4):
     return {s: df.where(F.pmod("id", F.lit(parts)) == i) for s, df in logs.items()}
 

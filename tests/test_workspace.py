@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from retainer.sources.workspace import input_key, release_stages, stage
 
 
@@ -25,6 +27,17 @@ def test_stage_is_built_once_and_released(spark):
     release_stages(spark, root)
 
 
+def test_released_stages_can_take_their_files_along(spark):
+    kept, gone = (tempfile.mkdtemp(prefix="run-stage-files-") for _ in range(2))
+    frames = {root: stage(spark, "probe", root, lambda: spark.range(3)) for root in (kept, gone)}
+    release_stages(spark, gone, files=True)
+    assert frames[kept].count() == 3
+    with pytest.raises(Exception, match="(?i)exist"):
+        frames[gone].collect()
+    release_stages(spark, kept)
+    assert frames[kept].count() == 3
+
+
 def test_stage_follows_its_input(spark):
     root = tempfile.mkdtemp(prefix="run-stage-input-")
     build = lambda: spark.read.parquet(f"{root}/t.parquet")
