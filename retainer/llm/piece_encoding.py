@@ -23,7 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 BLANK = "▁"  # stands for a space inside pieces
-_REMEMBERED = 1_500_000  # words, about 300 bytes each, in each Python worker
+_REMEMBERED = 150_000  # recent words, and as many from before them, about 300 bytes each, in each Python worker
+_PAIRS = 250_000  # token pairs, about 100 bytes each
 LONGEST_REMEMBERED = 100  # characters
 _codecs: dict[int, PieceCodec] = {}
 
@@ -31,11 +32,14 @@ _codecs: dict[int, PieceCodec] = {}
 class PieceCodec(dict):
     """Encoder and decoder for a merge-type SentencePiece model with byte fallback and no normalisation.
 
-    As a dictionary it remembers a bounded number of words with their encodings.
+    As a dictionary it remembers recent words with their encodings. When it is
+    full, they become the earlier words and those from before are forgotten; an
+    earlier word that is met again is recent again. So frequent words stay.
     """
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.earlier: dict[str, str] = {}
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = library.get_piece_size()
         self.pieces = [library.id_to_piece(i) for i in range(size)]
@@ -94,7 +98,7 @@ class PieceCodec(dict):
         Both tokens are built up merge by merge. They stay apart if what meets
         at their border is never merged before one of the two grows on.
         """
-        if len(self.pairs) >= _REMEMBERED:
+        if len(self.pairs) >= _PAIRS:
             self.pairs.clear()
         left, right = self.ends[self.pieces[pair[0]]], self.starts[self.pieces[pair[1]]]
         i = j = 0
@@ -144,11 +148,19 @@ class PieceCodec(dict):
 
     def __missing__(self, word: str) -> str:
         if len(self) >= _REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
+        if (out := self.earlier.get(word)) is not None:
+            self[word] = out
+            return out
         # No merge crosses two characters that stand together in no piece, such as a word and the comma after it.
         cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.neighbours]
         if cuts:
-            out = ",".join([self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
+            parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+            known = all(map(self.__contains__, parts))
+            out = ",".join(map(self.__getitem__, parts))
+            if not known:  # seldom met again as a whole
+                return out
         else:
             out = ",".join(map(str, self.encode_word(word)))
         if len(word) <= LONGEST_REMEMBERED:
