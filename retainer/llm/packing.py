@@ -5,7 +5,9 @@ piece goes to the open sequence that it fills best. The open sequences are
 found through a bitset with one bit per amount of free space, so the tightest
 fit is the lowest set bit at or above the piece's length. If none fits and all
 places are taken, the fullest sequence closes to make room. Each task packs the
-documents that it reads, so texts and tokens are never shuffled.
+documents that it reads, so texts and tokens are never shuffled. Pieces in the
+sequences still open at the end of a task are packed again with those of other
+tasks, by their lengths alone.
 """
 
 from __future__ import annotations
@@ -18,15 +20,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from retainer.llm.common import written
+
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LENGTH = 2048
 OPEN = 256
+PIECES_PER_TASK = 1_000_000  # when what tasks left open is packed again
 _REMEMBERED = 500_000
 _encoders: dict[int, ByteEncoder] = {}
 
@@ -77,6 +84,7 @@ class BestFit:
         self.free = 0  # bit f is set if an open sequence has f free
         self.by_free: dict[int, list[int]] = {}
         self.opened = self.count = 0
+        self.closed: list[int] = []  # sequences that take no more pieces; callers may empty it
 
     def _take(self, free: int) -> int:
         sequences = self.by_free[free]
@@ -94,7 +102,7 @@ class BestFit:
             sequence = self._take(free)
         else:
             if self.opened >= self.places:
-                self._take((self.free & -self.free).bit_length() - 1)
+                self.closed.append(self._take((self.free & -self.free).bit_length() - 1))
             free, sequence = self.length, self.count
             self.count += 1
         left = free - size
@@ -102,6 +110,8 @@ class BestFit:
             self.by_free.setdefault(left, []).append(sequence)
             self.free |= 1 << left
             self.opened += 1
+        else:
+            self.closed.append(sequence)
         return sequence, self.length - free
 
 
@@ -139,15 +149,35 @@ def pack(documents: DataFrame, vocabulary: str | None = None, end: int = 0, leng
             _encoders[key] = ByteEncoder(ranks, tokenizer)
         encoder = _encoders[key]
         fit, base = BestFit(length, places), TaskContext.get().partitionId() << 32
+        held: dict[int, list[tuple]] = {}  # pieces by open sequence
         for f in frames:
             rows = []
             for doc_id, text in zip(f["doc_id"], f["text"]):
                 ids = encoder.encode(text or "") + last
                 for n, (start, size) in enumerate(pieces(len(ids) // 4, length)):
                     sequence, offset = fit.place(size)
-                    rows.append((doc_id, n, start, size, zlib.crc32(ids[4 * start : 4 * (start + size)]), base + sequence, offset))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
-            yield out.astype({"doc_id": "Int64"})
+                    crc = zlib.crc32(ids[4 * start : 4 * (start + size)])
+                    held.setdefault(sequence, []).append((doc_id, n, start, size, crc, base + sequence, offset, False))
+                    for closed in fit.closed:
+                        rows += held.pop(closed)
+                    fit.closed.clear()
+            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+        rows = [(*row[:-1], True) for pieces_there in held.values() for row in pieces_there]
+        yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+
+    def packed_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fit, base = BestFit(length, places), (1 << 62) + (TaskContext.get().partitionId() << 32)
+        for b in batches:
+            placed = [fit.place(size) for size in b["length"].to_pylist()]
+            fit.closed.clear()
+            new = [pa.array([base + sequence for sequence, _ in placed], "int64"), pa.array([offset for _, offset in placed], "int64")]
+            yield pa.RecordBatch.from_arrays([*b.columns, *new], names=columns[:-1])
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return documents.select("doc_id", "text").mapInPandas(packed, schema)
+    columns = [*(c.split()[0] for c in schema.split(", ")), "open"]
+    first = written(documents.select("doc_id", "text").mapInPandas(packed, schema + ", open boolean"), "packed")
+    left = first.where("open").select(*columns[:5])
+    # A fixed order, but not by length: a retried task must place its pieces as before.
+    left = left.repartition(left.count() // PIECES_PER_TASK + 1, "doc_id", "piece")
+    left = left.sortWithinPartitions(F.xxhash64("doc_id", "piece"), *columns[:5])
+    return first.where("not open").drop("open").union(left.mapInArrow(packed_again, schema))

@@ -32,6 +32,15 @@ def test_pieces_and_sequences(documents, rows, empty):
     assert pack(empty).count() == 0
 
 
+def test_many_tasks_need_hardly_more_sequences_than_one(spark):
+    """The texts are made up; each task reads a few documents only."""
+    rng = random.Random(6)
+    rows = [(i, " ".join(["word"] * rng.randint(1, 150))) for i in range(600)]
+    found = pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(40), length=256).collect()
+    assert len({(r["doc_id"], r["piece"]) for r in found}) == len(found) == 600
+    assert len({r["sequence_id"] for r in found}) <= 1.03 * sum(r["length"] for r in found) / 256 + 1
+
+
 def test_best_fit_is_tight_in_bounded_space():
     rng = random.Random(5)
     sizes = [rng.randint(1, 2048) if rng.random() < 0.3 else rng.randint(1, 400) for _ in range(20_000)]
