@@ -1,112 +1,100 @@
 """Live reports of problems that users gave up on.
 
 A user gives up a problem at a run of its code that is followed, for an hour, by neither another run nor a
-submission. Help can only be offered if the report comes once the hour is over, so each (user, problem) pair
-keeps a timer; it does not wait for the user's next row.
+submission. Help can only be offered if the report comes once the hour is over, so each batch also judges the
+cases that were still open before it; none waits for the user's next row.
 
-Time is that of the logs, in milliseconds: it has come as far as the log that lags behind. Late rows of any age count. One
+Time is that of the logs: it has come as far as the log that lags behind. Late rows of any age count. One
 that disproves an earlier report, or adds to its number of runs, makes the stream correct that report.
 
 Only the last run of a clock hour can be the one where a user gave up, and only rows of that hour and the next
-can disprove it. So a pair keeps a few numbers per hour with activity, however many rows there are, and rows
-are summed up by hour before they are shuffled.
+can disprove it. So a table keeps one row per user, problem and hour with activity, and a batch judges only the
+users and problems that it has rows of or that had an open case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from retainer.streaming.logs import ChangeTable, read_log_stream, run_to_end, state_dir
+from retainer.streaming.logs import ChangeTable, MergedTable, read_log_stream, run_to_end, state_dir
 
 _HOUR = 3_600_000_000
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PAIR = ["user_id", "problem_id"]
+_NOT_BEGUN = -(1 << 62)
+
 
-_SUMMED = "user_id long, problem_id long, is_run boolean, hour long, n long, first long, last long"
-_REPORTS = "user_id long, problem_id long, given_up_at long, runs long"
-_STATE = "runs array<long>, submits array<long>, reported array<long>"
+def _all_ids(name: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(name)))
 
 
-def summed_by_hour(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows ``(user_id, problem_id, is_run, at)`` as their number, first and last time per clock hour."""
-    for f in frames:
-        keys = ["user_id", "problem_id", "is_run", "hour"]
-        yield f.assign(hour=f["at"] // _HOUR).groupby(keys, as_index=False)["at"].agg(n="count", first="min", last="max")
+_FOLDS = {"run_ids": _all_ids, "first_run": F.min, "last_run": F.max, "first_submit": F.min, "last_submit": F.max}
 
 
-def _table(flat: list[int], width: int) -> dict[int, tuple]:
-    """A dictionary from the list that ``_flat`` made of it; ``width`` counts the key."""
-    return {flat[i]: tuple(flat[i + 1 : i + width]) for i in range(0, len(flat), width)}
+def summed_by_hour(attempts: DataFrame) -> DataFrame:
+    """Rows ``(id, user_id, problem_id, is_run, at)`` as one per user, problem and clock hour; ``at`` in microseconds.
 
+    The ids of runs are kept, so that a run delivered again, in whatever batch, counts once.
+    """
+    run, submit = F.when(F.col("is_run"), F.col("at")), F.when(~F.col("is_run"), F.col("at"))
+    return attempts.groupBy(*_PAIR, (F.col("at") - F.pmod("at", F.lit(_HOUR))).alias("hour")).agg(
+        F.collect_set(F.when(F.col("is_run"), F.col("id"))).alias("run_ids"),
+        F.min(run).alias("first_run"),
+        F.max(run).alias("last_run"),
+        F.min(submit).alias("first_submit"),
+        F.max(submit).alias("last_submit"),
+    )
 
-def _flat(table: dict[int, tuple]) -> list[int]:
-    return [v for key, values in table.items() for v in (key, *values)]
 
+def reached(hours: DataFrame) -> int:
+    """The time that both logs have come to."""
+    latest = tuple(hours.agg(F.max("last_run"), F.max("last_submit")).first())
+    return _NOT_BEGUN if None in latest else min(latest)
 
-def given_up(runs: dict[int, tuple], submits: dict[int, tuple]) -> dict[int, int]:
-    """The runs after which an hour passed without another run or a submission, and the number of runs up to each.
 
-    Both arguments map a clock hour to ``(n, first, last)``. Whether the hour after a run is over is not looked at.
+def given_up(hours: DataFrame, until: int) -> DataFrame:
+    """The runs after which an hour without another run or a submission was over before ``until``.
+
+    ``hours`` holds all hours of its users and problems. ``runs`` is their number up to the run given.
     """
-    found, total = {}, 0
-    for hour in sorted(runs):
-        n, _, last = runs[hour]
-        total += n
-        followers = [rows[hour + 1][1] for rows in (runs, submits) if hour + 1 in rows]
-        submitted = hour in submits and submits[hour][2] >= last
-        if not submitted and all(first > last + _HOUR for first in followers):
-            found[last] = total
-    return found
-
-
-class GivenUpReports(StatefulProcessor):
-    """Reports each case once its hour is over; a report with null ``runs`` takes an earlier one back."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._state = handle.getValueState("hours", _STATE)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        runs, submits, reported = self._read()
-        for row in rows:
-            table = runs if row["is_run"] else submits
-            n, first, last = table.get(row["hour"], (0, row["first"], row["last"]))
-            table[row["hour"]] = (n + row["n"], min(first, row["first"]), max(last, row["last"]))
-        return self._corrections(key, runs, submits, reported, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        return self._corrections(key, *self._read(), timerValues.getCurrentWatermarkInMs())
-
-    def _read(self) -> tuple[dict[int, tuple], ...]:
-        runs, submits, reported = self._state.get() or ([], [], [])
-        return _table(runs, 4), _table(submits, 4), _table(reported, 2)
-
-    def _corrections(self, key, runs, submits, reported, now: int) -> Iterator[Row]:
-        """What differs from the reports made so far. The next case that is still open gets a timer."""
-        cases = given_up(runs, submits)
-        due = {at: (at + _HOUR) // 1000 for at in cases}
-        over = {at: (n,) for at, n in cases.items() if due[at] < now}
-        if len(over) < len(cases):
-            self._handle.registerTimer(1 + min(due[at] for at in cases if at not in over))
-        self._state.update((_flat(runs), _flat(submits), _flat(over)))
-        news = [(at, n) for at, (n,) in over.items() if reported.get(at) != (n,)] + [(at, None) for at in reported if at not in over]
-        return iter([Row(user_id=key[0], problem_id=key[1], given_up_at=at, runs=n) for at, n in news])
+    in_order = Window.partitionBy(*_PAIR).orderBy("hour")
+    over = F.col("last_run") + _HOUR
+    judged = hours.withColumn("runs", F.sum(F.size("run_ids")).over(in_order)).withColumn(
+        "next", F.lead(F.least("first_run", "first_submit")).over(in_order)
+    )
+    followed = F.coalesce(F.col("last_submit") >= F.col("last_run"), F.lit(False)) | F.coalesce(F.col("next") <= over, F.lit(False))
+    return judged.where((over < until) & ~followed).select(*_PAIR, F.col("last_run").alias("given_up_at"), "runs")
+
+
+class GivenUpReports:
+    """Reports each case once, in the batch in which its hour is over; null ``runs`` take an earlier report back."""
+
+    def __init__(self, spark: SparkSession, home: str):
+        self.reports = ChangeTable(spark, f"{home}/reports")
+        self.hours = MergedTable(spark, f"{home}/hours", [*_PAIR, "hour"], _FOLDS)
+
+    def write(self, attempts: DataFrame, batch_id: int) -> None:
+        self.hours.write(summed_by_hour(attempts), batch_id)
+        new = self.hours.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+        if batch_id == 0:
+            self.reports.write(given_up(new, reached(new)), batch_id)
+            return
+        before = self.hours.before(batch_id)
+        until = reached(before)
+        still_open = before.where(F.col("last_run") + _HOUR >= until)
+        judged = new.select(*_PAIR).union(still_open.select(*_PAIR)).distinct()
+        hours = self.hours.folded(before.join(judged, _PAIR, "left_semi").unionByName(new))
+        found = given_up(hours, max(until, reached(before.unionByName(new))))
+        made = latest_reports(self.reports.read().where(F.col("batch_id") < batch_id)).join(judged, _PAIR, "left_semi")
+        both = found.join(made.withColumnRenamed("runs", "reported"), [*_PAIR, "given_up_at"], "full")
+        self.reports.write(both.where(~F.col("runs").eqNullSafe(F.col("reported"))).drop("reported"), batch_id)
 
 
 def attempts_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``(user_id, problem_id, is_run, at)`` rows of a log, each id once; ``at`` in microseconds.
-
-    The watermark only tells how far the log has come. Its column is left out, so that no late row is dropped.
-    """
+    """``(id, user_id, problem_id, is_run, at)`` rows of a log; ``at`` in microseconds."""
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', created_at)")
-    log = read_log_stream(spark, root, name, max_files_per_trigger).withColumn("at", micros)
-    clocked = log.withColumn("clock", F.timestamp_micros("at")).withWatermark("clock", "0 seconds")
-    return clocked.select("id", "user_id", "problem_id", F.lit(name == "coderun").alias("is_run"), "at").dropDuplicates(["id"]).drop("id")
+    log = read_log_stream(spark, root, name, max_files_per_trigger)
+    return log.select("id", *_PAIR, F.lit(name == "coderun").alias("is_run"), micros.alias("at"))
 
 
 def maintain_given_up_problems(spark: SparkSession, root: str, home: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -115,30 +103,23 @@ def maintain_given_up_problems(spark: SparkSession, root: str, home: str, max_fi
     Each batch writes its new reports and corrections to a folder of its own under ``home``, which a restart
     writes anew, so none is made twice.
     """
-    reports = ChangeTable(spark, f"{home}/reports")
+    found = GivenUpReports(spark, home)
     attempts = attempts_stream(spark, root, "coderun", max_files_per_trigger).unionByName(
         attempts_stream(spark, root, "codesubmit", max_files_per_trigger)
     )
-    found = (
-        attempts.mapInPandas(summed_by_hour, _SUMMED)
-        .groupBy("user_id", "problem_id")
-        .transformWithState(GivenUpReports(), _REPORTS, "Append", "EventTime")
-    )
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)  # timers need it
-    try:
-        run_to_end(found.writeStream.outputMode("append").foreachBatch(reports.write), f"{home}/checkpoint")
-    finally:
-        spark.conf.set(_STATE_STORE, before)
-    return standing_reports(reports)
+    run_to_end(attempts.writeStream.foreachBatch(found.write), f"{home}/checkpoint")
+    return standing_reports(found.reports)
 
 
-def standing_reports(reports: ChangeTable) -> DataFrame:
+def latest_reports(reports: DataFrame) -> DataFrame:
     """The latest word on each case, without those taken back."""
-    latest = reports.read().groupBy("user_id", "problem_id", "given_up_at").agg(F.max_by("runs", "batch_id").alias("runs"))
+    return reports.groupBy(*_PAIR, "given_up_at").agg(F.max_by("runs", "batch_id").alias("runs")).where("runs is not null")
+
+
+def standing_reports(reports: ChangeTable) -> DataFrame:
     at = F.expr("timestampadd(MICROSECOND, given_up_at, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
-    return latest.where("runs is not null").select("user_id", "problem_id", at.alias("given_up_at"), "runs")
+    return latest_reports(reports.read()).select(*_PAIR, at.alias("given_up_at"), "runs")
 
 
 def streaming_given_up_problems(spark: SparkSession, root: str) -> DataFrame:
-    return maintain_given_up_problems(spark, root, state_dir(spark, root, "streaming_given_up_problems"))
+    return maintain_given_up_problems(spark, root, state_dir(spark, root, "given_up_problems"))

@@ -82,8 +82,8 @@ class MergedTable(ChangeTable):
     """A sink with one current row per key.
 
     Changed rows are written batch by batch, so a batch costs what it changes
-    and not the size of the table. Every ``MERGE_EVERY`` batches, and when the
-    table is asked for, the batches since the last merge are folded into a new
+    and not the size of the table. After ``MERGE_EVERY`` batches, and when the
+    merged table is asked for, those since the last merge are folded into a new
     copy of the table, and the batches that this object wrote are removed. The
     new copy counts once it is published, so a stop at any time loses nothing.
 
@@ -96,23 +96,38 @@ class MergedTable(ChangeTable):
         self._batches: list[int] = []
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        # Only earlier batches are merged: this one may be written again after a stop.
+        if batch_id - self._current()[1] > MERGE_EVERY:
+            self.merged()
         super().write(df, batch_id)
         self._batches.append(batch_id)
-        if len(self._batches) > MERGE_EVERY:
-            self.merged()
+
+    def _current(self) -> tuple[str | None, int]:
+        """The latest merged copy and the last batch in it."""
+        current = published(self.spark, f"{self.path}/merged")
+        return current, int(current.rpartition("/through-")[2].partition("-")[0]) if current else -1
+
+    def _with_copy(self, fresh: DataFrame, current: str | None) -> DataFrame:
+        rows = fresh.select(*self.keys, *self.folds)
+        return rows.unionByName(self.spark.read.schema(rows.schema).parquet(current)) if current else rows
+
+    def before(self, batch_id: int) -> DataFrame:
+        """Rows of all earlier batches, several for a key that changed since the last merge."""
+        current, through = self._current()
+        return self._with_copy(self.read().where((F.col("batch_id") > through) & (F.col("batch_id") < batch_id)), current)
+
+    def folded(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[fold(name).alias(name) for name, fold in self.folds.items()])
 
     def merged(self) -> DataFrame:
         """The table with one row per key, all batches written so far included."""
-        current = published(self.spark, f"{self.path}/merged")
-        through = int(current.rpartition("/through-")[2].partition("-")[0]) if current else -1
+        current, through = self._current()
         fresh = self.read().where(F.col("batch_id") > through)
         newest = fresh.agg(F.max("batch_id")).first()[0]
         if newest is not None or current is None:
-            rows = fresh.select(*self.keys, *self.folds)
-            if current:
-                rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(current))
+            rows = self._with_copy(fresh, current)
             current = f"{self.path}/merged/through-{-1 if newest is None else newest}-{uuid.uuid4().hex}"
-            rows.groupBy(*self.keys).agg(*[fold(name).alias(name) for name, fold in self.folds.items()]).write.parquet(current)
+            self.folded(rows).write.parquet(current)
             publish(self.spark, current)
         # The newest batch stays: if the stream stopped before it was committed, it is written again.
         remove_folders(self.spark, [f"{self.path}/batch_id={n}" for n in self._batches[:-1]])

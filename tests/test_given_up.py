@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from retainer.sources.schemas import SCHEMAS
 from retainer.sources.tables import read_table
-from retainer.streaming.given_up import maintain_given_up_problems
+from retainer.streaming.given_up import GivenUpReports, maintain_given_up_problems
 from retainer.streaming.logs import ChangeTable
 from retainer.streaming.reference_sql import GIVEN_UP_PROBLEMS_SQL
 from tests.support import assert_same_rows
@@ -64,3 +65,33 @@ def test_any_split_equals_the_batch_result(spark, odd):
             rows.coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
         found = maintain_given_up_problems(spark, root, home, max_files_per_trigger=1)
     assert_same_rows(found, odd, GIVEN_UP_PROBLEMS_SQL)
+
+
+def test_many_batches_and_one_written_again(spark, monkeypatch):
+    monkeypatch.setattr("retainer.streaming.logs.MERGE_EVERY", 1)
+    reports = GivenUpReports(spark, tempfile.mkdtemp(prefix="run-given-up-state-"))
+    hour = 3_600_000_000
+
+    def batch(number, *rows):  # made-up rows: id, user, run or submission, hours after the first
+        made = [(i, u, 7, is_run, round(h * hour)) for i, u, is_run, h in rows]
+        reports.write(spark.createDataFrame(made, "id long, user_id long, problem_id long, is_run boolean, at long"), number)
+
+    told = lambda number: {(r.user_id, r.given_up_at / hour, r.runs) for r in reports.reports.read().where(F.col("batch_id") == number).collect()}
+    batch(0, (1, 1, True, 0.5), (2, 2, True, 1.25))  # nobody has submitted yet, so the time stands still
+    assert told(0) == set()
+    batch(1, (1, 9, False, 2), (3, 9, True, 2))
+    assert told(1) == {(1, 0.5, 1)}
+    for _ in range(2):  # a stop before the batch was recorded has it written again
+        batch(2, (2, 9, False, 3), (4, 9, True, 3), (1, 1, True, 0.5))
+        assert told(2) == {(2, 1.25, 1)}
+    batch(3, (3, 1, False, 1.5))  # late, exactly an hour after the run
+    assert told(3) == {(1, 0.5, None)}
+    batch(4, (5, 2, True, 0))
+    assert told(4) == {(2, 0, 1), (2, 1.25, 2)}
+
+
+def test_users_and_problems_have_no_state_of_their_own(spark, odd):
+    """Their number grows with the logs, and a call for each would take far longer than reading them."""
+    home = tempfile.mkdtemp(prefix="run-given-up-state-")
+    assert not maintain_given_up_problems(spark, odd, home).isEmpty()
+    assert not os.path.exists(f"{home}/checkpoint/state")
