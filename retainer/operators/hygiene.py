@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainer.functions.expressions import elapsed_micros
+from retainer.functions.partitions import tasks_for
 from retainer.sources.schemas import LOG_TIME_COLUMN
 from retainer.sources.workspace import checkpointed
 
@@ -98,7 +99,7 @@ def late_arrivals(rows: DataFrame, max_delay_hours: int = 24) -> DataFrame:
     # One full shuffle: rows go to their (source, block) partition, where the
     # copy-removing aggregate, the block join and the per-block window all run.
     rows = rows.withColumn("_blk", F.shiftright("id", BLOCK_BITS))
-    ids = rows.repartition("source", "_blk").groupBy("source", "_blk", "id").agg(F.min("ts").alias("ts"))
+    ids = rows.repartition(tasks_for(rows), "source", "_blk").groupBy("source", "_blk", "id").agg(F.min("ts").alias("ts"))
     # Block maxima come straight from the scan with map-side partial
     # aggregation (copies do not change a maximum), so they add no full shuffle.
     # They are used twice below, so they are stored instead of scanning again.
