@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainer.functions.expressions import REPORT_DECIMAL, elapsed_micros, mean2, ratio_half_up
+from retainer.functions.partitions import tasks_for
 from retainer.sources.schemas import LOG_TIME_COLUMN
 
 SESSION_GAP_MINUTES = 30
@@ -48,16 +49,17 @@ def sessions(rows: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFra
     bucketed = rows.withColumn(
         "_bucket", F.floor(elapsed_micros(_epoch(), "ts") / F.lit(gap)).cast("long")
     )
+    tasks = tasks_for(rows)
     per_bucket = (
         bucketed.select("user_id", "_bucket", "ts", "source", "id")
-        .repartition("user_id", "_bucket")  # both steps below then run without another shuffle
+        .repartition(tasks, "user_id", "_bucket")  # both steps below then run without another shuffle
         .distinct()
         .groupBy("user_id", "_bucket")
         .agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"), F.count(F.lit(1)).alias("_events"))
     )
     by_user = Window.partitionBy("user_id").orderBy("_bucket")
     prev_hi = F.lag("_hi").over(by_user)
-    starts = per_bucket.withColumn(
+    starts = per_bucket.repartition(tasks, "user_id").withColumn(
         "_start", F.when(prev_hi.isNull() | (elapsed_micros(prev_hi, "_lo") > gap), 1).otherwise(0)
     )
     numbered = starts.withColumn(

@@ -7,12 +7,12 @@ import re
 import pytest
 
 from retainer.functions import partitions
-from retainer.plans import hygiene_jobs
+from retainer.plans import hygiene_jobs, report_jobs
 from retainer.sources.schemas import LOGS
 from retainer.sources.tables import Tables
 
 
-@pytest.mark.parametrize("job", [hygiene_jobs.late_arrival_report])
+@pytest.mark.parametrize("job", [hygiene_jobs.late_arrival_report, report_jobs.user_sessions])
 def test_tasks_grow_with_the_logs(spark, odd, monkeypatch, capsys, job):
     want = sorted(job(spark, odd).collect())
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1_000)
