@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainer.functions.expressions import is_blank, month_index, month_label, pct, ratio_half_up
+from retainer.functions.partitions import tasks_for
 from retainer.operators.activity import STAFF_MAX_ID, restrict_to_audience
 from retainer.sources.schemas import LOG_TIME_COLUMN
 
@@ -94,8 +95,9 @@ def hourly_activity_profile(logs: Mapping[str, DataFrame]) -> DataFrame:
         "user_id",
         (F.weekday(F.col("ts").cast("date")) + 1).alias("weekday"),
         F.hour("ts").alias("hour"),
-    ).distinct()
-    per_user = rows.groupBy("source", "weekday", "hour", "user_id").agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    keys = ["source", "weekday", "hour", "user_id"]
+    per_user = rows.repartition(tasks_for(rows), *keys).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     return per_user.groupBy("source", "weekday", "hour").agg(
         F.sum("_rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("users")
     ).select("source", F.col("weekday").cast("int"), F.col("hour").cast("int"), "rows", "users")

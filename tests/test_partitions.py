@@ -12,7 +12,7 @@ from retainer.sources.schemas import LOGS
 from retainer.sources.tables import Tables
 
 
-@pytest.mark.parametrize("job", [hygiene_jobs.late_arrival_report, report_jobs.user_sessions])
+@pytest.mark.parametrize("job", [hygiene_jobs.late_arrival_report, report_jobs.user_sessions, report_jobs.hourly_activity_profile])
 def test_tasks_grow_with_the_logs(spark, odd, monkeypatch, capsys, job):
     want = sorted(job(spark, odd).collect())
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1_000)
