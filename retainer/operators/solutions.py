@@ -42,6 +42,21 @@ def accepted_solutions(submissions: DataFrame) -> DataFrame:
     return passed.groupBy("problem_id", "user_id").agg(F.max_by("code", F.struct("created_at", "id")).alias("code"))
 
 
+_BITS = ["bits0", "bits1", "bits2", "bits3"]
+
+
+def with_bitmaps(sets: DataFrame) -> DataFrame:
+    """Add ``size`` and a bitmap of the ``features``, in which each of them flips the bit that its hash names.
+
+    So two sets differ in at least as many features as their bitmaps do in bits.
+    """
+    bit = "shiftleft(1L, cast(pmod(shiftright(f, 8), 64) as int))"
+    words = {
+        name: F.expr(f"aggregate(features, 0L, (bits, f) -> bits ^ if(pmod(f, {len(_BITS)}) = {i}, {bit}, 0L))") for i, name in enumerate(_BITS)
+    }
+    return sets.withColumns({"size": F.size("features"), **words})
+
+
 def _rarest_first(sets: DataFrame) -> Column:
     """Orders a set's features by how many sets have them.
 
@@ -61,6 +76,30 @@ def _rarest_first(sets: DataFrame) -> Column:
     return ordered("features")
 
 
+def candidates(classes: DataFrame, similarity: float, part: int = PART) -> DataFrame:
+    """Pairs ``text_a, text_b`` of classes with a ``problem_id`` that may reach the similarity; few that do not."""
+    # Sets of sizes a <= b reach the similarity with `needed` or more common features, at least `least` for any b.
+    indexed = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1
+    least = F.ceil(F.col("size") * 2 * similarity / (1 + similarity) - 1e-9)
+    kept = ["text", "size", "at", *_BITS]
+    index = classes.select("problem_id", "text", "size", *_BITS, F.posexplode(F.slice("features", F.lit(1), indexed.cast("int"))).alias("at", "feature"))
+    behind = index.groupBy("problem_id", "feature").agg(F.count("*").alias("n")).where("n > 1")
+    index = index.join(behind, ["problem_id", "feature"]).withColumn("parts", F.ceil(F.col("n") / part).cast("int"))
+    left = index.where(F.col("at") <= F.col("size") - least).select(
+        "problem_id", "feature", F.expr("pmod(xxhash64(text), parts)").alias("part"), *[F.col(c).alias(f"{c}_a") for c in kept]
+    )
+    right = index.select("problem_id", "feature", F.explode(F.expr("sequence(0L, parts - 1L)")).alias("part"), *[F.col(c).alias(f"{c}_b") for c in kept])
+    needed = F.ceil((F.col("size_a") + F.col("size_b")) * similarity / (1 + similarity) - 1e-9)
+    reachable = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    differing = sum((F.bit_count(F.col(f"{b}_a").bitwiseXOR(F.col(f"{b}_b"))) for b in _BITS), F.lit(0))
+    met = left.join(right, ["problem_id", "feature", "part"]).where(
+        (F.struct("size_a", "text_a") < F.struct("size_b", "text_b"))
+        & (reachable >= needed)
+        & (differing <= F.col("size_a") + F.col("size_b") - 2 * needed)
+    )
+    return met.select("problem_id", "text_a", "text_b").distinct()
+
+
 def similar_solutions(solutions: DataFrame, similarity: float = 0.8, part: int = PART) -> DataFrame:
     """All pairs ``user_a < user_b`` whose solutions to a problem share ``similarity`` of their features.
 
@@ -69,23 +108,12 @@ def similar_solutions(solutions: DataFrame, similarity: float = 0.8, part: int =
     number that either has. Solutions without tokens are ignored.
     """
     own = solutions.select("problem_id", "user_id", F.array_sort(features(F.col("code"))).alias("features")).where(F.size("features") > 0)
-    own = checkpointed(own.withColumn("text", F.sha2(F.array_join("features", ","), 256)))
+    own = checkpointed(own.withColumn("text", F.xxhash64("features")))
     members = own.select("problem_id", "user_id", "text")
     classes = own.groupBy("problem_id", "text").agg(F.first("features").alias("features"), F.count("*").alias("members"))
-    classes = checkpointed(classes.withColumn("features", _rarest_first(classes)).withColumn("size", F.size("features")))
-
-    # Sets of sizes a and b reach the similarity with `needed` or more common features.
-    indexed = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1
-    index = classes.select("problem_id", "text", "size", F.posexplode(F.slice("features", F.lit(1), indexed.cast("int"))).alias("at", "feature"))
-    behind = index.groupBy("problem_id", "feature").agg(F.count("*").alias("n")).where("n > 1")
-    index = index.join(behind, ["problem_id", "feature"]).withColumn("parts", F.ceil(F.col("n") / part).cast("int"))
-    left = index.select("problem_id", "feature", F.expr("pmod(xxhash64(text), parts)").alias("part"), *[F.col(c).alias(f"{c}_a") for c in ("text", "size", "at")])
-    right = index.select("problem_id", "feature", F.explode(F.expr("sequence(0L, parts - 1L)")).alias("part"), *[F.col(c).alias(f"{c}_b") for c in ("text", "size", "at")])
-    needed = F.ceil((F.col("size_a") + F.col("size_b")) * similarity / (1 + similarity) - 1e-9)
-    reachable = 1 + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) - 1
-    met = left.join(right, ["problem_id", "feature", "part"]).where((F.col("text_a") < F.col("text_b")) & (reachable >= needed))
-    pairs = met.select("problem_id", "text_a", "text_b").distinct()
+    classes = checkpointed(with_bitmaps(classes.withColumn("features", _rarest_first(classes))))
 
+    pairs = candidates(classes, similarity, part)
     side = lambda s: classes.select("problem_id", *[F.col(c).alias(f"{c}_{s}") for c in ("text", "features", "size", "members")])
     both = pairs.join(side("a"), ["problem_id", "text_a"]).join(side("b"), ["problem_id", "text_b"])
     common = F.size(F.array_intersect("features_a", "features_b"))

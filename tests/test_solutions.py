@@ -11,7 +11,7 @@ from itertools import combinations
 import pytest
 import regex
 
-from retainer.operators.solutions import accepted_solutions, similar_solutions
+from retainer.operators.solutions import accepted_solutions, candidates, similar_solutions, with_bitmaps
 from retainer.plans import learning_jobs
 
 
@@ -59,6 +59,19 @@ def test_made_up_code_equals_all_pairs(spark, part):
     assert found == want and len(want) > 200 and 1.0 in want.values() and min(want.values()) < 0.9
 
 
+def test_unlike_solutions_that_share_rare_features_are_not_paired(spark):
+    """Their number grows with the square of the solutions, so they must not be shuffled and compared."""
+    rng = random.Random(5)
+    rare = list(range(-1000, 1000))
+    rows = [(1, text, rng.sample(rare, 40)) for text in range(300)]
+    rows += [(1, 1000 + text, features[:38] + [5000, 5001]) for _, text, features in rows[:20]]
+    rows = [(problem, text, sorted(features)) for problem, text, features in rows]
+    classes = with_bitmaps(spark.createDataFrame(rows, "problem_id long, text long, features array<long>"))
+    found = {tuple(sorted((r["text_a"], r["text_b"]))) for r in candidates(classes, 0.8).collect()}
+    meet = sum(bool(set(a[2][:9]) & set(b[2][:9])) for a, b in combinations(rows, 2))
+    assert found >= {(text, 1000 + text) for text in range(20)} and len(found) < 40 < 5_000 < meet
+
+
 def test_the_latest_accepted_submission_counts(spark):
     at = lambda hour: dt.datetime(2022, 1, 1, hour)
     rows = [(1, 5, 5, 0, "old", at(1)), (2, 5, 5, 0, "new", at(2)), (3, 5, 5, 0, "newest id", at(2)), (4, 5, 5, 1, "failed", at(3)), (3, 5, 5, 0, "newest id", at(2))]
