@@ -1,11 +1,10 @@
-"""SentencePiece encoding and decoding through a table of prefixes.
-
-In a merge-type vocabulary every prefix of a word has one encoding, and so one
-last token. The table of last tokens is filled from left to right: an
-automaton finds the tokens that end at each character, and the one that may
-follow the last token before it is the one. Two tokens may stand next to each
-other if merging their joined text gives just these two. The ids are read off
-backwards from the end of the table.
+"""SentencePiece encoding and decoding by longest matches.
+
+In a merge-type vocabulary a row of tokens is the encoding of its text if each
+two neighbours may stand next to each other, that is, if merging their joined
+text gives just these two. So the longest token is taken at each place, a
+shorter one if it may not follow the token before, and if none may, that token
+gives way to a shorter one itself. A place given up once is not tried again.
 """
 
 from __future__ import annotations
@@ -41,7 +40,7 @@ class PieceCodec(dict):
         super().__init__()
         self.earlier: dict[str, str] = {}
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        size = library.get_piece_size()
+        self.size = size = library.get_piece_size()
         self.pieces = [library.id_to_piece(i) for i in range(size)]
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(size) if library.is_byte(i)}
         value = {i: b for b, i in self.bytes.items()}
@@ -52,7 +51,8 @@ class PieceCodec(dict):
         self.neighbours = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         if any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.ids):
             raise ValueError("pieces of this model run across words")
-        self.automaton = ahocorasick.Automaton()
+        self.trie = ahocorasick.Automaton()
+        tokens: dict[str, int] = {}
         # For each token, what stands at its first and its last character while it is being merged, and since which merge.
         self.starts: dict[str, list[tuple[float, str]]] = {}
         self.ends: dict[str, list[tuple[float, str]]] = {}
@@ -60,15 +60,24 @@ class PieceCodec(dict):
             halves = self.merged(p, until=2)
             if len(halves) > 2:
                 continue
-            self.automaton.add_word(p, (len(p), self.ids[p]))
+            self.trie.add_word(p, True)
+            tokens[p] = self.ids[p]
             made = (-self.scores[p], p)
             if len(p) == 1:
                 self.starts[p] = self.ends[p] = [(-math.inf, p)]
                 continue
             self.starts[p], self.ends[p] = self._edge(self.starts, halves[0], made), self._edge(self.ends, halves[1], made)
-        self.automaton.make_automaton()
         self.lengths = [len(p) for p in self.pieces]
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.widest = max(map(len, tokens))
+        # The longest token that each beginning of a token begins with, and the next shorter one of each token.
+        self.longest: dict[str, int | None] = {"": None}
+        self.shorter: dict[int, int | None] = {}
+        for p in tokens:
+            for n in range(1, len(p) + 1):
+                if p[:n] not in self.longest:
+                    self.longest[p[:n]] = tokens.get(p[:n], self.longest[p[: n - 1]])
+            self.shorter[tokens[p]] = self.longest[p[:-1]]
+        self.pairs: dict[int, int | None] = {}  # by first id times size plus second id
 
     @staticmethod
     def _edge(edges: dict[str, list[tuple[float, str]]], half: str, made: tuple[float, str]) -> list[tuple[float, str]]:
@@ -92,15 +101,13 @@ class PieceCodec(dict):
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def compatible(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the joined text of two tokens gives just these two; remembered.
+    def compatible(self, first: int, second: int) -> bool:
+        """Whether merging the joined text of two tokens gives just these two.
 
         Both tokens are built up merge by merge. They stay apart if what meets
         at their border is never merged before one of the two grows on.
         """
-        if len(self.pairs) >= _PAIRS:
-            self.pairs.clear()
-        left, right = self.ends[self.pieces[pair[0]]], self.starts[self.pieces[pair[1]]]
+        left, right = self.ends[self.pieces[first]], self.starts[self.pieces[second]]
         i = j = 0
         apart = True
         while apart:
@@ -115,35 +122,46 @@ class PieceCodec(dict):
                 i += 1
             else:
                 j += 1
-        self.pairs[pair] = apart
         return apart
 
+    def following(self, last: int | None, token: int | None) -> int | None:
+        """The longest token that ``token`` begins with, itself included, and that may stand after ``last``; remembered."""
+        if last is None or token is None:
+            return token
+        if (pair := last * self.size + token) not in self.pairs:
+            if len(self.pairs) >= _PAIRS:
+                self.pairs.clear()
+            while token is not None and not self.compatible(last, token):
+                token = self.shorter[token]
+            self.pairs[pair] = token
+        return self.pairs[pair]
+
     def encode_word(self, word: str) -> list[int]:
         """Ids of a text without a blank after another character."""
-        last: list[int | None] = [None] * (len(word) + 1)  # by prefix length
-        known = self.pairs.get
-        for end, (length, token) in self.automaton.iter(word):
-            end += 1
-            if last[end] is not None:
+        known, beginning, longest, lengths = self.pairs.get, self.trie.longest_prefix, self.longest, self.lengths
+        vocabulary, widest = self.size, self.widest
+        ids: list[int] = []
+        settled = 0  # ids up to the last character that the vocabulary lacks
+        last, start, size = None, 0, len(word)
+        given_up: set[int] = set()  # places where no token may follow
+        while start < size:
+            ahead = word[start : start + widest]
+            best = longest[ahead[: beginning(ahead)]]
+            if best is None:
+                ids += [self.bytes[b] for b in ahead[0].encode("utf-8")]
+                last, start, settled = None, start + 1, len(ids)
                 continue
-            if start := end - length:
-                before = last[start]
-                if before is None:
-                    if word[start - 1] in self.ids:
-                        continue
-                elif (fits := known(pair := (before, token))) is False or fits is None and not self.compatible(pair):
-                    continue
-            last[end] = token
-        ids, end = [], len(word)
-        while end:
-            token = last[end]
-            if token is None:  # a character that the vocabulary lacks: its bytes
-                end -= 1
-                ids += [self.bytes[b] for b in reversed(word[end].encode("utf-8"))]
-            else:
-                ids.append(token)
-                end -= self.lengths[token]
-        ids.reverse()
+            token = best if last is None else known(last * vocabulary + best) or self.following(last, best)
+            while token is None or given_up and start + lengths[token] in given_up:
+                if token is None:
+                    given_up.add(start)
+                    token = ids.pop()
+                    start -= lengths[token]
+                    last = ids[-1] if len(ids) > settled else None
+                token = self.following(last, self.shorter[token])
+            ids.append(token)
+            last = token
+            start += lengths[token]
         return ids
 
     def __missing__(self, word: str) -> str:
@@ -154,9 +172,15 @@ class PieceCodec(dict):
             self[word] = out
             return out
         # No merge crosses two characters that stand together in no piece, such as a word and the comma after it.
-        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.neighbours]
-        if cuts:
-            parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+        neighbours = self.neighbours
+        if len(word) > 2 and word[-2:] not in neighbours and word[-3:-1] in neighbours:
+            parts = [word[:-1], word[-1]]
+        elif word[1:].isalpha() and len(word) <= LONGEST_REMEMBERED:
+            parts = []
+        else:
+            cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in neighbours]
+            parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else []
+        if parts:
             known = all(map(self.__contains__, parts))
             out = ",".join(map(self.__getitem__, parts))
             if not known:  # seldom met again as a whole

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import sentencepiece
 
@@ -34,3 +35,27 @@ def test_many_kinds_of_text():
         ids = codec.encode(text)
         assert ids == ",".join(map(str, library.encode(text))), text
         assert codec.decode(ids) == library.decode(library.encode(text)), text
+
+
+def test_a_longest_match_gives_way():
+    """Random words, made up for the test, have many places where the longest token may not stand."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as f:
+        codec = PieceCodec(f.read())
+    rng = random.Random(4)
+    for letters in ("aeinorst", "etaoinshrdlu,.-_(ß中😀 "):
+        for _ in range(2000):
+            text = "".join(rng.choice(letters) for _ in range(40))
+            assert codec.encode(text) == ",".join(map(str, library.encode(text))), text
+    shortened = sum(allowed != pair % codec.size for pair, allowed in codec.pairs.items())
+    assert shortened > 1000
+
+
+def test_long_texts_without_spaces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as f:
+        codec = PieceCodec(f.read())
+    for text in ("😀" * 5000, "中文字符" * 3000, "%,;" * 5000, "internationalization" * 20_000, "ab" * 90 + "…" * 3000):
+        assert codec.encode(text) == ",".join(map(str, library.encode(text))), text[:20]
