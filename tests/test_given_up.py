@@ -90,8 +90,10 @@ def test_many_batches_and_one_written_again(spark, monkeypatch):
     assert told(4) == {(2, 0, 1), (2, 1.25, 2)}
 
 
-def test_users_and_problems_have_no_state_of_their_own(spark, odd):
+def test_users_and_problems_have_no_state_of_their_own(spark):
     """Their number grows with the logs, and a call for each would take far longer than reading them."""
-    home = tempfile.mkdtemp(prefix="run-given-up-state-")
-    assert not maintain_given_up_problems(spark, odd, home).isEmpty()
+    root, home = (tempfile.mkdtemp(prefix=f"run-given-up-{part}-") for part in ("logs", "state"))
+    _deliver(spark, root, "coderun", [(1, 1, 7, 0), (2, 9, 9, 90)])
+    _deliver(spark, root, "codesubmit", [(1, 9, 9, 90)])
+    assert _minutes(maintain_given_up_problems(spark, root, home)) == {(1, 7, 0, 1)}
     assert not os.path.exists(f"{home}/checkpoint/state")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tempfile
 
 import pytest
 
@@ -10,15 +11,17 @@ from retainer.functions import partitions
 from retainer.plans import hygiene_jobs, report_jobs
 from retainer.sources.schemas import LOGS
 from retainer.sources.tables import Tables
+from tests.fixtures import build
 
 
 @pytest.mark.parametrize("job", [hygiene_jobs.late_arrival_report, report_jobs.user_sessions, report_jobs.hourly_activity_profile])
-def test_tasks_grow_with_the_logs(spark, odd, monkeypatch, capsys, job):
-    want = sorted(job(spark, odd).collect())
-    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1_000)
-    rows = sum(log.count() for log in Tables(spark, odd).logs(LOGS).values())
-    found = job(spark, odd)
+def test_tasks_grow_with_the_logs(spark, monkeypatch, capsys, job):
+    root = build(spark, tempfile.mkdtemp(prefix="run-partitions-"))
+    want = sorted(job(spark, root).collect())
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1)
+    rows = sum(log.count() for log in Tables(spark, root).logs(LOGS).values())
+    found = job(spark, root)
     found.explain()
     dealt = re.findall(r"hashpartitioning\([^()]*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
-    assert dealt and all(int(n) >= rows / 1_000 > 20 for n in dealt)
+    assert dealt and all(int(n) == rows > 30 for n in dealt)
     assert sorted(found.collect()) == want
