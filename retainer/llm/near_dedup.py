Align only the shingles that both documents hold

Symptom: in op4_minhash_near_dedup, comparing documents with the hubs of their buckets took 129 task seconds over 0.51 GB.
Evidence: a profile of the comparisons showed four fifths of the time in aligned_similarity(), mostly in rows for shingles that stand in one of the two documents only.
Fix: such shingles match nothing and are left out before the alignment. Then most near copies have equal sequences and need none. The similarity found is the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1009 -> 855 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 8817 -> 6580 s, shuffle 30.02 -> 30.02 GB, spill 0.00 -> 0.00 GB, read 26.63 -> 26.63 GB, longest task 86 -> 53 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 2324 -> 2001 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 103 -> 96 s, peak JVM execution memory of a task 512 -> 512 MB.

@@ -92,29 +92,40 @@ def sketch(sequence: np.ndarray, entries: int, kept: int) -> np.ndarray:
     return out
 
 
+def without_equal_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What is left of two sequences without the longest start, and then the longest end, that they share."""
+    for _ in range(2):
+        short = min(len(a), len(b))
+        differ = a[:short] != b[:short]
+        same = int(differ.argmax()) if differ.any() else short
+        a, b = a[same:][::-1], b[same:][::-1]
+    return a, b
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles matched by the best alignment, over all shingles of both; 0 if under ``least``.
 
-    Only alignments within the band that a similarity of ``least`` allows are
-    tried. Equal ends are matched first, so a few edits cost a few rows.
+    Equal ends are matched first. Shingles that only one of the two holds match
+    nothing and are left out, so often no more is to be aligned. Of the rest, only
+    alignments within the band that a similarity of ``least`` allows are tried.
     """
     total, short = len(a) + len(b), min(len(a), len(b))
     needed = int(np.ceil(least * total / (1 + least) - 1e-9))
     if not short or short < needed:
         return 0.0
-    common, na = np.unique(a, return_counts=True)
-    other, nb = np.unique(b, return_counts=True)
-    _, i, j = np.intersect1d(common, other, assume_unique=True, return_indices=True)
-    if np.minimum(na[i], nb[j]).sum() < needed:
+    full = len(a)
+    a, b = without_equal_ends(a, b)
+    matched = full - len(a)
+    names, numbers = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = numbers[: len(a)], numbers[len(a) :]
+    in_a, in_b = np.bincount(a, minlength=len(names)), np.bincount(b, minlength=len(names))
+    if matched + np.minimum(in_a, in_b).sum() < needed:
         return 0.0
-    differ = np.flatnonzero(a[:short] != b[:short])
-    head = int(differ[0]) if len(differ) else short
-    a, b = a[head:], b[head:]
-    short = min(len(a), len(b))
-    differ = np.flatnonzero(a[::-1][:short] != b[::-1][:short])
-    tail = int(differ[0]) if len(differ) else short
-    a, b = a[: len(a) - tail], b[: len(b) - tail]
-    band = total - 2 * needed  # insertions and deletions together
+    a, b = a[in_b[a] > 0], b[in_a[b] > 0]
+    full = len(a)
+    a, b = without_equal_ends(a, b)
+    matched += full - len(a)
+    band = len(a) + len(b) - 2 * (needed - matched)  # insertions and deletions together
     best = np.zeros(len(b) + 1, np.int32)
     for row, x in enumerate(a):
         low, high = max(0, row - band), min(len(b), row + band + 1)
@@ -122,7 +133,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
             break
         best[low + 1 : high + 1] = np.maximum(best[low + 1 : high + 1], best[low:high] + (b[low:high] == x))
         best[low : high + 1] = np.maximum.accumulate(best[low : high + 1])
-    matched = head + tail + int(best.max())
+    matched += int(best.max())
     return matched / (total - matched) if matched >= needed else 0.0
 
 

@@ -31,6 +31,28 @@ def test_banded_alignment_equals_the_full_one():
         assert found == (full if b and full >= 0.8 else 0)
 
 
+def test_alignment_leaves_out_only_what_matches_nothing():
+    """Edits all over a sequence, with shingles of its own and with some that stand elsewhere, too."""
+    rng = random.Random(5)
+    alike = 0
+    for _ in range(300):
+        a = [rng.randrange(rng.choice([12, 10**9])) for _ in range(rng.randint(1, 60))]
+        b = list(a)
+        for _ in range(rng.randint(0, 5)):
+            b[rng.randrange(len(b))] = rng.choice([rng.randrange(10**9), rng.choice(a)])
+        full = _plain(a, b)
+        found = aligned_similarity(np.array(a, np.uint64), np.array(b, np.uint64), 0.8)
+        assert found == (full if full >= 0.8 else 0)
+        alike += found > 0
+    assert 0 < alike < 300
+    a = np.arange(100, dtype=np.uint64)
+    b = a.copy()
+    b[10::40] += np.uint64(1000)
+    ends = [x.tolist() for x in near_dedup.without_equal_ends(a, b)]
+    assert ends == [a[10:91].tolist(), b[10:91].tolist()]
+    assert [len(x) for x in near_dedup.without_equal_ends(a[:3], a)] == [0, 97]
+
+
 def test_classes_are_those_of_all_pairs(documents, rows, empty):
     found = {r["doc_id"]: r for r in near_duplicates(documents).collect()}
     texts = {r[0]: shingles(r[1]) for r in rows if r[0] is not None}
