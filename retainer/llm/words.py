@@ -8,23 +8,9 @@ import numpy as np
 import pandas as pd
 import xxhash
 
-_REMEMBERED = 200_000
 CHUNK = 8 << 20
 
 
-class _Hashes(dict):
-    """Word to 64-bit hash, remembering a bounded number of words per Python worker."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hashes = _Hashes()
-
-
 def encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
@@ -32,7 +18,7 @@ def encoded(text: str | None) -> bytes:
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash per word, unchanged words split at blanks, tabs and line ends."""
     words = encoded(text).split()
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def by_size(frames: Iterable[pd.DataFrame], most: int = CHUNK) -> Iterator[pd.DataFrame]:

@@ -9,6 +9,7 @@ import numpy as np
 
 from retainer.llm import near_dedup
 from retainer.llm.near_dedup import aligned_similarity, near_duplicates, shingles, sketch
+from retainer.llm.words import word_hashes
 
 
 def _plain(a, b) -> float:
@@ -97,6 +98,13 @@ def test_sketch_ranks_all_shingles_however_many():
         assert near_dedup.occurrences(sequence).tolist() == before
 
 
+def test_words_are_hashed_alike_wherever_they_stand():
+    first, second = word_hashes("one two\tone\nТwo \ud800 two"), word_hashes("two  one")
+    assert first[0] == first[2] == second[1] and first[1] == first[5] == second[0]
+    assert len(set(first.tolist())) == 4
+    assert len(word_hashes(None)) == len(word_hashes("")) == len(word_hashes(" \n")) == 0
+
+
 def test_links_through_a_document_that_is_not_the_smallest(spark):
     """Made-up variants that are all alike one original, the last document, but not one another."""
     draw = np.random.default_rng(2)
