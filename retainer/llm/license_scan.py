Match words by the characters they hold, not by those they lack

Symptom: op5_license_scans spent 471 seconds of JVM CPU a GB, nearly all in two stages that cut every text into words.
Evidence: timed alone, the pattern of excluded ranges took about twice as long as the same class written as a list; counting words also lower-cased each text first, although case does not change the count.
Fix: the word pattern lists its characters, and n_words is counted in the text as it is. Words and counts are the same, tested for each character.
Effect: at 0.6 GB of input CPU 588 -> 321 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4925 -> 1523 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 68 -> 31 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 301 -> 193 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from retainer.llm.common import ascii_lower, written
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listing what belongs to a word is matched about twice as fast as excluding the rest.
+WORD = "[0-9a-z\u0080-\U0010FFFF]+"
+WORD_IN_ANY_CASE = WORD.replace("a-z", "A-Za-z")
 
 #: Phrases that name a license, and its label.
 PHRASES = {
@@ -68,6 +70,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
 
 
+def word_count(text: Column) -> Column:
+    """How many words a text has, without lower-casing it."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD_IN_ANY_CASE)).cast("long")
+
+
 def spans(documents: DataFrame, templates: list[Template] = TEMPLATES, slack: int = 4, coverage: float = 0.6) -> DataFrame:
     """Places where a template stands: ``doc_id``, ``text_key``, ``label``, ``exact``, ``first``, ``last``, ``covered``.
 
@@ -120,7 +127,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         F.collect_set("label").alias("labels"),
         F.max("covered").alias("score"),
     )
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), word_count(F.col("text")).alias("n_words"))
     return rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left").select(
         "doc_id",
         "n_words",

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from retainer.llm.license_scan import NOTICES, PHRASES, WORD, scan_licenses
+from pyspark.sql import functions as F
+
+from retainer.llm.license_scan import NOTICES, PHRASES, WORD, scan_licenses, word_count, words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 APACHE = next(k for k, v in NOTICES.items() if v == "apache")
@@ -33,3 +35,15 @@ def test_phrases_and_notices(spark, documents, rows, empty):
     assert by_id[1005]["labels"] == "apache" and by_id[1005]["n_base"] == 0
     assert by_id[1006]["labels"] == "bsd"
     assert scan_licenses(empty).count() == 0
+
+
+def test_every_character_belongs_to_a_word_or_parts_words(spark):
+    """Each character between two letters and alone, in plain and in other texts, also those outside the basic plane."""
+    characters = [chr(c) for c in [*range(1, 0x250), 0x3000, 0xD7FF, 0xE000, 0xFFFD, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF]]
+    texts = [t for c in characters for t in (f"A{c}b", c, f"É {c} Z")]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    belongs = lambda c: not c.isascii() or c.isalnum()
+    want = [[w for w in "".join(c if belongs(c) else " " for c in t.translate(LOWER)).split(" ") if w] for t in texts]
+    found = frame.select("doc_id", word_count(F.col("text")).alias("n"), words(F.col("text")).alias("w")).orderBy("doc_id").collect()
+    assert [r["w"] for r in found] == want
+    assert [r["n"] for r in found] == [len(w) for w in want]
