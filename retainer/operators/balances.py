Shuffle attempts once to find the balance at each

Symptom: balance_at_attempt wrote and read 221 MB of shuffled data each for 70 MB of input.
Evidence: its plan dealt all runs, submissions and transactions by id to drop copies (about 90 MB), then once more by user and day for the running sums (78 MB).
Fix: copies have one user and time, so they are now dropped after the shuffle by user and day, where they stand next to each other in the order that the running sum needs anyway. The sums of days are combined before they are shuffled and need no ids of attempts. Nothing new is broadcast.
Effect: at 1 GB of input CPU 563 -> 392 s, shuffle 2.45 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.74 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 470 -> 378 MB; at 6 GB of input CPU 2068 -> 1214 s, shuffle 15.24 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.41 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 973 -> 470 MB; with hot keys, at 1 GB of input CPU 477 -> 373 s, shuffle 2.37 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.73 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 411 MB.

@@ -22,18 +22,31 @@ def balance_at_attempt(attempts: Mapping[str, DataFrame], transactions: DataFram
     catalogue lacks.
     """
     day = F.to_date("created_at").alias("day")
-    changes = transactions.select("id", "user_id", day, "created_at", "value").dropDuplicates(["id"])
-    changes = changes.withColumns({"source": F.lit(None).cast("string"), "problem_id": F.lit(None).cast("long"), "changed_at": F.col("created_at")})
-    rows = changes.select("source", "id", "user_id", "problem_id", "day", "created_at", F.coalesce("value", F.lit(0)).cast("long").alias("value"), "changed_at")
+    value = F.coalesce("value", F.lit(0)).cast("long").alias("value")
+    rows = transactions.select(F.lit(None).cast("string").alias("source"), "id", "user_id", F.lit(None).cast("long").alias("problem_id"), day, "created_at", value)
     for source, log in attempts.items():
-        tried = log.select("id", "user_id", "problem_id", day, "created_at").dropDuplicates(["id"])
-        rows = rows.unionByName(tried.withColumns({"source": F.lit(source), "value": F.lit(0).cast("long"), "changed_at": F.lit(None).cast("timestamp_ntz")}))
+        tried = log.select("id", "user_id", "problem_id", day, "created_at")
+        rows = rows.unionByName(tried.withColumns({"source": F.lit(source), "value": F.lit(0).cast("long")}))
 
+    # Days need few columns, and their sums are combined before they are shuffled, so they are read from the logs anew.
+    days = transactions.select("id", "user_id", day, value, F.col("created_at").alias("changed_at")).dropDuplicates(["id"]).drop("id")
+    for log in attempts.values():
+        days = days.unionByName(log.select("user_id", day), allowMissingColumns=True)
     earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy("user_id", "day").agg(F.sum("value").alias("value"), F.max("changed_at").alias("changed_at"))
+    days = days.groupBy("user_id", "day").agg(F.sum("value").alias("value"), F.max("changed_at").alias("changed_at"))
     days = days.select("user_id", "day", F.sum("value").over(earlier).alias("before"), F.max("changed_at").over(earlier).alias("before_at"))
-    so_far = Window.partitionBy("user_id", "day").orderBy("created_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    today = rows.withColumns({"today": F.sum("value").over(so_far), "today_at": F.max("changed_at").over(so_far)}).where("source is not null")
+
+    # Copies have one user and time, so they meet in the day's rows, next to each other, without a shuffle by id.
+    same_day = Window.partitionBy("user_id", "day")
+    row = F.struct("source", "id")
+    rows = rows.withColumn("copy", F.lag(row).over(same_day.orderBy("created_at", "source", "id")).eqNullSafe(row))
+    so_far = same_day.orderBy("created_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    today = rows.withColumns(
+        {
+            "today": F.sum(F.when(~F.col("copy"), F.col("value"))).over(so_far),
+            "today_at": F.max(F.when(F.col("source").isNull(), F.col("created_at"))).over(so_far),
+        }
+    ).where("source is not null and not copy")
 
     balance = F.col("today") + F.coalesce("before", F.lit(0))
     prices = problem.groupBy(F.col("id").alias("problem_id")).agg(F.max("solution_cost").alias("price"))
